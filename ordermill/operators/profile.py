@@ -35,7 +35,7 @@ def describe_table(df: DataFrame) -> DataFrame:
     for i, f in enumerate(fields):
         max_len = F.col(f"ml_{i}") if _is_text(f.dataType) else F.lit(None).cast("int")
         entries.append(F.struct(F.lit(f.name).alias("column_name"),
-                                F.lit(f.dataType.typeName()).alias("data_type"),
+                                F.lit(f.dataType.simpleString()).alias("data_type"),
                                 F.lit(f.nullable).alias("nullable"),
                                 max_len.cast("int").alias("max_length"),
                                 F.col(f"nn_{i}").cast("bigint").alias("non_null_count"),

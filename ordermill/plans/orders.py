@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.changes import adjust_stock, cascade_delete
+from ordermill.operators.profile import describe_table, summary_stats
 from ordermill.plans import order_quality, order_reports
 from ordermill.plans.order_cleaning import (CleanOrderTables, clean_lines_frame, clean_orders_frame,
                                             clean_products_frame, clean_shoppers_frame, dedupe_lines_frame,
@@ -315,6 +316,16 @@ def order_missing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_quality.missing_report(read_raw(spark, data_dir))
 
 
+def describe_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape and per-column profile of the raw order lines."""
+    return describe_table(read_table(spark, data_dir, "order_lines"))
+
+
+def order_line_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, min, quartiles and max of the numeric order-line columns."""
+    return summary_stats(read_table(spark, data_dir, "order_lines"), ["quantity", "unit_price", "discount_percent"])
+
+
 def order_validate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Constraint verdict for every cleaned row."""
     return order_quality.validation_flags(read_clean(spark, data_dir))
