@@ -1,0 +1,94 @@
+"""Compare a Spark result with a DuckDB statement over the same raw tables.
+
+Rows are compared as multisets; floating values within a tight relative
+tolerance, dates and timestamps by value, NULL equal to NULL.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+
+import duckdb
+import pandas as pd
+
+
+def duckdb_over(data_dir: str, tables: list[str]) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with each raw table of ``data_dir`` as a view."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "item") and not isinstance(v, (list, tuple, str)):
+        try:
+            return _norm(v.item())
+        except (ValueError, AttributeError):
+            pass
+    if hasattr(v, "tolist"):
+        return tuple(v.tolist())
+    if isinstance(v, list):
+        return tuple(v)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    if isinstance(v, float):
+        return v
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(round(x, 6)) if isinstance(x, float) else str(x)) for x in row)
+
+
+def _close(a, b) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, dt.datetime) and isinstance(b, dt.date) and not isinstance(b, dt.datetime):
+        return a.date() == b and a.time() == dt.time(0)
+    if isinstance(b, dt.datetime) and isinstance(a, dt.date) and not isinstance(a, dt.datetime):
+        return b.date() == a and b.time() == dt.time(0)
+    return a == b
+
+
+def rows_of_spark(df) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def rows_of_duckdb(con, sql: str) -> tuple[list[str], list[tuple]]:
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    return cols, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
+
+
+def compare(spark_df, con, sql: str) -> list[str]:
+    """Differences between the two results (empty when they agree)."""
+    s_cols, s_rows = rows_of_spark(spark_df)
+    d_cols, d_rows = rows_of_duckdb(con, sql)
+    problems = []
+    if s_cols != d_cols:
+        problems.append(f"columns differ: {s_cols} vs {d_cols}")
+    if len(s_rows) != len(d_rows):
+        problems.append(f"row counts differ: {len(s_rows)} vs {len(d_rows)}")
+    s_sorted, d_sorted = sorted(s_rows, key=_key), sorted(d_rows, key=_key)
+    for a, b in zip(s_sorted, d_sorted):
+        if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
+            problems.append(f"first differing row: spark={a} duckdb={b}")
+            break
+    return problems
