@@ -22,6 +22,8 @@ BATCH_COLUMN = "_batch"
 
 
 def _emitted_ids(spark: SparkSession, table: str, before: int) -> DataFrame | None:
+    if before == 0:
+        return None
     try:
         stored = spark.read.parquet(table)
     except AnalysisException:
