@@ -98,7 +98,8 @@ def global_rank(df: DataFrame, value: str, ties: Sequence[Column] = (), descendi
         (F.col("_c_before") + F.col("_local_row")).cast("bigint").alias("_row_num"),
         (F.col("_c_before") + F.col("_local_rank")).cast("bigint").alias("_rank"),
         (F.col("_d_before") + F.col("_local_dense")).cast("bigint").alias("_dense_rank"),
-        F.when(v.isNull(), F.lit(None)).otherwise(prior_sum + F.col("_local_cum")).alias("_cum_value"),
+        F.when(F.col("_s_before").isNull() & F.col("_local_cum").isNull(), F.lit(None))
+        .otherwise(prior_sum + F.coalesce(F.col("_local_cum"), F.lit(0))).alias("_cum_value"),
         F.col("_n_total").cast("bigint").alias("_n_total"),
         F.col("_value_total").alias("_value_total")))
 
