@@ -59,15 +59,26 @@ def first_per_key(df: DataFrame, key: str, order_col: str, key_expr=None) -> Dat
     """One row per key: the row with the smallest ``order_col`` (first one read wins).
 
     ``key_expr`` (default: the column itself) is the grouping value and replaces
-    ``key`` in the output. Implemented as ``min`` over a struct led by
-    ``order_col``, which Spark aggregates partially on the map side, so a key
-    repeated in a third of all rows is reduced before the shuffle.
+    ``key`` in the output; NULL keys form one group. ``order_col`` must be
+    unique. The smallest ``order_col`` per key is found with a numeric hash
+    aggregate (partial on the map side), and the winning rows are picked by a
+    semi join on (key, order) -- a key repeated in a third of all rows is
+    spread over partitions by its order values rather than sent to one task,
+    and only the columns later steps use are read.
     """
-    key_value = F.col(key) if key_expr is None else key_expr
-    others = [c for c in df.columns if c not in (key, order_col)]
-    picked = F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_first")
-    return (df.groupBy(key_value.alias(key)).agg(picked)
-            .select(key, *[F.col(f"_first.{c}").alias(c) for c in [order_col] + others]))
+    return _extreme_per_key(df, [key], order_col, F.min, {key: key_expr} if key_expr is not None else {})
+
+
+def _extreme_per_key(df: DataFrame, keys, order_col: str, pick, key_exprs: dict) -> DataFrame:
+    tmp = {k: f"_key_{i}" for i, k in enumerate(keys)}
+    keyed = df.withColumns({tmp[k]: (key_exprs.get(k) if key_exprs.get(k) is not None else F.col(k))
+                            for k in keys})
+    best = keyed.groupBy(*tmp.values()).agg(pick(order_col).alias("_best"))
+    cond = keyed[order_col] == best["_best"]
+    for t in tmp.values():
+        cond = cond & keyed[t].eqNullSafe(best[t])
+    kept = keyed.join(best, cond, "left_semi")
+    return kept.withColumns({k: F.col(tmp[k]) for k in keys}).drop(*tmp.values())
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
@@ -78,10 +89,4 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: str | None = Non
     """
     if order_by is None:
         return df.dropDuplicates(list(keys))
-    if len(keys) == 1:
-        return first_per_key(df, keys[0], order_by).select(*df.columns)
-    others = [c for c in df.columns if c not in keys and c != order_by]
-    picked = F.min(F.struct(F.col(order_by), *[F.col(c) for c in others])).alias("_first")
-    return (df.groupBy(*keys).agg(picked)
-            .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order_by] + others])
-            .select(*df.columns))
+    return _extreme_per_key(df, list(keys), order_by, F.min, {}).select(*df.columns)

@@ -145,8 +145,14 @@ def rank_within(df: DataFrame, value: Column, rank_col: str = "rank") -> DataFra
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """The row with the largest ``order_col`` per key (map-side partial ``max`` of a struct)."""
-    others = [c for c in df.columns if c not in keys and c != order_col]
-    picked = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_last")
-    return (df.groupBy(*keys).agg(picked)
-            .select(*keys, *[F.col(f"_last.{c}").alias(c) for c in [order_col] + others]))
+    """The row with the largest ``order_col`` per key (``order_col`` unique within a key).
+
+    A numeric ``max`` per key (map-side partial) and a semi join on
+    (key, order) pick the rows; exact copies of the winning row are then
+    reduced to one.
+    """
+    from ordermill.operators.clean import _extreme_per_key
+    return _extreme_per_key(df, list(keys), order_col, F.max, {}).select(*keys, order_col,
+                                                                        *[c for c in df.columns
+                                                                          if c not in keys and c != order_col]) \
+        .dropDuplicates(list(keys))

@@ -77,6 +77,27 @@ def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_ledger_frame(read_table(spark, data_dir, "ledger"))
 
 
+# Fill value of missing ledger text.
+UNKNOWN = "Unknown"
+
+
+def text_equals(col: str, value: str):
+    """``coalesce(col, 'Unknown') = value`` written so the scan can use it as a pushed filter."""
+    if value == UNKNOWN:
+        return F.coalesce(F.col(col), F.lit(UNKNOWN)) == value
+    return F.col(col) == value
+
+
+def clean_ledger_columns(ledger: DataFrame, cols) -> DataFrame:
+    """The cleaned ledger restricted to ``Row_ID`` and ``cols``.
+
+    Rows equal in Row_ID are copies of one row, so keeping one row per Row_ID
+    equals removing repeated rows; only the needed columns are read and
+    shuffled.
+    """
+    return fill_by_type(ledger.select("Row_ID", *cols), string=UNKNOWN).dropDuplicates(["Row_ID"])
+
+
 # --- merges -----------------------------------------------------------------
 
 def merge_batch(master: DataFrame, changes: DataFrame, batch_id: int):
@@ -214,16 +235,19 @@ def ledger_duplicate_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_value_sales(spark: SparkSession, data_dir: str, region: str = "West", category: str = "Technology",
                      since: str = "2024-01-01", above: float = 100) -> DataFrame:
     """Ledger lines of one region and category since a date with sales above a threshold."""
-    ledger = clean_ledger(spark, data_dir)
-    return (ledger.filter((F.col("Region") == region) & (F.col("Category") == category))
-            .withColumn("order_date", order_date())
+    raw = read_table(spark, data_dir, "ledger").filter(text_equals("Region", region)
+                                                       & text_equals("Category", category))
+    ledger = clean_ledger_columns(raw, ["Order_ID", "Order_Date", "Customer_Name", "Product_Name", "Sales",
+                                        "Region", "Category"])
+    return (ledger.withColumn("order_date", order_date())
             .filter((F.col("order_date") >= F.to_date(F.lit(since))) & (exact("Sales") > F.lit(above)))
             .select("Row_ID", "Order_ID", "order_date", "Customer_Name", "Product_Name", "Sales"))
 
 
 def region_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, quantity and mean profit per region and category, amounts rounded to cents first."""
-    ledger = clean_ledger(spark, data_dir)
+    ledger = clean_ledger_columns(read_table(spark, data_dir, "ledger"),
+                                  ["Region", "Category", "Sales", "Quantity", "Profit"])
     sales = F.round(exact("Sales"), 2)
     profit = F.round(exact("Profit"), 2)
     return (ledger.groupBy("Region", "Category")
@@ -324,14 +348,14 @@ def top_ranked_customers(spark: SparkSession, data_dir: str, k: int = 3) -> Data
 
 def top_products_by_sales(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` product names (as stored) with the largest total sales."""
-    ledger = clean_ledger(spark, data_dir)
+    ledger = clean_ledger_columns(read_table(spark, data_dir, "ledger"), ["Product_Name", "Sales"])
     totals = ledger.groupBy("Product_Name").agg(money(F.sum(exact("Sales"))).alias("total_sales"))
     return top_k(totals, k, F.desc("total_sales"), F.asc("Product_Name"))
 
 
 def top_subcategories_by_profit(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` category and sub-category pairs with the largest total profit."""
-    ledger = clean_ledger(spark, data_dir)
+    ledger = clean_ledger_columns(read_table(spark, data_dir, "ledger"), ["Category", "Sub_Category", "Profit"])
     totals = ledger.groupBy("Category", "Sub_Category").agg(money(F.sum(exact("Profit"))).alias("total_profit"))
     return top_k(totals, k, F.desc("total_profit"), F.asc("Category"), F.asc("Sub_Category"))
 
