@@ -27,6 +27,7 @@ from ordermill.functions.columns import (
     ORDER_DATE_FORMATS,
     EPOCH,
     DURATION_PATTERN,
+    WHITESPACE,
 )
 
 __all__ = [
@@ -56,4 +57,5 @@ __all__ = [
     "ORDER_DATE_FORMATS",
     "EPOCH",
     "DURATION_PATTERN",
+    "WHITESPACE",
 ]

@@ -27,9 +27,14 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White-space characters removed by ``strip_ws``: space, tab, newline, carriage
+# return, vertical tab and form feed.
+WHITESPACE = " \t\n\r\x0b\x0c"
+
+
 def strip_ws(c: ColumnOrName) -> Column:
     """Remove leading and trailing white space (spaces, tabs, newlines)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def normalize_code(c: ColumnOrName) -> Column:

@@ -41,7 +41,8 @@ def _range_bounds(df: DataFrame, value: str, ranges: int | None, rows_per_range:
 
 
 def global_rank(df: DataFrame, value: str, ties: Sequence[Column] = (), descending: bool = True,
-                ranges: int | None = None, rows_per_range: int = 2_000_000) -> DataFrame:
+                ranges: int | None = None, rows_per_range: int = 2_000_000,
+                materialize: bool = True) -> DataFrame:
     """Add global ranking columns for ordering by ``value`` (NULLs last), then ``ties``.
 
     Added columns:
@@ -54,8 +55,12 @@ def global_rank(df: DataFrame, value: str, ties: Sequence[Column] = (), descendi
     * ``_n_total`` and ``_value_total`` over the whole input.
 
     ``ranges`` fixes the number of value ranges; by default there is one per
-    ``rows_per_range`` rows.
+    ``rows_per_range`` rows. With ``materialize`` the input is first written
+    to the session's checkpoint folder, so the quantile pass and the ranking
+    pass read it instead of computing it twice.
     """
+    if materialize and df.sparkSession.sparkContext.getCheckpointDir():
+        df = df.checkpoint(eager=True)
     v = F.col(value)
     bounds = _range_bounds(df, value, ranges, rows_per_range)
     n_ranges = len(bounds) + 1

@@ -73,28 +73,61 @@ class RawOrderTables:
     lines: DataFrame
 
 
-@dataclass
 class CleanOrderTables:
-    """The four cleaned order tables (lazy; only what a report uses is computed)."""
+    """The four cleaned order tables.
 
-    customers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    lines: DataFrame
+    Built from raw tables, each frame is defined on first use, so a report
+    plans (and Spark reads) only the tables it needs.
+    """
+
+    def __init__(self, customers: DataFrame | None = None, products: DataFrame | None = None,
+                 orders: DataFrame | None = None, lines: DataFrame | None = None,
+                 raw: "RawOrderTables | None" = None):
+        self._raw = raw
+        self._frames = {"customers": customers, "products": products, "orders": orders, "lines": lines}
+
+    def _get(self, name: str, build):
+        if self._frames[name] is None:
+            self._frames[name] = build()
+        return self._frames[name]
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("customers", lambda: clean_shoppers_frame(self._raw.customers))
+
+    @property
+    def products(self) -> DataFrame:
+        return self._get("products", lambda: clean_products_frame(self._raw.products))
+
+    @property
+    def orders(self) -> DataFrame:
+        return self._get("orders", lambda: clean_orders_frame(self._raw.orders))
+
+    @property
+    def lines(self) -> DataFrame:
+        return self._get("lines", lambda: clean_lines_frame(self._raw.lines, self.orders))
+
+
+class RawTables(RawOrderTables):
+    """Raw extracts of a data folder, each read on first use."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._dir = spark, data_dir
+
+    customers = property(lambda self: read_table(self._spark, self._dir, "shoppers"))
+    products = property(lambda self: read_table(self._spark, self._dir, "products"))
+    orders = property(lambda self: read_table(self._spark, self._dir, "order_headers"))
+    lines = property(lambda self: read_table(self._spark, self._dir, "order_lines"))
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> RawOrderTables:
     """The raw shoppers, products, order_headers and order_lines tables of ``data_dir``."""
-    return RawOrderTables(read_table(spark, data_dir, "shoppers"), read_table(spark, data_dir, "products"),
-                          read_table(spark, data_dir, "order_headers"),
-                          read_table(spark, data_dir, "order_lines"))
+    return RawTables(spark, data_dir)
 
 
 def clean_tables(raw: RawOrderTables) -> CleanOrderTables:
-    """Clean all four extracts."""
-    orders = clean_orders_frame(raw.orders)
-    return CleanOrderTables(clean_shoppers_frame(raw.customers), clean_products_frame(raw.products),
-                            orders, clean_lines_frame(raw.lines, orders))
+    """Clean all four extracts (each on first use)."""
+    return CleanOrderTables(raw=raw)
 
 
 def read_clean(spark: SparkSession, data_dir: str) -> CleanOrderTables:
