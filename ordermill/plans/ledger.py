@@ -134,14 +134,16 @@ def ledger_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_audit(master, batch, merged, "Row_ID")
 
 
-def replay_batches(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
+def replay_batches(spark: SparkSession, data_dir: str, state_dir: str,
+                   stop_after: int | None = None) -> DataFrame:
     """Apply every change batch in ``batch_id`` order, resuming after the last one applied.
 
     After each batch the master is written to ``state_dir/master_<id>`` and the
     batch id is appended to ``state_dir/progress``; a restart reads the
     progress, starts from the newest stored master and skips the batches
     already applied. Writing each version also cuts the plan lineage, so the
-    plan size does not grow with the number of batches.
+    plan size does not grow with the number of batches. ``stop_after`` ends
+    the run after that batch id (a planned stop; running again resumes).
     """
     changes = read_table(spark, data_dir, "ledger_changes")
     batch_ids = sorted(r.batch_id for r in changes.select("batch_id").distinct().collect())
@@ -160,6 +162,8 @@ def replay_batches(spark: SparkSession, data_dir: str, state_dir: str) -> DataFr
         master = replace_table(merged, f"{state_dir}/master_{batch_id}")
         spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("append").parquet(f"{state_dir}/progress")
         log.info("applied ledger change batch %s", batch_id)
+        if stop_after is not None and batch_id >= stop_after:
+            break
     return master
 
 
@@ -215,6 +219,16 @@ def star_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def ledger_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key checks of the ledger star schema: violations per check (all 0 when the split is sound)."""
+    return star_integrity(read_star(spark, data_dir))
+
+
+def ledger_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and NULLs per column of the raw ledger, the profile taken before cleaning."""
+    return ledger_profile(read_table(spark, data_dir, "ledger"))
+
+
 def write_star(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
     """Check the star's keys, then write the three tables; raises when a key check fails."""
     tables = read_star(spark, data_dir)

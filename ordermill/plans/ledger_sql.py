@@ -160,3 +160,24 @@ SELECT b.list, b.Customer_ID, c.Customer_Name, c.Segment, CAST(round(b.total, 2)
        b.sales_rank
 FROM both_lists b JOIN dim_customers c USING (Customer_ID)
 """)
+
+LEDGER_STAR_INTEGRITY_SQL = _with("""
+SELECT 'customers.primary_key' AS "check",
+       (SELECT count(*) FROM (SELECT Customer_ID FROM dim_customers GROUP BY 1 HAVING count(*) > 1)) AS violations
+UNION ALL SELECT 'products.primary_key',
+       (SELECT count(*) FROM (SELECT Product_ID FROM dim_products GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'fact.primary_key', (SELECT count(*) FROM (SELECT Row_ID FROM fact GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'fact.customer_foreign_key',
+       (SELECT count(*) FROM fact WHERE Customer_ID IS NOT NULL
+          AND Customer_ID NOT IN (SELECT Customer_ID FROM dim_customers WHERE Customer_ID IS NOT NULL))
+UNION ALL SELECT 'fact.product_foreign_key',
+       (SELECT count(*) FROM fact WHERE Product_ID IS NOT NULL
+          AND Product_ID NOT IN (SELECT Product_ID FROM dim_products WHERE Product_ID IS NOT NULL))
+""")
+
+LEDGER_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if c in ('Sales', 'Discount', 'Profit') else ''}) AS null_count, "
+    f"count(*) AS total_rows FROM ledger"
+    for c in ("Row_ID", "Order_ID", "Order_Date", "Ship_Date", "Ship_Mode", "Customer_ID", "Customer_Name",
+              "Segment", "Country", "City", "State", "Postal_Code", "Region", "Product_ID", "Category",
+              "Sub_Category", "Product_Name", "Sales", "Quantity", "Discount", "Profit"))

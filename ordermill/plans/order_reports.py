@@ -229,15 +229,38 @@ def rank_products_in_category(lines: DataFrame, products: DataFrame) -> DataFram
                          F.dense_rank().over(w).cast("int").alias("category_rank"))
 
 
+def previous_order_date(orders: DataFrame) -> DataFrame:
+    """Each order with the date of the same customer's previous order (by date, then id).
+
+    The lag is taken within (customer, calendar day), so one customer's
+    orders are spread over as many tasks as they have order days; the first
+    order of a day takes the last order date of the customer's previous order
+    day, from a per-(customer, day) table whose windows hold at most one row
+    per calendar day.
+    """
+    o = orders.select("customer_id", "order_id", "order_date", F.to_date("order_date").alias("_day"))
+    in_day = Window.partitionBy("customer_id", "_day").orderBy("order_date", "order_id")
+    lagged = o.withColumn("_prev_in_day", F.lag("order_date").over(in_day))
+    per_day = o.groupBy("customer_id", "_day").agg(F.max("order_date").alias("_last"))
+    by_day = Window.partitionBy("customer_id").orderBy("_day")
+    prev_day = per_day.select("customer_id", "_day", F.lag("_last").over(by_day).alias("_prev_day_last"))
+    return (lagged.join(prev_day, ["customer_id", "_day"])
+            .select("customer_id", "order_id", "order_date",
+                    F.coalesce("_prev_in_day", "_prev_day_last").alias("prev_order_date")))
+
+
 def order_gaps_risk(orders: DataFrame, risk_days: int = 30) -> DataFrame:
-    """Gap in whole days to each customer's previous order and an at-risk flag per customer."""
-    w = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
-    prev = F.lag("order_date").over(w)
-    gaps = orders.select("customer_id", "order_id", "order_date", prev.alias("prev_order_date"))
-    gaps = gaps.withColumn("gap_days", F.coalesce(elapsed_days("prev_order_date", "order_date"),
-                                                  F.lit(0)).cast("bigint"))
-    avg = F.avg("gap_days").over(Window.partitionBy("customer_id"))
-    return (gaps.withColumn("avg_gap_days", avg)
+    """Gap in whole days to each customer's previous order and an at-risk flag per customer.
+
+    The first order's gap is 0 and counts in the customer's mean. The mean
+    is a grouped aggregate joined back on the customer (adaptive execution
+    splits the largest customer's partition), not a window over all of one
+    customer's orders.
+    """
+    gaps = previous_order_date(orders).withColumn(
+        "gap_days", F.coalesce(elapsed_days("prev_order_date", "order_date"), F.lit(0)).cast("bigint"))
+    means = gaps.groupBy("customer_id").agg(F.avg("gap_days").alias("avg_gap_days"))
+    return (gaps.join(means, "customer_id")
             .withColumn("risk_status", F.when(F.col("avg_gap_days") > risk_days, "At Risk").otherwise("Active"))
             .select("customer_id", "order_id", "order_date", "prev_order_date", "gap_days",
                     "avg_gap_days", "risk_status"))

@@ -11,6 +11,7 @@ them, so the cleaning is computed once per night.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -394,7 +395,7 @@ NIGHTLY_REPORTS = {
 }
 
 
-def nightly_run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def nightly_run(spark: SparkSession, data_dir: str, out_dir: str, report_threads: int = 4) -> DataFrame:
     """Clean, check and load the order extracts, then write every report to its own folder.
 
     ``out_dir`` receives ``clean/``, ``quality_report/``, ``loaded/``,
@@ -413,8 +414,13 @@ def nightly_run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     flags = order_quality.validation_flags(stored)
     counts["order_validate_load"] = count_written(flags, f"{out_dir}/validation")
     validate_and_load(spark, stored, f"{out_dir}/loaded", f"{out_dir}/rejected")
-    for name, build in NIGHTLY_REPORTS.items():
-        counts[name] = count_written(build(stored), f"{out_dir}/reports/{name}")
+    # Reports are independent reads of the stored clean tables; submitting
+    # them from a few threads lets Spark overlap their (mostly small) stages.
+    with ThreadPoolExecutor(max_workers=report_threads) as pool:
+        futures = {name: pool.submit(count_written, build(stored), f"{out_dir}/reports/{name}")
+                   for name, build in NIGHTLY_REPORTS.items()}
+        for name, future in futures.items():
+            counts[name] = future.result()
     rows = [(name, int(n)) for name, n in counts.items()]
     return spark.createDataFrame(rows, "report_name string, row_count bigint")
 

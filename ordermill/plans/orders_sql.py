@@ -384,3 +384,68 @@ SELECT 'discount_percent', count(discount_percent), avg(discount_percent), stdde
        min(discount_percent), quantile_cont(discount_percent, 0.25), quantile_cont(discount_percent, 0.5),
        quantile_cont(discount_percent, 0.75), max(discount_percent) FROM order_lines
 """
+
+ORDER_MISSING_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS total_rows, "
+    f"count(*) FILTER (WHERE {col} IS NULL) AS null_count, "
+    f"count(*) FILTER (WHERE {col} IS NULL{empty}) AS null_or_empty_count FROM {source}"
+    for table, source, cols in (
+        ("customers", "shoppers", [("customer_id", 1), ("customer_name", 1), ("email", 1), ("registration_date", 1),
+                                   ("customer_type", 1), ("city", 1), ("state", 1)]),
+        ("products", "products", [("product_id", 1), ("product_name", 1), ("category", 1), ("subcategory", 1),
+                                  ("brand", 1), ("cost_price", 0), ("list_price", 0), ("stock_qty", 0)]),
+        ("orders", "order_headers", [("order_id", 1), ("customer_id", 1), ("order_date", 1), ("status", 1),
+                                     ("region_code", 1)]),
+        ("order_items", "order_lines", [("item_id", 1), ("order_id", 1), ("product_id", 1), ("quantity", 0),
+                                        ("unit_price", 0), ("discount_percent", 0)]))
+    for col, is_text in cols
+    for empty in [f" OR {col} = ''" if is_text else ""])
+
+ORDER_VALIDATE_LOAD_SQL = _with("""
+, v_customers AS (
+  SELECT customer_id AS row_key, list_sort(list_filter([
+      CASE WHEN customer_name IS NULL THEN 'not_null:customer_name' END,
+      CASE WHEN registration_date IS NULL THEN 'not_null:registration_date' END,
+      CASE WHEN customer_type IS NULL THEN 'not_null:customer_type' END,
+      CASE WHEN (customer_type IN ('REGULAR', 'PREMIUM', 'VIP')) IS FALSE THEN 'check:customer_type' END],
+      lambda x: x IS NOT NULL)) AS broken_rules
+  FROM c_customers),
+v_products AS (
+  SELECT product_id AS row_key, list_sort(list_filter([
+      CASE WHEN product_name IS NULL THEN 'not_null:product_name' END,
+      CASE WHEN category IS NULL THEN 'not_null:category' END,
+      CASE WHEN subcategory IS NULL THEN 'not_null:subcategory' END,
+      CASE WHEN cost_price IS NULL THEN 'not_null:cost_price' END,
+      CASE WHEN (cost_price >= 0) IS FALSE THEN 'check:cost_price' END],
+      lambda x: x IS NOT NULL)) AS broken_rules
+  FROM c_products),
+v_orders AS (
+  SELECT order_id AS row_key, list_sort(list_filter([
+      CASE WHEN customer_id IS NULL THEN 'not_null:customer_id' END,
+      CASE WHEN order_date IS NULL THEN 'not_null:order_date' END,
+      CASE WHEN status IS NULL THEN 'not_null:status' END,
+      CASE WHEN region_code IS NULL THEN 'not_null:region_code' END,
+      CASE WHEN (status IN ('PLACED', 'SHIPPED', 'DELIVERED', 'CANCELLED', 'RETURNED')) IS FALSE
+           THEN 'check:status' END],
+      lambda x: x IS NOT NULL)) AS broken_rules
+  FROM c_orders),
+v_items AS (
+  SELECT item_id AS row_key, list_sort(list_filter([
+      CASE WHEN order_id IS NULL THEN 'not_null:order_id' END,
+      CASE WHEN product_id IS NULL THEN 'not_null:product_id' END,
+      CASE WHEN quantity IS NULL THEN 'not_null:quantity' END,
+      CASE WHEN unit_price IS NULL THEN 'not_null:unit_price' END,
+      CASE WHEN discount_percent IS NULL THEN 'not_null:discount_percent' END,
+      CASE WHEN (unit_price >= 0) IS FALSE THEN 'check:unit_price' END,
+      CASE WHEN (discount_percent BETWEEN 0 AND 100) IS FALSE THEN 'check:discount_percent' END,
+      CASE WHEN order_id IS NOT NULL AND order_id NOT IN
+                (SELECT row_key FROM v_orders WHERE len(broken_rules) = 0) THEN 'foreign_key:order_id' END,
+      CASE WHEN product_id IS NOT NULL AND product_id NOT IN
+                (SELECT row_key FROM v_products WHERE len(broken_rules) = 0) THEN 'foreign_key:product_id' END],
+      lambda x: x IS NOT NULL)) AS broken_rules
+  FROM c_lines)
+SELECT 'customers' AS table_name, row_key, broken_rules, len(broken_rules) = 0 AS valid FROM v_customers
+UNION ALL SELECT 'products', row_key, broken_rules, len(broken_rules) = 0 FROM v_products
+UNION ALL SELECT 'orders', row_key, broken_rules, len(broken_rules) = 0 FROM v_orders
+UNION ALL SELECT 'order_items', row_key, broken_rules, len(broken_rules) = 0 FROM v_items
+""")

@@ -7,6 +7,7 @@ the tasks that compute it; nothing is gathered on the driver.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -82,7 +83,7 @@ def count_written(df: DataFrame, path: str, fmt: str = "parquet",
     The count is taken with ``DataFrame.observe`` during the write itself, so
     the data is not scanned a second time.
     """
-    obs = Observation(f"rows_{abs(hash(path)) % 10**8}")
+    obs = Observation(f"rows_{uuid.uuid4().hex}")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -42,6 +42,8 @@ CASES = [
     (ledger.top_products_by_sales, ledger_sql.TOP_PRODUCTS_BY_SALES_SQL),
     (ledger.top_subcategories_by_profit, ledger_sql.TOP_SUBCATEGORIES_BY_PROFIT_SQL),
     (ledger.extreme_customers, ledger_sql.EXTREME_CUSTOMERS_SQL),
+    (ledger.ledger_star_integrity, ledger_sql.LEDGER_STAR_INTEGRITY_SQL),
+    (ledger.ledger_null_profile, ledger_sql.LEDGER_NULL_PROFILE_SQL),
     (orders.clean_shoppers, orders_sql.CLEAN_SHOPPERS_SQL),
     (orders.clean_products, orders_sql.CLEAN_PRODUCTS_SQL),
     (orders.clean_order_headers, orders_sql.CLEAN_ORDER_HEADERS_SQL),
@@ -49,6 +51,8 @@ CASES = [
     (orders.order_quality_report, orders_sql.ORDER_QUALITY_REPORT_SQL),
     (orders.order_duplicate_keys, orders_sql.ORDER_DUPLICATE_KEYS_SQL),
     (orders.order_duplicate_summary, orders_sql.ORDER_DUPLICATE_SUMMARY_SQL),
+    (orders.order_missing_audit, orders_sql.ORDER_MISSING_AUDIT_SQL),
+    (orders.order_validate_load, orders_sql.ORDER_VALIDATE_LOAD_SQL),
     (orders.revenue_by_category, orders_sql.REVENUE_BY_CATEGORY_SQL),
     (orders.top_customers, orders_sql.TOP_CUSTOMERS_SQL),
     (orders.recent_monthly_orders, orders_sql.RECENT_MONTHLY_ORDERS_SQL),
