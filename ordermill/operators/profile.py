@@ -43,27 +43,61 @@ def describe_table(df: DataFrame) -> DataFrame:
     return row.select(F.inline(F.array(*entries)))
 
 
+# Quartiles reported by ``summary_stats``.
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quantiles(df: DataFrame, col: str, probs=QUARTILES) -> DataFrame:
+    """Exact quantiles of ``col`` with linear interpolation between the two nearest ranks.
+
+    The value at position ``q * (n - 1)`` (0-based) of the sorted non-NULL
+    values. Positions come from ``global_rank``, which sorts by value ranges in
+    parallel, so no task ever holds all values; only the (at most
+    ``2 * len(probs)``) rows at the needed positions are aggregated.
+    Returns one row with a column ``q<i>`` per probability.
+    """
+    from ordermill.operators.ranking import global_rank
+
+    values = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = global_rank(values, "_v", descending=False, materialize=False)
+    pos0 = F.col("_row_num") - 1
+    wanted = F.lit(False)
+    picks = []
+    for i, q in enumerate(probs):
+        exact_pos = (F.col("_n_total") - 1) * F.lit(q)
+        lo, hi = F.floor(exact_pos), F.ceil(exact_pos)
+        wanted = wanted | (pos0 == lo) | (pos0 == hi)
+        picks += [F.max(F.when(pos0 == lo, F.col("_v"))).alias(f"_lo{i}"),
+                  F.max(F.when(pos0 == hi, F.col("_v"))).alias(f"_hi{i}"),
+                  F.max(exact_pos - lo).alias(f"_f{i}")]
+    near = ranked.filter(wanted).agg(*picks)
+    return near.select(*[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}"))
+                         .alias(f"q{i}") for i in range(len(probs))])
+
+
 def summary_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column.
 
-    Quartiles are exact (``percentile`` interpolates between the two nearest
-    ranks). One aggregate pass computes all columns.
+    Moments and extremes come from one aggregate pass; quartiles are exact
+    (``exact_quantiles``), computed without gathering a column's values in
+    one task.
     """
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
-                 F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                 F.max(v).alias(f"max{i}")]
-    row = df.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("count"),
-                        F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
-                        F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("p25"),
-                        F.col(f"q{i}")[1].alias("p50"), F.col(f"q{i}")[2].alias("p75"),
-                        F.col(f"max{i}").alias("max"))
-               for i, c in enumerate(cols)]
-    return row.select(F.inline(F.array(*entries)))
+                 F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
+    moments = df.agg(*aggs)
+    out = None
+    for i, c in enumerate(cols):
+        q = exact_quantiles(df, c)
+        row = moments.select(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("count"),
+                             F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
+                             F.col(f"min{i}").alias("min"),
+                             q.select("q0").scalar().alias("p25"), q.select("q1").scalar().alias("p50"),
+                             q.select("q2").scalar().alias("p75"), F.col(f"max{i}").alias("max"))
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def null_counts(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import quantity_from_rating, strip_corrupt_text
 from ordermill.operators.clean import drop_nulls, fill_by_type
 from ordermill.session import new_run_dir
-from ordermill.sources import read_table, write_csv
+from ordermill.sources import read_csv_typed, read_table, write_csv
 
 CATALOG_COLUMNS = ("product_id", "title", "category", "initial_price", "discount", "rating", "final_price",
                    "quantity", "total_amount", "seller_name")
@@ -50,8 +50,7 @@ def export_clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None
     target = out_dir or new_run_dir(spark, "catalog_clean") + "/catalog_csv"
     frame = catalog_clean(spark, data_dir)
     write_csv(frame, target)
-    return (spark.read.schema(frame.schema).option("header", "true").option("escape", '"')
-            .option("multiLine", "true").csv(target))
+    return read_csv_typed(spark, target, frame.schema, multi_line=True)
 
 
 def category_totals(clean: DataFrame) -> DataFrame:

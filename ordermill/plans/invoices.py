@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.clean import fill_nulls
 from ordermill.operators.relational import rename_columns
 from ordermill.session import new_run_dir
-from ordermill.sources import RAW_SCHEMAS, count_written, read_csv_typed, table_path, validated_copy
+from ordermill.sources import CSV_OPTIONS, RAW_SCHEMAS, count_written, read_csv_typed, table_path, validated_copy
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def export_invoices(spark: SparkSession, source: str, out_dir: str, fmt: str = "
     cleaned = clean_invoices_frame(raw)
     kept = count_written(cleaned, f"{out_dir}/parquet")
     log.info("invoices: %s rows read, %s kept", read_obs.get["rows"], kept)
-    cleaned.write.mode("overwrite").option("header", "true").option("escape", '"').csv(f"{out_dir}/csv")
+    cleaned.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out_dir}/csv")
     back = spark.read.parquet(f"{out_dir}/parquet")
     if back.count() != kept:
         raise RuntimeError("invoice Parquet read-back count differs from rows written")

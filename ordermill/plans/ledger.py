@@ -135,7 +135,7 @@ def ledger_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_batches(spark: SparkSession, data_dir: str, state_dir: str,
-                   stop_after: int | None = None) -> DataFrame:
+                   stop_after: int | None = None, resume: bool = True) -> DataFrame:
     """Apply every change batch in ``batch_id`` order, resuming after the last one applied.
 
     After each batch the master is written to ``state_dir/master_<id>`` and the
@@ -144,13 +144,17 @@ def replay_batches(spark: SparkSession, data_dir: str, state_dir: str,
     already applied. Writing each version also cuts the plan lineage, so the
     plan size does not grow with the number of batches. ``stop_after`` ends
     the run after that batch id (a planned stop; running again resumes).
+    ``resume=False`` starts from scratch without looking for progress (for a
+    folder known to be new).
     """
     changes = read_table(spark, data_dir, "ledger_changes")
     batch_ids = sorted(r.batch_id for r in changes.select("batch_id").distinct().collect())
-    try:
-        done = spark.read.parquet(f"{state_dir}/progress").agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
-        done = None
+    done = None
+    if resume:
+        try:
+            done = spark.read.parquet(f"{state_dir}/progress").agg(F.max("batch_id")).first()[0]
+        except AnalysisException:
+            done = None
     if done is None:
         master = clean_store(spark, data_dir, f"{state_dir}/master_0")
     else:
@@ -169,7 +173,7 @@ def replay_batches(spark: SparkSession, data_dir: str, state_dir: str,
 
 def ledger_batches_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master after all change batches, replayed into a fresh state folder."""
-    master = replay_batches(spark, data_dir, new_run_dir(spark, "ledger_replay"))
+    master = replay_batches(spark, data_dir, new_run_dir(spark, "ledger_replay"), resume=False)
     return master.select(*REPLAY_COLUMNS)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import (date_bucket, elapsed_days, line_revenue, money, month_index,
                                  percent_change, price_tier, safe_ratio, spend_tier)
+from ordermill.operators.aggregate import groups_having, status_pivot
 from ordermill.operators.ranking import global_rank, ntile_from_row_number, top_k
 from ordermill.operators.relational import period_condition
 
@@ -165,10 +166,11 @@ def cohort_retention(orders: DataFrame, horizon: int = 3) -> DataFrame:
     Orders are first reduced to distinct (customer, month) pairs, so even the
     GUEST customer contributes at most one row per month to the later joins.
     """
-    active = (orders.select("customer_id", month_index("order_date").alias("_m"),
-                            date_bucket("order_date", "year_month").alias("_ym")).distinct())
-    first = active.groupBy("customer_id").agg(F.min(F.struct("_m", "_ym")).alias("_c")) \
-        .select("customer_id", F.col("_c._m").alias("_cm"), F.col("_c._ym").alias("cohort_month"))
+    active = orders.select("customer_id", month_index("order_date").alias("_m")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("_m").alias("_cm"))
+    month = (F.col("_cm") - 1) % 12 + 1
+    first = first.withColumn("cohort_month", F.format_string("%04d-%02d", ((F.col("_cm") - month) / 12).cast("int"),
+                                                             month.cast("int")))
     sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     offsets = (active.join(first, "customer_id")
                .withColumn("month_offset", (F.col("_m") - F.col("_cm")).cast("int"))
@@ -356,9 +358,7 @@ def delivered_order_stats(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def order_status_pivot(orders: DataFrame) -> DataFrame:
     """One row: delivered and not-delivered order counts."""
-    delivered = F.coalesce(F.col("status") == "DELIVERED", F.lit(False))
-    return orders.agg(F.count_if(delivered).cast("bigint").alias("delivered"),
-                      F.count_if(~delivered).cast("bigint").alias("not_delivered"))
+    return status_pivot(orders, "status", "DELIVERED", "delivered", "not_delivered")
 
 
 def category_price_stats(products: DataFrame) -> DataFrame:
@@ -371,8 +371,7 @@ def category_price_stats(products: DataFrame) -> DataFrame:
 
 def categories_above_price(products: DataFrame, above: float = 2000) -> DataFrame:
     """Categories whose unrounded mean list price is above ``above``."""
-    return (products.groupBy("category").agg(F.avg("list_price").alias("_m"))
-            .filter(F.col("_m") > above)
+    return (groups_having(products, ["category"], F.avg("list_price"), above, "_m")
             .select("category", F.round("_m", 2).alias("mean_price")))
 
 

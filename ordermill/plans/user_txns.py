@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import exact, money, to_event_time
+from ordermill.operators.aggregate import groups_having
 from ordermill.operators.clean import blank_to_null, dedupe_by_key, fill_nulls
 from ordermill.operators.relational import filter_between
 from ordermill.sources import read_table
@@ -53,8 +54,7 @@ def young_segment_transactions(spark: SparkSession, data_dir: str, lo: int = 18,
 def busy_cities(spark: SparkSession, data_dir: str, above: int = 100) -> DataFrame:
     """Cities with more than ``above`` records (non-NULL user id), largest first."""
     t = read_txns(spark, data_dir)
-    return (t.groupBy("city").agg(F.count("user_id").alias("record_count"))
-            .filter(F.col("record_count") > above).orderBy(F.desc("record_count")))
+    return groups_having(t, ["city"], F.count("user_id"), above, "record_count").orderBy(F.desc("record_count"))
 
 
 def user_event_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,19 +17,23 @@ from pyspark.errors import AnalysisException
 
 log = logging.getLogger(__name__)
 
-# CSV dialect used on both read and write: a header line, and a doubled quote
-# inside quoted text (so product names holding quotes and commas round-trip).
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"'}
+# CSV dialect used on both read and write: a header line, a doubled quote
+# inside quoted text (so product names holding quotes and commas round-trip),
+# and white space kept as it is. Text holding line breaks needs the
+# ``multi_line`` read option, which reads each file in one task.
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """CSV with a header and inferred column types (an extra pass over the data)."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+    return (spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
+            .option("inferSchema", "true").csv(path))
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """CSV with a declared schema; fields that do not parse become NULL."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
             .option("mode", "PERMISSIVE").csv(path))
 
 
