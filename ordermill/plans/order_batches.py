@@ -40,7 +40,8 @@ def apply_batch_summary(orders: DataFrame, lines: DataFrame, products: DataFrame
                         new_lines: DataFrame) -> DataFrame:
     """One row per table: rows before and after the batch, and whether it was applied.
 
-    For products, ``rows_after`` counts products whose stock changed.
+    For products, ``rows_after`` counts products whose stock changed. Counts
+    are scalar aggregates evaluated once each inside one plan.
     """
     out = apply_batch(orders, lines, products, new_orders, new_lines)
     applied = out["applied"]
@@ -48,15 +49,16 @@ def apply_batch_summary(orders: DataFrame, lines: DataFrame, products: DataFrame
     def count(df: DataFrame):
         return df.agg(F.count(F.lit(1)).alias("n")).select("n").scalar()
 
-    stock_changed = (out["products"].join(products.select("product_id", F.col("stock_qty").alias("_old")),
-                                          "product_id")
-                     .filter(F.col("stock_qty") != F.col("_old")))
-    rejected = count(out["rejected"])
+    added = F.when(applied, F.lit(1)).otherwise(F.lit(0))
+    units = new_lines.groupBy("product_id").agg(F.sum("quantity").alias("_u")).filter("_u != 0")
+    stock_changed = F.when(applied, count(units.join(products.select("product_id"), "product_id", "left_semi"))) \
+        .otherwise(F.lit(0))
+    n_orders, n_lines = count(orders), count(lines)
     return out["rejected"].sparkSession.range(1).select(F.inline(F.array(
-        F.struct(F.lit("orders").alias("table_name"), count(orders).cast("bigint").alias("rows_before"),
-                 count(out["orders"]).cast("bigint").alias("rows_after")),
-        F.struct(F.lit("order_items").alias("table_name"), count(lines).cast("bigint").alias("rows_before"),
-                 count(out["lines"]).cast("bigint").alias("rows_after")),
+        F.struct(F.lit("orders").alias("table_name"), n_orders.cast("bigint").alias("rows_before"),
+                 (n_orders + added * count(new_orders)).cast("bigint").alias("rows_after")),
+        F.struct(F.lit("order_items").alias("table_name"), n_lines.cast("bigint").alias("rows_before"),
+                 (n_lines + added * count(new_lines)).cast("bigint").alias("rows_after")),
         F.struct(F.lit("products_stock_changed").alias("table_name"), F.lit(0).cast("bigint").alias("rows_before"),
-                 count(stock_changed).cast("bigint").alias("rows_after")))))\
-        .withColumn("applied", applied).withColumn("rejected_rows", rejected.cast("bigint"))
+                 stock_changed.cast("bigint").alias("rows_after")))))\
+        .withColumn("applied", applied).withColumn("rejected_rows", count(out["rejected"]).cast("bigint"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.changes import adjust_stock, cascade_delete
+from ordermill.operators.constraints import flag_violations
 from ordermill.operators.profile import describe_table, summary_stats
 from ordermill.plans import order_quality, order_reports
 from ordermill.plans.order_cleaning import (CleanOrderTables, clean_lines_frame, clean_orders_frame,
@@ -333,24 +334,36 @@ def order_validate_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_and_load(spark: SparkSession, clean: CleanOrderTables, target_dir: str,
-                      reject_dir: str) -> dict[str, int | None]:
+                      reject_dir: str, verdict_dir: str | None = None) -> dict[str, int | None]:
     """Append valid rows to the four tables in ``target_dir`` (parents first).
 
-    Rejected rows are written to ``reject_dir`` with their broken rules.
-    Returns rows loaded per table; a missing input table is skipped and reported.
+    Each table's rows are checked once (the flagged rows are cached for the
+    load, the rejects and the verdicts). Rejected rows are written to
+    ``reject_dir`` with their broken rules and, with ``verdict_dir``, the
+    per-row verdicts of all tables. Returns rows loaded per table; a missing
+    input table is skipped and reported.
     """
     specs = order_quality.table_specs(clean)
     frames = {"customers": clean.customers, "products": clean.products, "orders": clean.orders,
               "order_items": clean.lines}
+    keys = dict(order_quality.TABLE_IDS)
     flagged = {name: (None if frames[name] is None else
-                      order_quality.flag_violations(frames[name], specs[name]).cache())
+                      flag_violations(frames[name], specs[name]).cache())
                for name in frames}
     valid = {name: (None if f is None else f.filter("valid").drop("broken_rules", "valid"))
              for name, f in flagged.items()}
     loaded = load_tables(valid, ["customers", "products", "orders", "order_items"], target_dir)
+    verdicts = None
     for name, f in flagged.items():
+        if f is None:
+            continue
+        f.filter(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(f"{reject_dir}/{name}")
+        part = f.select(F.lit(name).alias("table_name"), F.col(keys[name]).alias("row_key"), "broken_rules", "valid")
+        verdicts = part if verdicts is None else verdicts.unionByName(part)
+    if verdict_dir is not None and verdicts is not None:
+        loaded["verdicts"] = count_written(verdicts, verdict_dir)
+    for f in flagged.values():
         if f is not None:
-            f.filter(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(f"{reject_dir}/{name}")
             f.unpersist()
     return loaded
 
@@ -411,9 +424,8 @@ def nightly_run(spark: SparkSession, data_dir: str, out_dir: str, report_threads
     quality = order_quality.quality_report(read_raw(spark, data_dir))
     counts["order_quality_report"] = count_written(quality, f"{out_dir}/quality_report", fmt="csv",
                                                    options={"header": "true"})
-    flags = order_quality.validation_flags(stored)
-    counts["order_validate_load"] = count_written(flags, f"{out_dir}/validation")
-    validate_and_load(spark, stored, f"{out_dir}/loaded", f"{out_dir}/rejected")
+    loaded = validate_and_load(spark, stored, f"{out_dir}/loaded", f"{out_dir}/rejected", f"{out_dir}/validation")
+    counts["order_validate_load"] = loaded["verdicts"]
     # Reports are independent reads of the stored clean tables; submitting
     # them from a few threads lets Spark overlap their (mostly small) stages.
     with ThreadPoolExecutor(max_workers=report_threads) as pool:

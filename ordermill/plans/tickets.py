@@ -2,7 +2,7 @@
 
 * bronze -- every daily batch exactly as read, with its batch day;
 * silver -- per batch day, tickets resolved by an in-scope agent in more
-  than ``min_minutes`` (the agent lookup is a bounded reference table and is
+  than ``min_minutes`` (the agent lookup is a bounded lookup table and is
   broadcast after a size check);
 * gold   -- for each agent only the rows of the first batch day on which the
   agent qualified (later days are carried over, i.e. dropped).
@@ -101,7 +101,7 @@ def first_day_only(silver: DataFrame) -> DataFrame:
     """Gold rows: each agent's rows of the first batch day on which the agent qualified.
 
     The per-agent first day has at most one row per agent (a bounded
-    reference table), so it is broadcast to the semi join.
+    lookup table), so it is broadcast to the semi join.
     """
     first = silver.groupBy("agent_id").agg(F.min("day").alias("day"))
     return silver.join(broadcast_if_small(first, MAX_AGENT_ROWS), ["agent_id", "day"], "left_semi") \

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from oracle_compare import compare, duckdb_over
+from result_compare import compare, duckdb_over
 from ordermill.plans import (catalog, catalog_sql, invoices, invoices_sql, ledger, ledger_sql, orders, orders_sql,
                              streams, tickets, tickets_sql, user_txns, user_txns_sql)
 
