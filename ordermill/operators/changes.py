@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.clean import distinct_rows
 from ordermill.operators.constraints import TableSpec, flag_violations
-from ordermill.operators.relational import broadcast_if_small
 from ordermill.operators.ranking import latest_per_key
 
 
@@ -57,9 +56,11 @@ def upsert(target: DataFrame, source: DataFrame, key: str, update_cols: Sequence
     types = {f.name: f.dataType for f in target.schema.fields}
     src_cols = [c for c in dict.fromkeys([key, *update_cols, *insert_cols])]
     src = source.select(*[F.col(c).cast(types[c]).alias(c) for c in src_cols])
-    small_src = broadcast_if_small(src.select(*[F.col(c).alias(f"_src_{c}") for c in src_cols])
-                                   .withColumn("_matched", F.lit(True)), max_broadcast_rows)
-    updated = target.join(small_src, target[key] == small_src[f"_src_{key}"], "left")
+    # One bounded count decides whether the source side is broadcast.
+    small = src.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
+    side = src.select(*[F.col(c).alias(f"_src_{c}") for c in src_cols]).withColumn("_matched", F.lit(True))
+    side = F.broadcast(side) if small else side
+    updated = target.join(side, target[key] == side[f"_src_{key}"], "left")
     merged_cols = []
     for c in target.columns:
         if c in update_cols and c != key:
@@ -67,8 +68,8 @@ def upsert(target: DataFrame, source: DataFrame, key: str, update_cols: Sequence
         else:
             merged_cols.append(F.col(c))
     kept = updated.select(*merged_cols)
-    matched_keys = target.select(key).join(broadcast_if_small(src.select(key), max_broadcast_rows), key,
-                                           "left_semi")
+    src_keys = F.broadcast(src.select(key)) if small else src.select(key)
+    matched_keys = target.select(key).join(src_keys, key, "left_semi")
     inserts = src.join(matched_keys, key, "left_anti").select(
         *[(F.col(c) if c in insert_cols or c == key else F.lit(None).cast(types[c])).alias(c)
           for c in target.columns])
