@@ -47,19 +47,22 @@ def describe_table(df: DataFrame) -> DataFrame:
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def exact_quantiles(df: DataFrame, col: str, probs=QUARTILES) -> DataFrame:
-    """Exact quantiles of ``col`` with linear interpolation between the two nearest ranks.
-
-    The value at position ``q * (n - 1)`` (0-based) of the sorted non-NULL
-    values. Positions come from ``global_rank``, which sorts by value ranges in
-    parallel, so no task ever holds all values; only the (at most
-    ``2 * len(probs)``) rows at the needed positions are aggregated.
-    Returns one row with a column ``q<i>`` per probability.
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs=QUARTILES) -> DataFrame:
+    """Exact quantiles of each of ``cols``, interpolating linearly between the two nearest ranks.
+
+    The value at position ``q * (n - 1)`` (0-based) of a column's sorted
+    non-NULL values. The columns are stacked into (column, value) rows and
+    ranked in one pass of ``global_rank`` grouped by column, which sorts by
+    value ranges in parallel, so no task ever holds all values; only the (at
+    most ``2 * len(probs)`` per column) rows at the needed positions are
+    aggregated. Returns ``column_name`` and one column ``q<i>`` per probability.
     """
     from ordermill.operators.ranking import global_rank
 
-    values = df.select(F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = global_rank(values, "_v", descending=False, materialize=False)
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in cols])).alias("_e")) \
+        .select("_e.*").filter(F.col("_v").isNotNull())
+    ranked = global_rank(stacked, "_v", descending=False, materialize=False, group="column_name")
     pos0 = F.col("_row_num") - 1
     wanted = F.lit(False)
     picks = []
@@ -70,9 +73,9 @@ def exact_quantiles(df: DataFrame, col: str, probs=QUARTILES) -> DataFrame:
         picks += [F.max(F.when(pos0 == lo, F.col("_v"))).alias(f"_lo{i}"),
                   F.max(F.when(pos0 == hi, F.col("_v"))).alias(f"_hi{i}"),
                   F.max(exact_pos - lo).alias(f"_f{i}")]
-    near = ranked.filter(wanted).agg(*picks)
-    return near.select(*[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}"))
-                         .alias(f"q{i}") for i in range(len(probs))])
+    near = ranked.filter(wanted).groupBy("column_name").agg(*picks)
+    return near.select("column_name", *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}"))
+                                        .alias(f"q{i}") for i in range(len(probs))])
 
 
 def summary_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -80,24 +83,22 @@ def summary_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Moments and extremes come from one aggregate pass; quartiles are exact
     (``exact_quantiles``), computed without gathering a column's values in
-    one task.
+    one task. Both results have one row per column and are joined by name.
     """
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
                  F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
-    moments = df.agg(*aggs)
-    out = None
-    for i, c in enumerate(cols):
-        q = exact_quantiles(df, c)
-        row = moments.select(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("count"),
-                             F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
-                             F.col(f"min{i}").alias("min"),
-                             q.select("q0").scalar().alias("p25"), q.select("q1").scalar().alias("p50"),
-                             q.select("q2").scalar().alias("p75"), F.col(f"max{i}").alias("max"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    moments = df.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("count"),
+                 F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
+                 F.col(f"max{i}").alias("max")) for i, c in enumerate(cols)])))
+    quartiles = exact_quantiles(df, cols)
+    # Both sides hold one row per column name.
+    return (moments.join(F.broadcast(quartiles), "column_name", "left")
+            .select("column_name", "count", "mean", "std", "min", F.col("q0").alias("p25"),
+                    F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max"))
 
 
 def null_counts(df: DataFrame) -> DataFrame:

@@ -22,27 +22,42 @@ RANK_COLUMNS = ("_row_num", "_rank", "_dense_rank", "_cum_value", "_n_total", "_
 QUANTILE_GRID = 1024
 
 
-def _range_bounds(df: DataFrame, value: str, ranges: int | None, rows_per_range: int) -> list[float]:
-    """Ascending cut points splitting ``value`` into ranges of similar row counts.
-
-    One aggregate pass computes the row count and a mergeable quantile sketch;
-    only the cut points (at most ``QUANTILE_GRID`` numbers) reach the driver.
-    """
-    v = F.col(value).cast("double")
-    probs = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
-    row = df.agg(F.count(v).alias("n"), F.percentile_approx(v, probs, 10000).alias("q")).first()
-    n, grid = int(row["n"] or 0), list(row["q"] or [])
+def _cuts(n: int, grid: list, ranges: int | None, rows_per_range: int) -> list[float]:
     wanted = ranges if ranges else -(-n // rows_per_range)
     wanted = max(1, min(QUANTILE_GRID, wanted))
     if wanted == 1 or not grid:
         return []
-    cuts = [grid[(i * QUANTILE_GRID) // wanted - 1] for i in range(1, wanted)]
-    return sorted(set(cuts))
+    return sorted(set(grid[(i * QUANTILE_GRID) // wanted - 1] for i in range(1, wanted)))
+
+
+def _range_bounds(df: DataFrame, value: str, ranges: int | None, rows_per_range: int,
+                  group: str | None = None) -> dict:
+    """Ascending cut points splitting ``value`` into ranges of similar row counts, per group.
+
+    One aggregate pass computes the row count and a mergeable quantile sketch
+    (per group value when ``group`` is given); only the cut points (at most
+    ``QUANTILE_GRID`` numbers per group) reach the driver.
+    """
+    v = F.col(value).cast("double")
+    probs = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
+    aggs = [F.count(v).alias("n"), F.percentile_approx(v, probs, 10000).alias("q")]
+    rows = (df.groupBy(group).agg(*aggs) if group else df.agg(*aggs)).collect()
+    return {(r[group] if group else None): _cuts(int(r["n"] or 0), list(r["q"] or []), ranges, rows_per_range)
+            for r in rows}
+
+
+def _range_of(v: Column, cuts: list[float], descending: bool) -> Column:
+    if not cuts:
+        return F.lit(0)
+    cut = F.array(*[F.lit(b) for b in cuts])
+    if descending:
+        return F.size(F.filter(cut, lambda b: b >= v.cast("double")))
+    return F.size(F.filter(cut, lambda b: b < v.cast("double")))
 
 
 def global_rank(df: DataFrame, value: str, ties: Sequence[Column] = (), descending: bool = True,
                 ranges: int | None = None, rows_per_range: int = 2_000_000,
-                materialize: bool = True) -> DataFrame:
+                materialize: bool = True, group: str | None = None) -> DataFrame:
     """Add global ranking columns for ordering by ``value`` (NULLs last), then ``ties``.
 
     Added columns:
@@ -54,6 +69,8 @@ def global_rank(df: DataFrame, value: str, ties: Sequence[Column] = (), descendi
       (the SQL default RANGE frame: tied rows share the total);
     * ``_n_total`` and ``_value_total`` over the whole input.
 
+    With ``group`` (a non-NULL column with few distinct values) every column
+    is computed within each group instead, in the same single pass.
     ``ranges`` fixes the number of value ranges; by default there is one per
     ``rows_per_range`` rows. With ``materialize`` the input is first written
     to the session's checkpoint folder, so the quantile pass and the ranking
@@ -62,24 +79,24 @@ def global_rank(df: DataFrame, value: str, ties: Sequence[Column] = (), descendi
     if materialize and df.sparkSession.sparkContext.getCheckpointDir():
         df = df.checkpoint(eager=True)
     v = F.col(value)
-    bounds = _range_bounds(df, value, ranges, rows_per_range)
-    n_ranges = len(bounds) + 1
-    if bounds:
-        cut = F.array(*[F.lit(b) for b in bounds])
-        if descending:
-            in_range = F.size(F.filter(cut, lambda b: b >= v.cast("double")))
-        else:
-            in_range = F.size(F.filter(cut, lambda b: b < v.cast("double")))
-    else:
+    bounds = _range_bounds(df, value, ranges, rows_per_range, group)
+    if group:
         in_range = F.lit(0)
-    keyed = df.withColumn("_range", F.when(v.isNull(), F.lit(n_ranges)).otherwise(in_range))
-
-    per_range = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_c"), F.sum(v).alias("_s"),
-                                            F.count_distinct(v).alias("_d"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        for g, cuts in bounds.items():
+            in_range = F.when(F.col(group) == F.lit(g), _range_of(v, cuts, descending)).otherwise(in_range)
+    else:
+        in_range = _range_of(v, bounds.get(None, []), descending)
+    # NULL values sort last: a range index above every value range.
+    keyed = df.withColumn("_range", F.when(v.isNull(), F.lit(QUANTILE_GRID + 1)).otherwise(in_range))
+    gcols = [group] if group else []
+
+    per_range = keyed.groupBy(*gcols, "_range").agg(F.count(F.lit(1)).alias("_c"), F.sum(v).alias("_s"),
+                                                    F.count_distinct(v).alias("_d"))
+    before = Window.partitionBy(*gcols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy(*gcols).orderBy("_range") \
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = per_range.select(
-        "_range",
+        *gcols, "_range",
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_c_before"),
         F.sum("_s").over(before).alias("_s_before"),
         F.coalesce(F.sum("_d").over(before), F.lit(0)).alias("_d_before"),
@@ -87,16 +104,16 @@ def global_rank(df: DataFrame, value: str, ties: Sequence[Column] = (), descendi
         F.sum("_s").over(everything).alias("_value_total"))
 
     order_value = v.desc_nulls_last() if descending else v.asc_nulls_last()
-    by_value = Window.partitionBy("_range").orderBy(order_value)
-    by_position = Window.partitionBy("_range").orderBy(order_value, *ties)
+    by_value = Window.partitionBy(*gcols, "_range").orderBy(order_value)
+    by_position = Window.partitionBy(*gcols, "_range").orderBy(order_value, *ties)
     local = keyed.select(
         "*",
         F.row_number().over(by_position).alias("_local_row"),
         F.rank().over(by_value).alias("_local_rank"),
         F.dense_rank().over(by_value).alias("_local_dense"),
         F.sum(v).over(by_value).alias("_local_cum"))
-    # ``offsets`` has one row per value range (at most ``ranges`` + 1 rows).
-    joined = local.join(F.broadcast(offsets), "_range")
+    # ``offsets`` has one row per (group and) value range, a few thousand at most.
+    joined = local.join(F.broadcast(offsets), [*gcols, "_range"])
     prior_sum = F.coalesce(F.col("_s_before"), F.lit(0))
     return (joined.select(
         *df.columns,

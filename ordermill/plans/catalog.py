@@ -54,8 +54,13 @@ def export_clean_catalog(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def category_totals(clean: DataFrame) -> DataFrame:
-    """Sum of total_amount per category, repeated rows included."""
-    return clean.groupBy("category").agg(F.sum("total_amount").alias("total_amount"))
+    """Sum of total_amount per category, repeated rows included.
+
+    The cent amounts are summed as exact decimals, so the total does not
+    depend on the order in which partitions are added.
+    """
+    return clean.groupBy("category").agg(
+        F.sum(F.col("total_amount").cast("decimal(38,10)")).cast("double").alias("total_amount"))
 
 
 def catalog_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:

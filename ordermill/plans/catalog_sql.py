@@ -19,7 +19,8 @@ FROM priced
 """
 
 CATALOG_CATEGORY_TOTALS_SQL = f"""
-SELECT category, sum(total_amount) AS total_amount FROM ({CATALOG_CLEAN_SQL}) GROUP BY category
+SELECT category, CAST(sum(CAST(total_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_amount
+FROM ({CATALOG_CLEAN_SQL}) GROUP BY category
 """
 
 PREMIUM_LISTINGS_SQL = """

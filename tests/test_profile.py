@@ -16,7 +16,7 @@ def test_exact_quantiles_match_numpy(spark):
     for n in (1, 2, 5, 40, 333):
         values = [float(rnd.choice([1, 2, 2, 7, 7, 7, -3]) * rnd.random()) for _ in range(n)]
         df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
-        got = exact_quantiles(df, "x").first()
+        got = exact_quantiles(df, ["x"]).first()
         expected = np.percentile(values, [25, 50, 75], method="linear")
         assert np.allclose([got.q0, got.q1, got.q2], expected, rtol=1e-12, atol=1e-12), n
 

@@ -53,3 +53,17 @@ def test_rank_at_most_keeps_ties_at_cut(spark):
                                "id string, v double")
     got = sorted((r.id, r.rank) for r in rank_at_most(df, "v", 3).collect())
     assert got == [("a", 1), ("b", 2), ("c", 3), ("d", 3)]
+
+
+def test_grouped_global_rank_matches_partitioned_window(spark):
+    rnd = random.Random(5)
+    rows = [(g, f"i{i:03d}", float(rnd.choice([1, 2, 3, 3, 9]))) for g in ("x", "y", "z") for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, id string, v double")
+    ranked = global_rank(df, "v", ties=[F.col("id")], ranges=4, group="g", descending=False)
+    w = Window.partitionBy("g").orderBy("v", "id")
+    wv = Window.partitionBy("g").orderBy("v")
+    exp = {(r.g, r.id): (r.rn, r.rk, r.cs) for r in df.select(
+        "g", "id", F.row_number().over(w).alias("rn"), F.rank().over(wv).alias("rk"),
+        F.sum("v").over(wv).alias("cs")).collect()}
+    got = {(r.g, r.id): (r._row_num, r._rank, r._cum_value) for r in ranked.collect()}
+    assert got == exp
