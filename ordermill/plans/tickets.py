@@ -100,12 +100,12 @@ def qualify(bronze: DataFrame, agents: DataFrame, min_minutes: int = 15,
 def first_day_only(silver: DataFrame) -> DataFrame:
     """Gold rows: each agent's rows of the first batch day on which the agent qualified.
 
-    The per-agent first day has at most one row per agent (a bounded
-    lookup table), so it is broadcast to the semi join.
+    The per-agent first day has at most one row per agent; adaptive
+    execution measures it at run time and broadcasts it to the semi join
+    (without an extra pass over the silver rows to size it).
     """
     first = silver.groupBy("agent_id").agg(F.min("day").alias("day"))
-    return silver.join(broadcast_if_small(first, MAX_AGENT_ROWS), ["agent_id", "day"], "left_semi") \
-        .select(*silver.columns)
+    return silver.join(first, ["agent_id", "day"], "left_semi").select(*silver.columns)
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
