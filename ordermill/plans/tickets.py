@@ -22,7 +22,7 @@ from ordermill.operators.clean import require_present
 from ordermill.operators.profile import stage_counts, value_counts
 from ordermill.operators.relational import broadcast_if_small
 from ordermill.session import new_run_dir
-from ordermill.sources import read_parquet, read_table, table_path, write_csv
+from ordermill.sources import read_parquet, read_table, write_csv
 
 log = logging.getLogger(__name__)
 
