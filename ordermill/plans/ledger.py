@@ -349,11 +349,26 @@ def rank_ledger_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_customer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's lines numbered from the newest order date to the oldest."""
+    """Each customer's lines numbered from the newest order date to the oldest.
+
+    Lines are numbered within (customer, order date) by order id and row id,
+    then offset by the customer's lines on newer dates, taken from a
+    per-(customer, date) count table. A customer with a third of all lines is
+    thus spread over as many tasks as it has order dates.
+    """
     fact = read_star(spark, data_dir)["fact"].withColumn("order_date", order_date())
-    w = Window.partitionBy("Customer_ID").orderBy(F.desc("order_date"), "Order_ID", "Row_ID")
-    return fact.select("Customer_ID", "Row_ID", "Order_ID", "order_date", "Sales",
-                       F.row_number().over(w).cast("int").alias("line_num"))
+    in_day = Window.partitionBy("Customer_ID", "order_date").orderBy("Order_ID", "Row_ID")
+    per_day = fact.groupBy("Customer_ID", "order_date").agg(F.count(F.lit(1)).alias("_n"))
+    newer = Window.partitionBy("Customer_ID").orderBy(F.desc("order_date")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(F.col("Customer_ID").alias("_c"), F.col("order_date").alias("_d"),
+                             F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_before"))
+    numbered = fact.withColumn("_local", F.row_number().over(in_day))
+    # Dates that do not parse are NULL and sort last; the null-safe match keeps them.
+    same_day = (numbered["Customer_ID"] == offsets["_c"]) & numbered["order_date"].eqNullSafe(offsets["_d"])
+    return (numbered.join(offsets, same_day, "left")
+            .select("Customer_ID", "Row_ID", "Order_ID", "order_date", "Sales",
+                    (F.col("_before") + F.col("_local")).cast("int").alias("line_num")))
 
 
 def top_ranked_customers(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -58,9 +58,18 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows of each output partition into few, evenly sized files.
+
+    The ``rebalance`` hint shuffles by the partition columns and lets adaptive
+    execution split a large partition value (a peak month) over several tasks.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace ``path`` with ``df`` as Parquet, optionally partitioned by columns."""
-    writer = df.write.mode("overwrite")
+    writer = _rebalanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -88,7 +97,8 @@ def count_written(df: DataFrame, path: str, fmt: str = "parquet",
     the data is not scanned a second time.
     """
     obs = Observation(f"rows_{uuid.uuid4().hex}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+    writer = _rebalanced(df.observe(obs, F.count(F.lit(1)).alias("rows")), partition_by) \
+        .write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if options:

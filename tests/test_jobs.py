@@ -55,3 +55,16 @@ def test_order_gaps_edge_cases(spark):
     assert got["o9"].gap_days == 0 and got["o9"].risk_status == "Active"
     assert got["a"].avg_gap_days == 30.0 and got["a"].risk_status == "Active"   # mean exactly 30
     assert got["o1"].risk_status == "Active" and abs(got["o1"].avg_gap_days - 15.0) < 1e-9
+
+
+def test_sequence_lines_with_unparsable_dates(spark, scratch):
+    from ordermill.sources import RAW_SCHEMAS
+    base = ["x"] * 15
+    rows = []
+    for rid, cust, order, date in [(1, "c1", "o1", "1/5/2024"), (2, "c1", "o2", "1/7/2024"), (3, "c1", "o2", "1/7/2024"),
+                                   (4, "c1", "o0", "bad date"), (5, "c2", "o9", "2/1/2024")]:
+        rows.append((rid, order, date, "1/9/2024", "Std", cust, *base[:10], "Prod", 1.0, 1, 0.0, 0.1))
+    folder = os.path.join(scratch, "ledger_data")
+    spark.createDataFrame(rows, RAW_SCHEMAS["ledger"]).write.parquet(os.path.join(folder, "ledger.parquet"))
+    got = {r.Row_ID: r.line_num for r in ledger.sequence_customer_lines(spark, folder).collect()}
+    assert got == {2: 1, 3: 2, 1: 3, 4: 4, 5: 1}
