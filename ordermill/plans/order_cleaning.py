@@ -2,8 +2,9 @@
 
 Each raw extract can repeat a row or re-send an id later with other values;
 the first row read (smallest ``file_row``) of each trimmed id wins. The
-de-duplication is a grouped ``min`` of a struct led by ``file_row``, which
-Spark pre-aggregates on the map side before the shuffle on the id.
+smallest ``file_row`` per id is a numeric aggregate that Spark pre-aggregates
+on the map side; the winning rows are then picked by a semi join on
+(id, file_row), which spreads a much-repeated id over many tasks.
 """
 
 from __future__ import annotations

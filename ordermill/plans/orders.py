@@ -334,7 +334,7 @@ def order_validate_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_and_load(spark: SparkSession, clean: CleanOrderTables, target_dir: str,
-                      reject_dir: str, verdict_dir: str | None = None) -> dict[str, int | None]:
+                      reject_dir: str, verdict_dir: str | None = None, mode: str = "append") -> dict[str, int | None]:
     """Append valid rows to the four tables in ``target_dir`` (parents first).
 
     Each table's rows are checked once (the flagged rows are cached for the
@@ -352,7 +352,7 @@ def validate_and_load(spark: SparkSession, clean: CleanOrderTables, target_dir:
                for name in frames}
     valid = {name: (None if f is None else f.filter("valid").drop("broken_rules", "valid"))
              for name, f in flagged.items()}
-    loaded = load_tables(valid, ["customers", "products", "orders", "order_items"], target_dir)
+    loaded = load_tables(valid, ["customers", "products", "orders", "order_items"], target_dir, mode=mode)
     verdicts = None
     for name, f in flagged.items():
         if f is None:
@@ -424,7 +424,8 @@ def nightly_run(spark: SparkSession, data_dir: str, out_dir: str, report_threads
     quality = order_quality.quality_report(read_raw(spark, data_dir))
     counts["order_quality_report"] = count_written(quality, f"{out_dir}/quality_report", fmt="csv",
                                                    options={"header": "true"})
-    loaded = validate_and_load(spark, stored, f"{out_dir}/loaded", f"{out_dir}/rejected", f"{out_dir}/validation")
+    loaded = validate_and_load(spark, stored, f"{out_dir}/loaded", f"{out_dir}/rejected", f"{out_dir}/validation",
+                               mode="overwrite")
     counts["order_validate_load"] = loaded["verdicts"]
     # Reports are independent reads of the stored clean tables; submitting
     # them from a few threads lets Spark overlap their (mostly small) stages.

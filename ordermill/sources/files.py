@@ -123,9 +123,11 @@ def validated_copy(spark: SparkSession, src: str, dst: str, fmt: str = "parquet"
 
 
 def load_tables(frames: Mapping[str, DataFrame | None], order: Iterable[str], target_dir: str,
-                fmt: str = "parquet") -> dict[str, int | None]:
+                fmt: str = "parquet", mode: str = "append") -> dict[str, int | None]:
     """Append tables to ``target_dir/<name>`` in the given order (parents first).
 
+    ``mode="overwrite"`` replaces each table instead (a rerun of the same load).
+
     A missing input (``None`` or absent) is reported and skipped. Returns the
     rows loaded per table, ``None`` for skipped ones.
     """
@@ -138,7 +140,7 @@ def load_tables(frames: Mapping[str, DataFrame | None], order: Iterable[str], ta
             continue
         obs = Observation(f"load_{name}")
         (frame.observe(obs, F.count(F.lit(1)).alias("rows"))
-         .write.mode("append").format(fmt).save(f"{target_dir}/{name}"))
+         .write.mode(mode).format(fmt).save(f"{target_dir}/{name}"))
         loaded[name] = int(obs.get["rows"])
         log.info("loaded %s rows into %s", loaded[name], name)
     return loaded

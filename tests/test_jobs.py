@@ -38,6 +38,13 @@ def test_nightly_run_counts_match_queries(spark, scratch):
     again = {r.report_name: r.row_count for r in orders.nightly_run(spark, small, out).collect()}
     assert again == counts
     assert spark.read.parquet(os.path.join(out, "reports", "top_customers")).count() == counts["top_customers"]
+    verdicts = spark.read.parquet(os.path.join(out, "validation"))
+    for table in ("customers", "products", "orders", "order_items"):
+        valid = verdicts.filter((verdicts.table_name == table) & verdicts.valid).count()
+        rejected = verdicts.filter((verdicts.table_name == table) & ~verdicts.valid).count()
+        # The second run replaced the first run's load.
+        assert spark.read.parquet(os.path.join(out, "loaded", table)).count() == valid
+        assert spark.read.parquet(os.path.join(out, "rejected", table)).count() == rejected
 
 
 def test_order_gaps_edge_cases(spark):
