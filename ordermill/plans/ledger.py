@@ -102,9 +102,9 @@ def clean_ledger_columns(ledger: DataFrame, cols) -> DataFrame:
 
 def merge_batch(master: DataFrame, changes: DataFrame, batch_id: int):
     """Prepared batch ``batch_id`` and the master after merging it."""
-    batch = prepare_batch(changes.filter(F.col("batch_id") == batch_id)
-                          .select(*CHANGE_INSERT_COLUMNS), "Row_ID")
-    merged = upsert(master, batch.applied, "Row_ID", CHANGE_UPDATE_COLUMNS, CHANGE_INSERT_COLUMNS)
+    batch = prepare_batch(changes.filter(F.col("batch_id") == batch_id), "Row_ID")
+    merged = upsert(master, batch.applied.select(*CHANGE_INSERT_COLUMNS), "Row_ID", CHANGE_UPDATE_COLUMNS,
+                    CHANGE_INSERT_COLUMNS)
     return batch, merged
 
 

@@ -32,7 +32,7 @@ totals AS (
   SELECT Customer_ID, sum(CAST(Sales AS DECIMAL(18,4))) AS total FROM fact GROUP BY Customer_ID
 ),
 batch1 AS (
-  SELECT DISTINCT Row_ID, Order_ID, Customer_Name, Segment, Country, State FROM ledger_changes WHERE batch_id = 1
+  SELECT DISTINCT * FROM ledger_changes WHERE batch_id = 1
 ),
 applied AS (
   SELECT * FROM batch1 WHERE Row_ID IS NOT NULL
