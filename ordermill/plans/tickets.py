@@ -159,9 +159,25 @@ def stages(bronze: DataFrame, agents: DataFrame) -> dict[str, DataFrame]:
 
 
 def ticket_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows kept by each stage: bronze, gated, timed, silver, gold."""
-    return stage_counts(stages(bronze_frame(read_tickets(spark, data_dir)),
-                               read_table(spark, data_dir, "agents")))
+    """Rows kept by each stage: bronze, gated, timed, silver, gold.
+
+    The first three stages are filters of the bronze rows and are counted in
+    one conditional aggregate; silver and gold are counted from their own
+    plans.
+    """
+    bronze = bronze_frame(read_tickets(spark, data_dir))
+    present = F.lit(True)
+    for c in ("ticket_id", "agent_id", "resolution_time"):
+        present = present & F.col(c).isNotNull() & (F.col(c) != "")
+    timed = present & duration_minutes("resolution_time").isNotNull()
+    filters = bronze.agg(F.count(F.lit(1)).cast("bigint").alias("bronze"),
+                         F.count_if(present).cast("bigint").alias("gated"),
+                         F.count_if(timed).cast("bigint").alias("timed"))
+    silver = qualify(bronze, read_table(spark, data_dir, "agents"))
+    later = stage_counts({"silver": silver, "gold": first_day_only(silver)})
+    first = filters.select(F.inline(F.array(*[F.struct(F.lit(n).alias("stage"), F.col(n).alias("rows"))
+                                              for n in ("bronze", "gated", "timed")])))
+    return first.unionByName(later)
 
 
 def daily_intake(tickets: DataFrame) -> DataFrame:
