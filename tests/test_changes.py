@@ -12,6 +12,7 @@ BATCH = "Row_ID bigint, Order_ID string, Customer_Name string, State string"
 
 
 def _target(spark):
+    # Made-up customers for the test.
     return spark.createDataFrame([(1, "o1", "Ann", "North", 10.0), (2, "o2", "Bo", "South", 20.0),
                                   (3, "o3", "Cy", "East", 30.0)], TARGET)
 

@@ -80,3 +80,28 @@ def test_price_and_spend_tiers(spark):
 def test_percent_change_null_on_zero(spark):
     df = spark.createDataFrame([(110.0, 100.0), (5.0, 0.0), (5.0, None)], "c double, p double")
     assert [r.g for r in df.select(fn.percent_change("c", "p").alias("g")).collect()] == [10.0, None, None]
+
+
+def _minutes_by_hand(text):
+    """Plain-Python statement of the duration rule, used as a brute-force check."""
+    import re
+    if text is None:
+        return None
+    m = re.match(r"(\d+)\s*[hH]\s*(\d+)\s*[mM]\s*(\d+)\s*[sS]", text.strip(" \t\n\r\x0b\x0c"))
+    if not m:
+        return None
+    h, mi, s = (int(g) for g in m.groups())
+    total = h * 60 + mi + (1 if s >= 30 else 0)
+    return total if total < 2**31 and h < 2**31 and mi < 2**31 else None
+
+
+def test_duration_minutes_against_brute_force(spark):
+    import random
+    rnd = random.Random(3)
+    pieces = ["0", "1", "15", "29", "30", "59", "95", "h", "H", "m", "M", "s", "S", " ", "  ", "\t", "x", "min"]
+    texts = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 9))) for _ in range(400)]
+    texts += [f"{rnd.randint(0, 30)}h {rnd.randint(0, 59)}m {rnd.randint(0, 99)}s{rnd.choice(['', ' done', 'x'])}"
+              for _ in range(200)]
+    df = one_col(spark, texts).select("v", fn.duration_minutes("v").alias("m"))
+    for row in df.collect():
+        assert row.m == _minutes_by_hand(row.v), row.v

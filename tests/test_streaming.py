@@ -22,6 +22,7 @@ def _write_part(spark, rows, schema, folder, name):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
 
 
+# Made-up order rows for the test, including re-sent ids and unusable dates.
 ORDER_ROWS = [
     (1, "O1", "C1", "2024-01-05 10:00:00", "PLACED", "101"),
     (2, " O2", None, "01/06/2024 11:30", "Shipped ", "102"),
@@ -50,6 +51,7 @@ def test_order_dedupe_restart_equals_batch(spark, scratch):
     assert final.filter("order_id = 'O1'").first().customer_id == "C1"
 
 
+# Made-up agent profiles for the test.
 AGENTS = [("A1", "Ann", "Senior", "TL01"), ("A2", "Bo", "Agent", "TL02"), ("A3", "Cy", "Agent", "TL09")]
 
 
