@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.changes import adjust_stock, cascade_delete
-from ordermill.operators.constraints import flag_violations
+from ordermill.operators.constraints import ForeignKey, TableSpec, flag_violations
 from ordermill.operators.profile import describe_table, summary_stats
 from ordermill.plans import order_quality, order_reports
 from ordermill.plans.order_cleaning import (CleanOrderTables, clean_lines_frame, clean_orders_frame,
@@ -68,11 +68,14 @@ def write_clean_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict
         observed[name] = obs
         frames[name] = frame.observe(obs, F.count(F.lit(1)).alias("rows"))
     orders = clean_orders_frame(frames["orders"])
-    written = {
-        "customers": count_written(clean_shoppers_frame(frames["customers"]), f"{out_dir}/customers"),
-        "products": count_written(clean_products_frame(frames["products"]), f"{out_dir}/products"),
-        "orders": count_written(orders, f"{out_dir}/orders"),
-    }
+    # The three parent tables are independent; their writes run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        pending = {"customers": pool.submit(count_written, clean_shoppers_frame(frames["customers"]),
+                                            f"{out_dir}/customers"),
+                   "products": pool.submit(count_written, clean_products_frame(frames["products"]),
+                                           f"{out_dir}/products"),
+                   "orders": pool.submit(count_written, orders, f"{out_dir}/orders")}
+        written = {name: future.result() for name, future in pending.items()}
     stored_orders = spark.read.parquet(f"{out_dir}/orders")
     deduped = Observation("deduped_items")
     lines = dedupe_lines_frame(frames["order_items"]).observe(deduped, F.count(F.lit(1)).alias("rows"))
@@ -337,31 +340,49 @@ def validate_and_load(spark: SparkSession, clean: CleanOrderTables, target_dir:
                       reject_dir: str, verdict_dir: str | None = None, mode: str = "append") -> dict[str, int | None]:
     """Append valid rows to the four tables in ``target_dir`` (parents first).
 
-    Each table's rows are checked once (the flagged rows are cached for the
-    load, the rejects and the verdicts). Rejected rows are written to
-    ``reject_dir`` with their broken rules and, with ``verdict_dir``, the
-    per-row verdicts of all tables. Returns rows loaded per table; a missing
-    input table is skipped and reported.
+    Each table's rows are checked once and cached; the item foreign keys are
+    checked against the cached valid orders and products. Valid rows are
+    loaded in parent-first order while rejected rows (with their broken
+    rules) go to ``reject_dir`` and, with ``verdict_dir``, the per-row
+    verdicts of all tables are written. Returns rows loaded per table; a
+    missing input table is skipped and reported.
     """
     specs = order_quality.table_specs(clean)
     frames = {"customers": clean.customers, "products": clean.products, "orders": clean.orders,
               "order_items": clean.lines}
     keys = dict(order_quality.TABLE_IDS)
-    flagged = {name: (None if frames[name] is None else
-                      flag_violations(frames[name], specs[name]).cache())
-               for name in frames}
+    flagged: dict[str, DataFrame | None] = {}
+    for name in ("customers", "products", "orders"):
+        flagged[name] = None if frames[name] is None else flag_violations(frames[name], specs[name]).cache()
+    if frames["order_items"] is None:
+        flagged["order_items"] = None
+    else:
+        parents = [fk for fk in specs["order_items"].foreign_keys]
+        cached_parent = {"order_id": flagged["orders"], "product_id": flagged["products"]}
+        fks = tuple(ForeignKey(fk.column, cached_parent[fk.column].filter("valid"), fk.parent_column)
+                    if cached_parent.get(fk.column) is not None else fk for fk in parents)
+        item_spec = TableSpec(specs["order_items"].key, specs["order_items"].not_null,
+                              specs["order_items"].checks, fks)
+        flagged["order_items"] = flag_violations(frames["order_items"], item_spec).cache()
     valid = {name: (None if f is None else f.filter("valid").drop("broken_rules", "valid"))
              for name, f in flagged.items()}
-    loaded = load_tables(valid, ["customers", "products", "orders", "order_items"], target_dir, mode=mode)
     verdicts = None
     for name, f in flagged.items():
-        if f is None:
-            continue
-        f.filter(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(f"{reject_dir}/{name}")
-        part = f.select(F.lit(name).alias("table_name"), F.col(keys[name]).alias("row_key"), "broken_rules", "valid")
-        verdicts = part if verdicts is None else verdicts.unionByName(part)
-    if verdict_dir is not None and verdicts is not None:
-        loaded["verdicts"] = count_written(verdicts, verdict_dir)
+        if f is not None:
+            part = f.select(F.lit(name).alias("table_name"), F.col(keys[name]).alias("row_key"),
+                            "broken_rules", "valid")
+            verdicts = part if verdicts is None else verdicts.unionByName(part)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        side = [pool.submit(lambda f=f, n=name: f.filter(~F.col("valid")).drop("valid")
+                            .write.mode("overwrite").parquet(f"{reject_dir}/{n}"))
+                for name, f in flagged.items() if f is not None]
+        verdict_count = (pool.submit(count_written, verdicts, verdict_dir)
+                         if verdict_dir is not None and verdicts is not None else None)
+        loaded = load_tables(valid, ["customers", "products", "orders", "order_items"], target_dir, mode=mode)
+        for future in side:
+            future.result()
+        if verdict_count is not None:
+            loaded["verdicts"] = verdict_count.result()
     for f in flagged.values():
         if f is not None:
             f.unpersist()

@@ -32,13 +32,15 @@ def test_nightly_run_counts_match_queries(spark, scratch):
     out = os.path.join(scratch, "nightly")
     counts = {r.report_name: r.row_count for r in orders.nightly_run(spark, small, out).collect()}
     for name in ("revenue_by_category", "top_customers", "cohort_retention", "value_quartiles",
-                 "clean_order_lines", "order_quality_report"):
+                 "clean_order_lines", "order_quality_report", "order_validate_load"):
         assert counts[name] == getattr(orders, name)(spark, small).count(), name
     assert len(counts) == 24
     again = {r.report_name: r.row_count for r in orders.nightly_run(spark, small, out).collect()}
     assert again == counts
     assert spark.read.parquet(os.path.join(out, "reports", "top_customers")).count() == counts["top_customers"]
     verdicts = spark.read.parquet(os.path.join(out, "validation"))
+    expected = orders.order_validate_load(spark, small)
+    assert sorted(map(tuple, verdicts.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
     for table in ("customers", "products", "orders", "order_items"):
         valid = verdicts.filter((verdicts.table_name == table) & verdicts.valid).count()
         rejected = verdicts.filter((verdicts.table_name == table) & ~verdicts.valid).count()
