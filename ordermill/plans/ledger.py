@@ -135,7 +135,7 @@ def ledger_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_batches(spark: SparkSession, data_dir: str, state_dir: str,
-                   stop_after: int | None = None, resume: bool = True) -> DataFrame:
+                   stop_after: int | None = None, resume: bool = True, audit: bool = False) -> DataFrame:
     """Apply every change batch in ``batch_id`` order, resuming after the last one applied.
 
     After each batch the master is written to ``state_dir/master_<id>`` and the
@@ -145,7 +145,9 @@ def replay_batches(spark: SparkSession, data_dir: str, state_dir: str,
     plan size does not grow with the number of batches. ``stop_after`` ends
     the run after that batch id (a planned stop; running again resumes).
     ``resume=False`` starts from scratch without looking for progress (for a
-    folder known to be new).
+    folder known to be new). With ``audit`` each batch's merge audit is
+    written to ``state_dir/audit/batch_id=<id>`` (replaced if the batch is
+    applied again after a restart).
     """
     changes = read_table(spark, data_dir, "ledger_changes")
     batch_ids = sorted(r.batch_id for r in changes.select("batch_id").distinct().collect())
@@ -162,8 +164,12 @@ def replay_batches(spark: SparkSession, data_dir: str, state_dir: str,
     for batch_id in batch_ids:
         if done is not None and batch_id <= done:
             continue
-        _, merged = merge_batch(master, changes, batch_id)
-        master = replace_table(merged, f"{state_dir}/master_{batch_id}")
+        batch, merged = merge_batch(master, changes, batch_id)
+        stored = replace_table(merged, f"{state_dir}/master_{batch_id}")
+        if audit:
+            (upsert_audit(master, batch, stored, "Row_ID").write.mode("overwrite")
+             .parquet(f"{state_dir}/audit/batch_id={batch_id}"))
+        master = stored
         spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("append").parquet(f"{state_dir}/progress")
         log.info("applied ledger change batch %s", batch_id)
         if stop_after is not None and batch_id >= stop_after:
@@ -171,6 +177,16 @@ def replay_batches(spark: SparkSession, data_dir: str, state_dir: str,
     return master
 
 
+def ledger_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per change batch of the full replay: rows updated, inserted, untouched and quarantined."""
+    state = new_run_dir(spark, "ledger_replay_audit")
+    replay_batches(spark, data_dir, state, resume=False, audit=True)
+    return (spark.read.parquet(f"{state}/audit")
+            .select(F.col("batch_id").cast("int"), "rows_updated", "rows_inserted", "rows_untouched",
+                    "rows_quarantined", "final_count", "duplicate_keys")
+            .orderBy("batch_id"))
+
+
 def ledger_batches_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master after all change batches, replayed into a fresh state folder."""
     master = replay_batches(spark, data_dir, new_run_dir(spark, "ledger_replay"), resume=False)

@@ -77,3 +77,15 @@ def test_sequence_lines_with_unparsable_dates(spark, scratch):
     spark.createDataFrame(rows, RAW_SCHEMAS["ledger"]).write.parquet(os.path.join(folder, "ledger.parquet"))
     got = {r.Row_ID: r.line_num for r in ledger.sequence_customer_lines(spark, folder).collect()}
     assert got == {2: 1, 3: 2, 1: 3, 4: 4, 5: 1}
+
+
+def test_replay_audit_per_batch(spark, odd):
+    audit = ledger.ledger_replay_audit(spark, odd).collect()
+    assert [r.batch_id for r in audit] == sorted({r.batch_id for r in audit}) and len(audit) >= 2
+    for r in audit:
+        assert r.final_count == r.rows_updated + r.rows_inserted + r.rows_untouched
+        assert r.duplicate_keys == 0
+    first = ledger.ledger_upsert_audit(spark, odd).first()
+    assert tuple(audit[0])[1:] == tuple(first)
+    for before, after in zip(audit, audit[1:]):
+        assert after.final_count == before.final_count + after.rows_inserted
