@@ -35,20 +35,29 @@ _SILVER = T.StructType([
     T.StructField("category", T.StringType()), T.StructField("day", T.DateType())])
 
 
-def _earliest_day_rows(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on rows not later than the earliest day seen for this agent; remember that day."""
-    best = state.get[0] if state.exists else None
-    for pdf in chunks:
-        if not len(pdf):
-            continue
-        days = pd.to_datetime(pdf["day"]).dt.date
-        low = days.min()
-        best = low if best is None else min(best, low)
-        keep = pdf[days <= best]
-        if len(keep):
-            yield keep[[f.name for f in _SILVER.fields]]
-    if best is not None:
-        state.update((best,))
+def _earliest_day_rows_fn():
+    """The per-agent state function, built here so it is shipped to Python workers by value.
+
+    Executors then need only pandas and PySpark, not this package on their path.
+    """
+    columns = [f.name for f in _SILVER.fields]
+
+    def earliest_day_rows(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Pass on rows not later than the earliest day seen for this agent; remember that day."""
+        best = state.get[0] if state.exists else None
+        for pdf in chunks:
+            if not len(pdf):
+                continue
+            days = pd.to_datetime(pdf["day"]).dt.date
+            low = days.min()
+            best = low if best is None else min(best, low)
+            keep = pdf[days <= best]
+            if len(keep):
+                yield keep[columns]
+        if best is not None:
+            state.update((best,))
+
+    return earliest_day_rows
 
 
 def _ticket_reader(spark: SparkSession, file_glob: str | None, max_files_per_trigger: int | None):
@@ -64,7 +73,7 @@ def gold_candidates_stream(tickets: DataFrame, agents: DataFrame) -> DataFrame:
     """Silver rows of a ticket stream, pruned by each agent's earliest known day."""
     silver = qualify(bronze_frame(tickets), agents)
     return silver.groupBy("agent_id").applyInPandasWithState(
-        _earliest_day_rows, _SILVER, _FIRST_DAY, "append", GroupStateTimeout.NoTimeout)
+        _earliest_day_rows_fn(), _SILVER, _FIRST_DAY, "append", GroupStateTimeout.NoTimeout)
 
 
 def read_gold(spark: SparkSession, out_dir: str) -> DataFrame:
