@@ -8,10 +8,10 @@ many samples differ, most precisely when few do, so unlike candidates are
 dropped before any set is compared. What is left is confirmed on full sets.
 
 Documents with equal sets are first reduced to one representative. In a band's
-group the representatives are compared with the smallest one only; those that
-are then still in another component than it are compared with the rest. A
-group of like documents thus costs one comparison each, and no link between
-two components is missed.
+group the representatives are compared with one center only, the one that most
+others agree with; those that are then still in another component than it are
+compared with the rest. A group of copies thus costs one comparison each, and
+no link between two components is missed.
 """
 
 from __future__ import annotations
@@ -30,11 +30,14 @@ from ordermill.llm.components import components_of
 from ordermill.llm.storage import stored
 
 BAND_ROWS = 5
+#: 64-bit words of an odd sketch.
 SKETCH_LONGS = 8
+#: Bands and sketch words of the finer signatures that the last comparison uses.
+FINE_BANDS, FINE_LONGS = 120, 32
 #: Chance that a pair exactly at the threshold shares no band.
 MISS = 1e-7
 #: Standard deviations by which a sketch's estimate may fall short of the threshold.
-MARGIN = 6.0
+MARGIN = 5.0
 
 
 def bands_for(similarity: float, rows: int = BAND_ROWS, miss: float = MISS) -> int:
@@ -42,20 +45,23 @@ def bands_for(similarity: float, rows: int = BAND_ROWS, miss: float = MISS) -> i
     return math.ceil(math.log(miss) / math.log(1 - similarity ** rows))
 
 
-def most_differing_bits(similarity: float, samples: int) -> int:
+def most_differing_bits(similarity: float, samples: int, longs: int = SKETCH_LONGS) -> int:
     """The largest XOR population count that a pair at ``similarity`` plausibly reaches."""
-    bits = 64 * SKETCH_LONGS
-    differing = samples * (1 - similarity) + MARGIN * math.sqrt(samples * similarity * (1 - similarity))
-    expected = bits / 2 * (1 - math.exp(-4 * min(differing, samples) / bits))
-    return math.ceil(expected + 3 * math.sqrt(bits) / 2)
+    bits = 64 * longs
+    # Each differing sample flips two bits; a bit hit an even number of times does not show.
+    differing = samples * (1 - similarity)
+    expected = bits / 2 * (1 - math.exp(-4 * differing / bits))
+    by_samples = 2 * math.exp(-4 * differing / bits) * math.sqrt(differing * similarity)
+    by_bits = math.sqrt(bits / 4 * (1 - math.exp(-8 * differing / bits)))
+    return math.ceil(expected + MARGIN * math.hypot(by_samples, by_bits))
 
 
-def _signatures(shingle_words: int, bands: int):
+def _signatures(shingle_words: int, bands: int, longs: int = SKETCH_LONGS):
     """Function for ``mapInArrow``: (doc_id, text) to the set's size, key, odd sketch and band keys."""
     samples = bands * BAND_ROWS
     factors = (W.mix(np.arange(1, samples + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     number = np.arange(samples, dtype=np.uint64)
-    bits = np.uint64(64 * SKETCH_LONGS)
+    bits = np.uint64(64 * longs)
 
     def signature(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         low = np.full(samples, 0xFFFFFFFF, dtype=np.uint32)
@@ -143,24 +149,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: str = "
     asked = Fraction(similarity)
     bands = bands_for(float(asked))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = stored(docs.mapInArrow(
-        _signatures(shingle_words, bands),
-        "doc_id long, n_shingles long, set_key long, sketch array<long>, bands array<long>"), "signatures")
+    signature = "doc_id long, n_shingles long, set_key long, sketch array<long>, bands array<long>"
+    signed = stored(docs.mapInArrow(_signatures(shingle_words, bands), signature), "signatures")
     filled = signed.filter(F.col("doc_id").isNotNull() & F.col("set_key").isNotNull())
     equal = stored(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "equal-sets")
     reps = stored(filled.join(equal, ["set_key", "n_shingles", "doc_id"], "left_semi")
                   .select("doc_id", "n_shingles", "sketch", "bands"), "representatives")
 
     banded = reps.select("doc_id", F.explode("bands").alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.min("doc_id").alias("center"), F.max("doc_id").alias("last"))
-                    .filter("center < last").select("band", "center"), "band-centers")
-    grouped = stored(banded.join(shared, "band"), "band-groups")
+    sizes = stored(banded.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1"), "band-sizes")
+    shared = stored(banded.join(sizes, "band"), "band-members")
+    # The text that others were copied from agrees with most of them in most bands.
+    popular = shared.groupBy("doc_id").agg(F.sum("size").alias("popularity"))
+    centers = stored(shared.join(popular, "doc_id").groupBy("band")
+                     .agg(F.max(F.struct("popularity", (-F.col("doc_id")).alias("low"))).alias("top"))
+                     .select("band", (-F.col("top.low")).alias("center")), "band-centers")
+    grouped = stored(shared.select("band", "doc_id").join(centers, "band"), "band-groups")
 
-    most = most_differing_bits(float(asked), bands * BAND_ROWS)
     marks = reps.select("doc_id", "n_shingles", "sketch")
 
-    def alike(size_a, sketch_a, size_b, sketch_b):
-        differing = sum((F.bit_count(sketch_a[i].bitwiseXOR(sketch_b[i])) for i in range(SKETCH_LONGS)), F.lit(0))
+    def alike(size_a, sketch_a, size_b, sketch_b, samples=bands * BAND_ROWS, longs=SKETCH_LONGS):
+        most = most_differing_bits(float(asked), samples, longs)
+        differing = sum((F.bit_count(sketch_a[i].bitwiseXOR(sketch_b[i])) for i in range(longs)), F.lit(0))
         return (F.least(size_a, size_b) * asked.denominator >= F.greatest(size_a, size_b) * asked.numerator) \
             & (differing <= most)
 
@@ -170,11 +180,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: str = "
         return pairs.join(of_a, "a").join(of_b, "b") \
             .filter(alike(F.col("n_a"), F.col("s_a"), F.col("n_b"), F.col("s_b"))).select("a", "b")
 
-    stars = grouped.filter("doc_id > center").select(F.col("center").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = grouped.filter("doc_id <> center").select(F.least("center", "doc_id").alias("a"),
+                                                      F.greatest("center", "doc_id").alias("b")).distinct()
     links = stored(_confirmed(stored(marked(stars), "star-pairs"), docs, shingle_words, asked), "star-links")
     found = components_of(links, "a", "b")
 
-    # Members that are not yet in the component of their group's smallest one.
+    # Members that are not yet in the component of their group's center.
     def component(of: str):
         return F.coalesce(F.col(f"{of}_component"), F.col(of))
 
@@ -183,15 +194,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: str = "
     placed = stored(grouped.join(known, "doc_id", "left").join(centers, "center", "left")
                     .select("band", "doc_id", component("doc_id").alias("component"),
                             component("center").alias("main")), "placed-groups")
-    outside = placed.filter("component <> main").join(marks, "doc_id") \
-        .select("band", F.col("doc_id").alias("a"), F.col("component").alias("c_a"), F.col("n_shingles").alias("n_a"),
-                F.col("sketch").alias("s_a"))
-    mixed = outside.select("band").distinct()
-    members = placed.join(mixed, "band", "left_semi").join(marks, "doc_id") \
-        .select("band", F.col("doc_id").alias("b"), F.col("component").alias("c_b"), F.col("n_shingles").alias("n_b"),
-                F.col("sketch").alias("s_b"))
+    mixed = stored(placed.filter("component <> main").select("band").distinct(), "mixed-bands")
+    members = stored(placed.join(mixed, "band", "left_semi"), "mixed-groups")
+    fine = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text") \
+        .mapInArrow(_signatures(shingle_words, FINE_BANDS, FINE_LONGS), signature)
+    members = stored(members.join(fine.select("doc_id", F.col("sketch").alias("fine")), "doc_id")
+                     .join(marks, "doc_id"), "mixed-members")
+    outside = members.filter("component <> main").select(
+        "band", F.col("doc_id").alias("a"), F.col("component").alias("c_a"), F.col("n_shingles").alias("n_a"),
+        F.col("sketch").alias("s_a"), F.col("fine").alias("f_a"))
+    members = members.select("band", F.col("doc_id").alias("b"), F.col("component").alias("c_b"),
+                             F.col("n_shingles").alias("n_b"), F.col("sketch").alias("s_b"),
+                             F.col("fine").alias("f_b"))
     others = outside.join(members, (outside.band == members.band) & (F.col("c_a") != F.col("c_b"))
-                          & alike(F.col("n_a"), F.col("s_a"), F.col("n_b"), F.col("s_b"))) \
+                          & alike(F.col("n_a"), F.col("s_a"), F.col("n_b"), F.col("s_b"))
+                          & alike(F.col("n_a"), F.col("f_a"), F.col("n_b"), F.col("f_b"), FINE_BANDS * BAND_ROWS,
+                                  FINE_LONGS)) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = stored(_confirmed(stored(others, "other-pairs"), docs, shingle_words, asked), "other-links")
     # Repeated ids hold several sets; all of an id's representatives are one node already.

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm import byte_bpe, quality, token_files, toxicity
+from ordermill.llm import byte_bpe, katz, quality, token_files, toxicity
 from ordermill.llm.decontamination import contaminated
 from ordermill.llm.labelled import fold
 from ordermill.llm.licenses import scan_licenses
@@ -75,6 +75,11 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a word model that has not seen one seventh of them."""
+    return katz.score_corpus(_table(spark, data_dir, "documents"), CORPUS_FOLDS, UNSEEN_FOLD)
+
+
 def corpus_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents' token ids to binary files and return what the files hold of each."""
     path = new_run_dir(spark, "token-files")
