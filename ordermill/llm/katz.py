@@ -32,10 +32,10 @@ HISTORIES = 1 << HISTORY_BITS
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Word positions that a partition holds on average, at most, and the least number of partitions.
-POSITIONS, LEAST_PARTITIONS = 2_500_000, 64
+POSITIONS, LEAST_PARTITIONS = 1_500_000, 96
 #: A word is spread over all partitions if it holds a larger share of a slice than one in so many.
 FREQUENT = 2048
-SLICE = 8 << 20
+SLICE = 4 << 20
 END, START = np.uint64(0x5EED0E4D), np.uint64(0x5EED57A7)
 NO_ID = -(1 << 63)
 
