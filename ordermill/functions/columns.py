@@ -125,11 +125,12 @@ def line_revenue(quantity: ColumnOrName = "quantity", unit_price: ColumnOrName =
                  discount_percent: ColumnOrName = "discount_percent") -> Column:
     """Net line revenue ``quantity * unit_price * (1 - discount_percent / 100)`` as an exact decimal.
 
-    Returns (negative quantities) give negative revenue; a NULL price gives NULL.
+    Exact for prices of up to six and discounts of up to four decimals. Returns
+    (negative quantities) give negative revenue; a price that is NULL or not a
+    number gives NULL.
     """
-    gross = _col(quantity).cast("decimal(12,0)") * exact(unit_price, 4, 20)
-    return (gross * (F.lit(100).cast("decimal(3,0)") - exact(discount_percent, 4, 10))
-            / F.lit(100).cast("decimal(3,0)")).cast("decimal(38,8)")
+    share = (F.lit(100) - exact(discount_percent, 4, 10)) * F.lit("0.01").cast("decimal(2,2)")
+    return _col(quantity).cast("decimal(10,0)") * exact(unit_price, 6, 17) * share.cast("decimal(9,6)")
 
 
 def money(c: ColumnOrName, places: int = 2) -> Column:

@@ -166,7 +166,7 @@ def apply_order_batch(orders: DataFrame, lines: DataFrame, products: DataFrame,
     out_lines = lines.unionByName(new_lines.select(*lines.columns).filter(applied))
     units = new_lines.filter(applied).groupBy("product_id").agg(F.sum("quantity").alias("_u"))
     out_products = (products.join(units, "product_id", "left")
-                    .withColumn("stock_qty", (F.col("stock_qty") - F.coalesce("_u", F.lit(0))).cast("int"))
+                    .withColumn("stock_qty", F.col("stock_qty") - F.coalesce("_u", F.lit(0)))
                     .drop("_u"))
     return {"orders": out_orders, "lines": out_lines, "products": out_products,
             "rejected": rejected, "applied": applied}

@@ -9,6 +9,7 @@ on the map side; the winning rows are then picked by a semi join on
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,17 +79,18 @@ class CleanOrderTables:
     """The four cleaned order tables.
 
     Built from raw tables, each frame is defined on first use, so a report
-    plans (and Spark reads) only the tables it needs.
+    plans (and Spark reads) only the tables it needs. Tables named in
+    ``missing`` do not exist and are None.
     """
 
     def __init__(self, customers: DataFrame | None = None, products: DataFrame | None = None,
                  orders: DataFrame | None = None, lines: DataFrame | None = None,
-                 raw: "RawOrderTables | None" = None):
-        self._raw = raw
+                 raw: "RawOrderTables | None" = None, missing: Collection[str] = ()):
+        self._raw, self._missing = raw, missing
         self._frames = {"customers": customers, "products": products, "orders": orders, "lines": lines}
 
     def _get(self, name: str, build):
-        if self._frames[name] is None:
+        if self._frames[name] is None and name not in self._missing:
             self._frames[name] = build()
         return self._frames[name]
 
@@ -106,7 +108,8 @@ class CleanOrderTables:
 
     @property
     def lines(self) -> DataFrame:
-        return self._get("lines", lambda: clean_lines_frame(self._raw.lines, self.orders))
+        return self._get("lines", lambda: dedupe_lines_frame(self._raw.lines) if self.orders is None
+                         else clean_lines_frame(self._raw.lines, self.orders))
 
 
 class RawTables(RawOrderTables):

@@ -100,7 +100,7 @@ def table_specs(clean: CleanOrderTables) -> dict[str, TableSpec]:
     """Declared constraints of the four cleaned tables.
 
     The item foreign keys point at the *valid* orders and products, so an item
-    whose parent is rejected is rejected too.
+    whose parent is rejected is rejected too. A parent table that does not exist is not checked.
     """
     customers = TableSpec("customer_id", ("customer_name", "registration_date", "customer_type"),
                           {"check:customer_type": F.col("customer_type").isin(*CUSTOMER_TYPES)})
@@ -108,13 +108,12 @@ def table_specs(clean: CleanOrderTables) -> dict[str, TableSpec]:
                          {"check:cost_price": F.col("cost_price") >= 0})
     orders = TableSpec("order_id", ("customer_id", "order_date", "status", "region_code"),
                        {"check:status": F.col("status").isin(*ORDER_STATUSES)})
-    valid_orders = flag_violations(clean.orders, orders).filter("valid")
-    valid_products = flag_violations(clean.products, products).filter("valid")
+    parents = tuple(ForeignKey(spec.key, flag_violations(frame, spec).filter("valid"), spec.key)
+                    for frame, spec in ((clean.orders, orders), (clean.products, products)) if frame is not None)
     items = TableSpec("item_id", ("order_id", "product_id", "quantity", "unit_price", "discount_percent"),
                       {"check:unit_price": F.col("unit_price") >= 0,
                        "check:discount_percent": F.col("discount_percent").between(0, 100)},
-                      (ForeignKey("order_id", valid_orders, "order_id"),
-                       ForeignKey("product_id", valid_products, "product_id")))
+                      parents)
     return {"customers": customers, "products": products, "orders": orders, "order_items": items}
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import (date_bucket, elapsed_days, line_revenue, money, month_index,
@@ -387,13 +387,18 @@ def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
         .join(orders.select("customer_id", "order_id", "order_date", "status"), "customer_id", "left")
 
 
+def plain_revenue() -> Column:
+    """Line revenue as a double, unrounded; NULL for a NULL price only."""
+    return F.col("quantity") * F.col("unit_price") * (1 - F.col("discount_percent") / 100)
+
+
 def order_line_detail(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with order date, status, customer and product name and category."""
     return (lines.join(orders.select("order_id", "order_date", "status", "customer_id"), "order_id")
             .join(products.select("product_id", "product_name", "category"), "product_id")
             .select("item_id", "order_id", "order_date", "status", "customer_id", "product_id", "product_name",
                     "category", "quantity", "unit_price", "discount_percent",
-                    line_revenue().cast("double").alias("line_revenue")))
+                    plain_revenue().alias("line_revenue")))
 
 
 def reconcile_orders_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -412,7 +417,7 @@ def lines_by_month(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return (lines.join(orders.select("order_id", date_bucket("order_date", "year_month").alias("order_month")),
                        "order_id")
             .select("item_id", "order_id", "product_id", "quantity", "unit_price", "discount_percent",
-                    line_revenue().cast("double").alias("line_revenue"), "order_month"))
+                    plain_revenue().alias("line_revenue"), "order_month"))
 
 
 def approx_line_revenue_quantiles(lines: DataFrame, products: DataFrame, accuracy: int = 10000) -> DataFrame:

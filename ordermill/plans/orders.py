@@ -274,10 +274,9 @@ def adjust_stock_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns the stored table read back.
     """
     t = read_clean(spark, data_dir)
-    updated = adjust_stock(t.products, t.lines).withColumn("stock_qty", F.col("new_stock_qty").cast("int"))
     target = out_dir or new_run_dir(spark, "adjust_stock")
-    count_written(updated.drop("units_ordered", "new_stock_qty"), f"{target}/products")
-    return adjust_stock_frame(t)
+    count_written(adjust_stock(t.products, t.lines), f"{target}/products")
+    return spark.read.parquet(f"{target}/products").select("product_id", "stock_qty", "units_ordered", "new_stock_qty")
 
 
 def adjust_stock_report(spark: SparkSession, data_dir: str) -> DataFrame:

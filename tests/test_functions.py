@@ -66,7 +66,7 @@ def test_line_revenue_exact_and_null(spark):
     df = spark.createDataFrame([(3, 83.68, 12.5), (-1, 10.0, 0.0), (2, None, 5.0)],
                                "quantity int, unit_price double, discount_percent double")
     got = [r.r for r in df.select(fn.line_revenue().cast("string").alias("r")).collect()]
-    assert got == ["219.66000000", "-10.00000000", None]
+    assert got == ["219.660000000000", "-10.000000000000", None]
 
 
 def test_price_and_spend_tiers(spark):
