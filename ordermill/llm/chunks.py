@@ -114,8 +114,9 @@ class ChunkEncoder:
                 words.append((i, chunk))
                 continue
             text = chunk.decode("utf-8", "replace")
-            if text.removeprefix(" ").isalpha() and max(text) <= LAST_LATIN:
-                words.append((i, text.lower().encode() if self.folds else chunk))
+            shown = text.lower() if self.folds else text
+            if shown.removeprefix(" ").isalpha() and max(text) <= LAST_LATIN:
+                words.append((i, shown.encode()))
             else:
                 whole.append((i, text))
         if whole:

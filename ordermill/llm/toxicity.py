@@ -32,6 +32,8 @@ CATEGORIES = [*SEEDS, "toxic"]
 SAMPLE_PER_CLASS = 2000
 #: Words and word beginnings that a model may weigh, at most.
 VOCABULARY = 4096
+#: Log-likelihood ratio that a term must reach; chance alone rarely gives as much.
+LEAST_GAIN = 16.0
 #: Lengths in bytes of the word beginnings, which catch inflected forms.
 BEGINNINGS = (4, 5, 6)
 FOLDS = 4
@@ -107,7 +109,7 @@ class ToxicityChain:
 
 
 def _choose_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """The terms whose presence tells most about the label, by the G statistic's leading part."""
+    """The terms whose presence tells most about the label, by log-likelihood ratio."""
     hashes, text = _terms(texts)
     order = np.lexsort([text, hashes])
     hashes, text = hashes[order], text[order]
@@ -116,10 +118,11 @@ def _choose_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     terms, where = np.unique(hashes[new], return_inverse=True)
     of_toxic = np.bincount(where, toxic[text[new]], minlength=len(terms))
     of_rest = np.bincount(where, 1 - toxic[text[new]], minlength=len(terms))
-    p, q = (of_toxic + 0.5) / (toxic.sum() + 1), (of_rest + 0.5) / ((1 - toxic).sum() + 1)
-    gain = np.where(of_toxic + of_rest >= 8, (p - q) * np.log(p / q), 0)
+    share = (of_toxic + of_rest) / len(toxic)
+    gain = 2 * (of_toxic * np.log(np.maximum(of_toxic, 1e-9) / (toxic.sum() * share))
+                + of_rest * np.log(np.maximum(of_rest, 1e-9) / ((1 - toxic).sum() * share)))
     best = np.argsort(-gain, kind="stable")[:VOCABULARY]
-    return terms[best[gain[best] > 0]]
+    return terms[best[gain[best] > LEAST_GAIN]]
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityChain:

@@ -1,4 +1,4 @@
-"""Helpers for tests of the corpus operators."""
+"""Documents with every oddity that the corpus operators must stand, as fixtures."""
 
 from __future__ import annotations
 

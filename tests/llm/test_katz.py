@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+from odd_documents import no_docs, odd_docs  # fixtures
 from ordermill.llm.katz import score_corpus
 
 

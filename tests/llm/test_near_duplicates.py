@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from odd_documents import no_docs, odd_docs  # fixtures
 from ordermill.llm.near_duplicates import near_duplicates
 
 
