@@ -1,4 +1,4 @@
-"""Table changes expressed as new table contents: MERGE, star split, stock, batches, deletes.
+"""Table changes expressed as new table contents: MERGE, star split, stock, deletes.
 
 Plain Parquet has no MERGE, UPDATE or DELETE, so each change is a query that
 returns the table as it should be afterwards; the caller writes it to a new
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.clean import distinct_rows
-from ordermill.operators.constraints import TableSpec, flag_violations
 from ordermill.operators.ranking import latest_per_key
 
 
@@ -128,45 +127,3 @@ def cascade_delete(parent: DataFrame, child: DataFrame, doomed: Column, on: str)
     doomed_keys = parent.filter(doomed).select(on)
     return {"parent": parent.filter(~F.coalesce(doomed, F.lit(False))),
             "child": child.join(doomed_keys, on, "left_anti").select(*child.columns)}
-
-
-def apply_order_batch(orders: DataFrame, lines: DataFrame, products: DataFrame,
-                      new_orders: DataFrame, new_lines: DataFrame,
-                      order_spec: TableSpec, line_spec: TableSpec) -> dict:
-    """Add a batch of orders and lines and reduce stock, or change nothing at all.
-
-    The batch is checked against the table constraints, against existing keys
-    (an order or item id already stored is a violation) and against parents in
-    the stored tables plus the batch. A single count of violations decides, as
-    one scalar, whether the candidate tables or the originals are returned; the
-    decision is evaluated inside the same plans, with nothing collected.
-    Returns ``orders``, ``lines``, ``products`` (with ``stock_qty`` reduced),
-    ``rejected`` (batch rows with their broken rules) and ``applied`` (a Column).
-    """
-    o_key, l_key = order_spec.key, line_spec.key
-    flagged_orders = flag_violations(new_orders, order_spec)
-    flagged_lines = flag_violations(new_lines, line_spec)
-    clash_o = new_orders.select(o_key).join(orders.select(o_key), o_key, "left_semi")
-    clash_l = new_lines.select(l_key).join(lines.select(l_key), l_key, "left_semi")
-    rep_o = new_orders.groupBy(o_key).count().filter("count > 1").select(o_key)
-    rep_l = new_lines.groupBy(l_key).count().filter("count > 1").select(l_key)
-    bad_o = (flagged_orders.filter(~F.col("valid")).select(F.lit("orders").alias("table_name"),
-                                                           F.col(o_key).alias("row_key"), "broken_rules")
-             .unionByName(clash_o.unionByName(rep_o).select(
-                 F.lit("orders").alias("table_name"), F.col(o_key).alias("row_key"),
-                 F.array(F.lit(f"unique:{o_key}")).alias("broken_rules"))))
-    bad_l = (flagged_lines.filter(~F.col("valid")).select(F.lit("order_items").alias("table_name"),
-                                                          F.col(l_key).alias("row_key"), "broken_rules")
-             .unionByName(clash_l.unionByName(rep_l).select(
-                 F.lit("order_items").alias("table_name"), F.col(l_key).alias("row_key"),
-                 F.array(F.lit(f"unique:{l_key}")).alias("broken_rules"))))
-    rejected = bad_o.unionByName(bad_l)
-    applied = rejected.agg((F.count(F.lit(1)) == 0).alias("ok")).select("ok").scalar()
-    out_orders = orders.unionByName(new_orders.select(*orders.columns).filter(applied))
-    out_lines = lines.unionByName(new_lines.select(*lines.columns).filter(applied))
-    units = new_lines.filter(applied).groupBy("product_id").agg(F.sum("quantity").alias("_u"))
-    out_products = (products.join(units, "product_id", "left")
-                    .withColumn("stock_qty", F.col("stock_qty") - F.coalesce("_u", F.lit(0)))
-                    .drop("_u"))
-    return {"orders": out_orders, "lines": out_lines, "products": out_products,
-            "rejected": rejected, "applied": applied}

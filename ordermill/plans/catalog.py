@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions import quantity_from_rating, strip_corrupt_text
+from ordermill.functions import clean_money, quantity_from_rating, strip_corrupt_text
 from ordermill.operators.clean import drop_nulls, fill_by_type
 from ordermill.session import new_run_dir
 from ordermill.sources import read_csv_typed, read_table, write_csv
@@ -74,3 +74,21 @@ def premium_listings(spark: SparkSession, data_dir: str, category: str = "Appare
     listings = drop_nulls(read_table(spark, data_dir, "listings"), ["product_id"])
     return (listings.filter((F.col("category") == category) & (F.col("initial_price") > above))
             .select("product_id", "title", "category", "initial_price"))
+
+
+def published_price(text: str) -> Column:
+    """The number in currency text: dots that end an abbreviation, signs, letters and commas go.
+
+    NULL if no digit or more than one dot is left.
+    """
+    return clean_money(F.regexp_replace(text, r"(?<=\p{L})\.", ""))
+
+
+def catalog_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published price of each catalogue item, the price that its list price and discount imply, and the difference."""
+    listings = drop_nulls(read_table(spark, data_dir, "listings"), ["product_id"])
+    initial, discount = (F.when(~F.isnan(c), F.col(c)) for c in ("initial_price", "discount"))
+    computed = round_cents(initial * (1 - F.coalesce(discount, F.lit(0.0)) / 100))
+    return listings.select("product_id", "category", published_price("final_price").alias("published_price"),
+                           computed.alias("computed_price")) \
+        .withColumn("difference", F.col("published_price") - F.col("computed_price"))

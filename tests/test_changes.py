@@ -1,11 +1,10 @@
-"""MERGE, change batches, stock, cascades and the all-or-nothing order batch, on rows built here."""
+"""MERGE, change batches, stock and cascades, on rows built here."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from ordermill.operators.changes import adjust_stock, cascade_delete, prepare_batch, upsert, upsert_audit
-from ordermill.plans.order_batches import apply_batch
 
 TARGET = "Row_ID bigint, Order_ID string, Customer_Name string, State string, Sales double"
 BATCH = "Row_ID bigint, Order_ID string, Customer_Name string, State string"
@@ -67,39 +66,3 @@ def test_cascade_delete(spark):
     out = cascade_delete(orders, lines, F.col("status") == "CANCELLED", "order_id")
     assert sorted(r.order_id for r in out["parent"].collect()) == ["o2", "o3"]
     assert sorted(r.item_id for r in out["child"].collect()) == ["i2", "i4"]
-
-
-ORDERS = "order_id string, customer_id string, order_date timestamp, status string, region_code string"
-LINES = "item_id string, order_id string, product_id string, quantity int, unit_price double, discount_percent double"
-
-
-def _shop(spark):
-    import datetime as dt
-    t = dt.datetime(2025, 1, 1)
-    orders = spark.createDataFrame([("o1", "c1", t, "PLACED", "101")], ORDERS)
-    lines = spark.createDataFrame([("i1", "o1", "p1", 1, 5.0, 0.0)], LINES)
-    products = spark.createDataFrame([("p1", 10), ("p2", 3)], "product_id string, stock_qty int")
-    return orders, lines, products, t
-
-
-def test_order_batch_applies_when_valid(spark):
-    orders, lines, products, t = _shop(spark)
-    new_orders = spark.createDataFrame([("o2", "c2", t, "SHIPPED", "102")], ORDERS)
-    new_lines = spark.createDataFrame([("i2", "o2", "p2", 2, 4.0, 10.0), ("i3", "o1", "p1", 1, 5.0, 0.0)], LINES)
-    out = apply_batch(orders, lines, products, new_orders, new_lines)
-    assert out["orders"].count() == 2 and out["lines"].count() == 3
-    assert {r.product_id: r.stock_qty for r in out["products"].collect()} == {"p1": 9, "p2": 1}
-
-
-def test_order_batch_changes_nothing_on_one_bad_row(spark):
-    orders, lines, products, t = _shop(spark)
-    new_orders = spark.createDataFrame([("o2", "c2", t, "SHIPPED", "102")], ORDERS)
-    bad_lines = [("i2", "o2", "p2", 2, 4.0, 150.0),     # discount out of range
-                 ("i1", "o2", "p2", 1, 4.0, 0.0),       # id already stored
-                 ("i4", "o9", "p2", 1, 4.0, 0.0)]       # unknown order
-    for bad in bad_lines:
-        new_lines = spark.createDataFrame([("i3", "o2", "p1", 1, 5.0, 0.0), bad], LINES)
-        out = apply_batch(orders, lines, products, new_orders, new_lines)
-        assert out["orders"].count() == 1 and out["lines"].count() == 1, bad
-        assert {r.product_id: r.stock_qty for r in out["products"].collect()} == {"p1": 10, "p2": 3}
-        assert out["rejected"].count() >= 1
