@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import words as W
+from ordermill.llm.storage import stored
 
 
 def keep_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -24,13 +25,48 @@ def keep_texts(docs: DataFrame, keep: Callable[[pa.Array], np.ndarray]) -> DataF
     return docs.mapInArrow(run, docs.schema)
 
 
+#: Bits of the filter that tells apart, before any row is moved, which ids may be in a list.
+FILTER_BITS = 1 << 26
+_WORD = 1 << 15
+
+
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with the column ``_listed``: False only if ``doc_id`` is not in ``ids``.
+
+    The filter is a bitmap over hashes of the ids. It is broadcast: its size is
+    fixed, 8 MB, however many ids there are.
+    """
+    def place(i):
+        return F.pmod(F.xxhash64(F.col(i).cast("long")), F.lit(FILTER_BITS))
+
+    bits = ids.filter("doc_id is not null").select(place("doc_id").alias("at")) \
+        .groupBy(F.floor(F.col("at") / _WORD).alias("_part")).agg(F.bitmap_construct_agg(F.col("at") % _WORD).alias("_bits"))
+    at = place("doc_id") % _WORD
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    hit = F.floor(place("doc_id") / _WORD) == F.col("_part")
+    return docs.join(F.broadcast(bits), hit, "left") \
+        .withColumn("_listed", F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop("_part", "_bits")
+
+
+def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``; hardly any other text is moved between executors."""
+    return _marked(docs, ids).filter("_listed").join(ids.select("doc_id").distinct(), "doc_id", "left_semi") \
+        .select(*docs.columns)
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``; rows with a NULL id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``; rows with a NULL id stay.
+
+    Hardly any text that is kept is moved between executors.
+    """
+    marked = _marked(docs, dropped)
+    unsure = marked.filter("_listed").join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
+    return marked.filter("not _listed").select(*docs.columns).unionByName(unsure.select(*docs.columns))
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """One row of each ``doc_id``; rows with a NULL id all stay. Only rows with a repeated id are moved."""
     repeated = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
-    again = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    repeated = stored(repeated.select("doc_id"), "repeated-ids")
+    again = among(docs, repeated).dropDuplicates(["doc_id"])
     return without(docs, repeated).unionByName(again)

@@ -27,13 +27,14 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import words as W
 from ordermill.llm.components import components_of
+from ordermill.llm.filtering import among
 from ordermill.llm.storage import stored
 
 BAND_ROWS = 5
 #: 64-bit words of an odd sketch.
 SKETCH_LONGS = 8
 #: Bands and sketch words of the finer signatures that the last comparison uses.
-FINE_BANDS, FINE_LONGS = 120, 32
+FINE_BANDS, FINE_LONGS = 200, 64
 #: Chance that a pair exactly at the threshold shares no band.
 MISS = 1e-7
 #: Standard deviations by which a sketch's estimate may fall short of the threshold.
@@ -120,7 +121,7 @@ def _sets(shingle_words: int):
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are at least as similar as asked."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
+    sets = stored(among(texts, wanted).select("doc_id", "text")
                   .mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"), "shingle-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
@@ -196,20 +197,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: str = "
                             component("center").alias("main")), "placed-groups")
     mixed = stored(placed.filter("component <> main").select("band").distinct(), "mixed-bands")
     members = stored(placed.join(mixed, "band", "left_semi"), "mixed-groups")
-    fine = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text") \
+    fine = among(docs, members).select("doc_id", "text") \
         .mapInArrow(_signatures(shingle_words, FINE_BANDS, FINE_LONGS), signature)
-    members = stored(members.join(fine.select("doc_id", F.col("sketch").alias("fine")), "doc_id")
-                     .join(marks, "doc_id"), "mixed-members")
-    outside = members.filter("component <> main").select(
-        "band", F.col("doc_id").alias("a"), F.col("component").alias("c_a"), F.col("n_shingles").alias("n_a"),
-        F.col("sketch").alias("s_a"), F.col("fine").alias("f_a"))
-    members = members.select("band", F.col("doc_id").alias("b"), F.col("component").alias("c_b"),
-                             F.col("n_shingles").alias("n_b"), F.col("sketch").alias("s_b"),
-                             F.col("fine").alias("f_b"))
-    others = outside.join(members, (outside.band == members.band) & (F.col("c_a") != F.col("c_b"))
-                          & alike(F.col("n_a"), F.col("s_a"), F.col("n_b"), F.col("s_b"))
-                          & alike(F.col("n_a"), F.col("f_a"), F.col("n_b"), F.col("f_b"), FINE_BANDS * BAND_ROWS,
-                                  FINE_LONGS)) \
+    members = stored(members.groupBy("doc_id", "component").agg(F.collect_set(F.struct("band", "main")).alias("places"))
+                     .join(fine.select("doc_id", F.col("sketch").alias("fine")), "doc_id").join(marks, "doc_id"),
+                     "mixed-members")
+
+    def side(of: str) -> DataFrame:
+        return members.select(F.col("doc_id").alias(of), F.col("component").alias(f"c_{of}"),
+                              F.col("n_shingles").alias(f"n_{of}"), F.col("sketch").alias(f"s_{of}"),
+                              F.col("fine").alias(f"f_{of}"), F.col("places.band").alias(f"bands_{of}"),
+                              F.explode("places").alias("place")) \
+            .withColumn("band", F.col("place.band")) \
+            .withColumn(f"out_{of}", F.col(f"c_{of}") != F.col("place.main")).drop("place")
+
+    # A pair that shares several bands is compared in each, but comes out of the lowest only, and once.
+    others = side("a").filter("out_a").join(side("b"), "band") \
+        .filter((F.col("c_a") != F.col("c_b")) & (~F.col("out_b") | (F.col("a") < F.col("b")))
+                & alike(F.col("n_a"), F.col("s_a"), F.col("n_b"), F.col("s_b"))
+                & alike(F.col("n_a"), F.col("f_a"), F.col("n_b"), F.col("f_b"), FINE_BANDS * BAND_ROWS, FINE_LONGS)
+                & (F.col("band") == F.array_min(F.array_intersect("bands_a", "bands_b")))) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = stored(_confirmed(stored(others, "other-pairs"), docs, shingle_words, asked), "other-links")
     # Repeated ids hold several sets; all of an id's representatives are one node already.

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from odd_documents import no_docs, odd_docs  # fixtures
+from ordermill.llm.filtering import among, without
 from ordermill.llm.near_duplicates import near_duplicates
 
 
@@ -59,3 +60,16 @@ def test_odd_rows(odd_docs, no_docs):
     assert of[0].n_shingles == 0 and of[0].kept
     assert of[None].kept and of[None].component_id is None
     assert near_duplicates(no_docs).count() == 0
+
+
+def test_id_filter_keeps_exactly_the_listed_rows(spark):
+    docs = spark.range(2000).selectExpr("id as doc_id", "'t' as text", "id as _x").unionByName(
+        spark.createDataFrame([(None, "no id", 0), (7, "again", 1)], "doc_id long, text string, _x long"))
+    listed = spark.createDataFrame([(i,) for i in [*range(-3, 2100, 7), 7, None]], "doc_id long")
+    inside = {i for i in range(2000) if (i + 3) % 7 == 0 or i == 7}
+    found = among(docs, listed)
+    assert found.columns == docs.columns
+    assert sorted(r.doc_id for r in found.collect()) == sorted([*inside, 7])
+    left = without(docs, listed).collect()
+    assert len(left) == 2001 - len(inside) and None in {r.doc_id for r in left}
+    assert without(docs, listed.limit(0)).count() == 2002 and among(docs, listed.limit(0)).count() == 0
