@@ -120,7 +120,8 @@ def _sets(shingle_words: int):
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are at least as similar as asked."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    first, second = (pairs.select(F.col(side).alias("doc_id")).distinct() for side in ("a", "b"))
+    wanted = stored(first.unionByName(second).distinct(), "paired-ids")
     sets = stored(among(texts, wanted).select("doc_id", "text")
                   .mapInArrow(_sets(shingle_words), "doc_id long, shingles array<long>"), "shingle-sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
