@@ -51,27 +51,31 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs=QUARTILES) -> Data
     """Exact quantiles of each of ``cols``, interpolating linearly between the two nearest ranks.
 
     The value at position ``q * (n - 1)`` (0-based) of a column's sorted
-    non-NULL values. The columns are stacked into (column, value) rows and
-    ranked in one pass of ``global_rank`` grouped by column, which sorts by
-    value ranges in parallel, so no task ever holds all values; only the (at
-    most ``2 * len(probs)`` per column) rows at the needed positions are
-    aggregated. Returns ``column_name`` and one column ``q<i>`` per probability.
+    non-NULL values. Equal values are first counted together, so a value that
+    fills much of a column is one row from then on; the running counts over
+    the distinct values, built by value ranges in parallel, tell which value
+    stands at a position. Returns ``column_name`` and one column ``q<i>`` per
+    probability.
     """
     from ordermill.operators.ranking import global_rank
 
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_v")) for c in cols])).alias("_e")) \
         .select("_e.*").filter(F.col("_v").isNotNull())
-    ranked = global_rank(stacked, "_v", descending=False, materialize=False, group="column_name")
-    pos0 = F.col("_row_num") - 1
+    counted = stacked.groupBy("column_name", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = global_rank(counted, "_v", descending=False, group="column_name", summed="_n")
+
+    def stands_at(position):
+        return (position >= F.col("_cum_value") - F.col("_n")) & (position < F.col("_cum_value"))
+
     wanted = F.lit(False)
     picks = []
     for i, q in enumerate(probs):
-        exact_pos = (F.col("_n_total") - 1) * F.lit(q)
+        exact_pos = (F.col("_value_total") - 1) * F.lit(q)
         lo, hi = F.floor(exact_pos), F.ceil(exact_pos)
-        wanted = wanted | (pos0 == lo) | (pos0 == hi)
-        picks += [F.max(F.when(pos0 == lo, F.col("_v"))).alias(f"_lo{i}"),
-                  F.max(F.when(pos0 == hi, F.col("_v"))).alias(f"_hi{i}"),
+        wanted = wanted | stands_at(lo) | stands_at(hi)
+        picks += [F.max(F.when(stands_at(lo), F.col("_v"))).alias(f"_lo{i}"),
+                  F.max(F.when(stands_at(hi), F.col("_v"))).alias(f"_hi{i}"),
                   F.max(exact_pos - lo).alias(f"_f{i}")]
     near = ranked.filter(wanted).groupBy("column_name").agg(*picks)
     return near.select("column_name", *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_f{i}"))

@@ -10,6 +10,7 @@ give the offsets that turn local positions into global ones.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,46 +19,45 @@ from pyspark.sql import functions as F
 RANK_COLUMNS = ("_row_num", "_rank", "_dense_rank", "_cum_value", "_n_total", "_value_total")
 
 
-# Quantile grid sampled once per ranking; value ranges are cut from it.
-QUANTILE_GRID = 1024
-
-
-def _cuts(n: int, grid: list, ranges: int | None, rows_per_range: int) -> list[float]:
-    wanted = ranges if ranges else -(-n // rows_per_range)
-    wanted = max(1, min(QUANTILE_GRID, wanted))
-    if wanted == 1 or not grid:
-        return []
-    return sorted(set(grid[(i * QUANTILE_GRID) // wanted - 1] for i in range(1, wanted)))
-
-
 def _range_bounds(df: DataFrame, value: str, ranges: int | None, rows_per_range: int,
                   group: str | None = None) -> dict:
     """Ascending cut points splitting ``value`` into ranges of similar row counts, per group.
 
-    One aggregate pass computes the row count and a mergeable quantile sketch
-    (per group value when ``group`` is given); only the cut points (at most
-    ``QUANTILE_GRID`` numbers per group) reach the driver.
+    The number of ranges follows the largest group's row count. The cut points
+    come from a mergeable quantile sketch whose precision grows with their
+    number; only they (one number per range) reach the driver.
     """
     v = F.col(value).cast("double")
-    probs = [i / QUANTILE_GRID for i in range(1, QUANTILE_GRID)]
-    aggs = [F.count(v).alias("n"), F.percentile_approx(v, probs, 10000).alias("q")]
-    rows = (df.groupBy(group).agg(*aggs) if group else df.agg(*aggs)).collect()
-    return {(r[group] if group else None): _cuts(int(r["n"] or 0), list(r["q"] or []), ranges, rows_per_range)
-            for r in rows}
+    grouped = df.groupBy(*([group] if group else []))
+    if not ranges:
+        largest = grouped.agg(F.count(v).alias("n")).agg(F.max("n")).first()[0] or 0
+        ranges = -(-largest // rows_per_range)
+    if ranges <= 1:
+        return {}
+    probs = [i / ranges for i in range(1, ranges)]
+    rows = grouped.agg(F.percentile_approx(v, probs, max(10_000, 10 * ranges)).alias("q")).collect()
+    return {(r[group] if group else None): sorted(set(r["q"] or [])) for r in rows}
 
 
 def _range_of(v: Column, cuts: list[float], descending: bool) -> Column:
+    """Number of the range that ``v`` falls in, found in two steps: its block of cuts, then its place there."""
     if not cuts:
         return F.lit(0)
-    cut = F.array(*[F.lit(b) for b in cuts])
-    if descending:
-        return F.size(F.filter(cut, lambda b: b >= v.cast("double")))
-    return F.size(F.filter(cut, lambda b: b < v.cast("double")))
+    v = v.cast("double")
+    block = math.isqrt(len(cuts) - 1) + 1
+
+    def below(cut: Column) -> Column:
+        return F.size(F.filter(cut, lambda b: b < v))
+
+    every = F.array(*[F.lit(b) for b in cuts])
+    skipped = below(F.array(*[F.lit(b) for b in cuts[block - 1::block]])) * block
+    place = skipped + below(F.slice(every, skipped + 1, F.lit(block)))
+    return F.lit(len(cuts)) - place if descending else place
 
 
 def global_rank(df: DataFrame, value: str, ties: Sequence[Column] = (), descending: bool = True,
                 ranges: int | None = None, rows_per_range: int = 2_000_000,
-                materialize: bool = True, group: str | None = None) -> DataFrame:
+                group: str | None = None, summed: str | None = None) -> DataFrame:
     """Add global ranking columns for ordering by ``value`` (NULLs last), then ``ties``.
 
     Added columns:
@@ -69,16 +69,17 @@ def global_rank(df: DataFrame, value: str, ties: Sequence[Column] = (), descendi
       (the SQL default RANGE frame: tied rows share the total);
     * ``_n_total`` and ``_value_total`` over the whole input.
 
+    ``summed`` names another column for the two sums to add up.
+
     With ``group`` (a non-NULL column with few distinct values) every column
     is computed within each group instead, in the same single pass.
     ``ranges`` fixes the number of value ranges; by default there is one per
-    ``rows_per_range`` rows. With ``materialize`` the input is first written
-    to the session's checkpoint folder, so the quantile pass and the ranking
-    pass read it instead of computing it twice.
+    ``rows_per_range`` rows. Where the session has a checkpoint folder, the
+    input is first written there, so the passes over it do not compute it anew.
     """
-    if materialize and df.sparkSession.sparkContext.getCheckpointDir():
+    if df.sparkSession.sparkContext.getCheckpointDir():
         df = df.checkpoint(eager=True)
-    v = F.col(value)
+    v, added = F.col(value), F.col(summed or value)
     bounds = _range_bounds(df, value, ranges, rows_per_range, group)
     if group:
         in_range = F.lit(0)
@@ -86,11 +87,12 @@ def global_rank(df: DataFrame, value: str, ties: Sequence[Column] = (), descendi
             in_range = F.when(F.col(group) == F.lit(g), _range_of(v, cuts, descending)).otherwise(in_range)
     else:
         in_range = _range_of(v, bounds.get(None, []), descending)
+    last = max(map(len, bounds.values()), default=0) + 1
     # NULL values sort last: a range index above every value range.
-    keyed = df.withColumn("_range", F.when(v.isNull(), F.lit(QUANTILE_GRID + 1)).otherwise(in_range))
+    keyed = df.withColumn("_range", F.when(v.isNull(), F.lit(last)).otherwise(in_range))
     gcols = [group] if group else []
 
-    per_range = keyed.groupBy(*gcols, "_range").agg(F.count(F.lit(1)).alias("_c"), F.sum(v).alias("_s"),
+    per_range = keyed.groupBy(*gcols, "_range").agg(F.count(F.lit(1)).alias("_c"), F.sum(added).alias("_s"),
                                                     F.count_distinct(v).alias("_d"))
     before = Window.partitionBy(*gcols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(*gcols).orderBy("_range") \
@@ -111,7 +113,7 @@ def global_rank(df: DataFrame, value: str, ties: Sequence[Column] = (), descendi
         F.row_number().over(by_position).alias("_local_row"),
         F.rank().over(by_value).alias("_local_rank"),
         F.dense_rank().over(by_value).alias("_local_dense"),
-        F.sum(v).over(by_value).alias("_local_cum"))
+        F.sum(added).over(by_value).alias("_local_cum"))
     # ``offsets`` has one row per (group and) value range, a few thousand at most.
     joined = local.join(F.broadcast(offsets), [*gcols, "_range"])
     prior_sum = F.coalesce(F.col("_s_before"), F.lit(0))

@@ -1,133 +1,70 @@
 """Ticket jobs as restartable Structured Streaming queries.
 
+Neither job keeps state between micro-batches, so nothing arrives too late to
+count. Each micro-batch writes its own folder of a table, and replaces that
+folder if it is run again after a stop: no row is lost or doubled.
+
 ``run_ticket_gold`` qualifies each arriving batch against the static agent
-table and keeps, per agent, only rows that can still belong to the agent's
-first qualifying day: a keyed state holds one date per agent (the earliest
-day seen so far). Rows of a later day than that are dropped as they arrive;
-rows of the same or an earlier day are appended to the candidates table.
-Reading the gold table keeps each agent's earliest candidate day, so a late
+table and stores, per agent, the rows of the batch's first qualifying day.
+Reading the gold table keeps each agent's earliest stored day, so a late
 batch that moves an agent's first day earlier replaces the later day's rows.
 
-``run_daily_intake`` counts tickets per creation day and category by event
-time. Late rows (up to ``late_days`` after creation) update their own day;
-state older than the watermark is dropped.
+``run_daily_intake`` stores each micro-batch's ticket counts per creation day
+and category; reading adds them up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordermill.functions import strip_ws
 from ordermill.plans.tickets import SILVER_COLUMNS, bronze_frame, first_day_only, qualify
 from ordermill.sources import RAW_SCHEMAS
 
-_FIRST_DAY = T.StructType([T.StructField("day", T.DateType())])
-_SILVER = T.StructType([
-    T.StructField("ticket_id", T.StringType()), T.StructField("agent_id", T.StringType()),
-    T.StructField("agent_name", T.StringType()), T.StructField("team_lead_id", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("minutes", T.IntegerType()),
-    T.StructField("category", T.StringType()), T.StructField("day", T.DateType())])
-
-
-def _earliest_day_rows_fn():
-    """The per-agent state function, built here so it is shipped to Python workers by value.
-
-    Executors then need only pandas and PySpark, not this package on their path.
-    """
-    columns = [f.name for f in _SILVER.fields]
 
-    def earliest_day_rows(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Pass on rows not later than the earliest day seen for this agent; remember that day."""
-        best = state.get[0] if state.exists else None
-        for pdf in chunks:
-            if not len(pdf):
-                continue
-            days = pd.to_datetime(pdf["day"]).dt.date
-            low = days.min()
-            best = low if best is None else min(best, low)
-            keep = pdf[days <= best]
-            if len(keep):
-                yield keep[columns]
-        if best is not None:
-            state.update((best,))
-
-    return earliest_day_rows
-
-
-def _ticket_reader(spark: SparkSession, file_glob: str | None, max_files_per_trigger: int | None):
+def _store_batches(spark: SparkSession, source: str, reduce: Callable[[DataFrame], DataFrame], table: str,
+                   progress: str, file_glob: str | None, max_files_per_trigger: int | None) -> DataFrame:
+    """Write ``reduce`` of each micro-batch of the ticket files to its folder of ``table``; return the table."""
     reader = spark.readStream.schema(RAW_SCHEMAS["tickets"])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader
-
 
-def gold_candidates_stream(tickets: DataFrame, agents: DataFrame) -> DataFrame:
-    """Silver rows of a ticket stream, pruned by each agent's earliest known day."""
-    silver = qualify(bronze_frame(tickets), agents)
-    return silver.groupBy("agent_id").applyInPandasWithState(
-        _earliest_day_rows_fn(), _SILVER, _FIRST_DAY, "append", GroupStateTimeout.NoTimeout)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(f"{table}/_batch={batch_id}")
 
-
-def read_gold(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Gold rows from the candidates written so far."""
-    candidates = spark.read.schema(_SILVER).parquet(f"{out_dir}/gold_candidates")
-    return first_day_only(candidates).select(*SILVER_COLUMNS)
+    query = (reader.parquet(source).writeStream.option("checkpointLocation", progress)
+             .foreachBatch(write).trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(table)
 
 
 def run_ticket_gold(spark: SparkSession, source: str, agents: DataFrame, out_dir: str,
                     file_glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every ticket file available under ``source``; return the gold rows so far."""
-    stream = _ticket_reader(spark, file_glob, max_files_per_trigger).parquet(source)
-    query = (gold_candidates_stream(stream, agents).writeStream.format("parquet")
-             .option("checkpointLocation", f"{out_dir}/_checkpoint_gold").outputMode("append")
-             .trigger(availableNow=True).start(f"{out_dir}/gold_candidates"))
-    query.awaitTermination()
-    return read_gold(spark, out_dir)
+    stored = _store_batches(spark, source, lambda batch: first_day_only(qualify(bronze_frame(batch), agents)),
+                            f"{out_dir}/gold", f"{out_dir}/_checkpoint_gold", file_glob, max_files_per_trigger)
+    return first_day_only(stored.select(*SILVER_COLUMNS))
 
 
-def intake_stream(tickets: DataFrame, late_days: int = 45) -> DataFrame:
-    """Running row count per (creation day, category, ticket id) with an event-time watermark."""
-    return (tickets.withWatermark("created_at", f"{late_days} days")
-            .groupBy(F.window("created_at", "1 day").alias("w"),
-                     F.lower(strip_ws("category")).alias("category"), F.col("ticket_id"))
+def count_intake(tickets: DataFrame) -> DataFrame:
+    """Row count per creation day, category and ticket id."""
+    return (tickets.groupBy(F.to_date("created_at").alias("day"), F.lower(strip_ws("category")).alias("category"),
+                            "ticket_id")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def read_intake(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Daily intake from the updates written so far: the latest count of each key, summed."""
-    parts = spark.read.parquet(f"{out_dir}/intake_updates")
-    latest = parts.groupBy("day", "category", "ticket_id").agg(F.max_by("n", "_batch").alias("n"))
+def run_daily_intake(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count tickets per creation day and category over the stream; return the counts so far."""
+    counts = _store_batches(spark, source, count_intake, f"{out_dir}/intake", f"{out_dir}/_checkpoint_intake",
+                            file_glob, max_files_per_trigger)
     ticket = F.when(F.col("ticket_id") != "", F.col("ticket_id"))
-    return (latest.groupBy("day", "category")
+    return (counts.groupBy("day", "category")
             .agg(F.sum("n").cast("bigint").alias("tickets"),
                  F.count_distinct(ticket).cast("bigint").alias("distinct_tickets"))
             .orderBy("day", "category"))
-
-
-def run_daily_intake(spark: SparkSession, source: str, out_dir: str, file_glob: str | None = None,
-                     max_files_per_trigger: int | None = None, late_days: int = 45) -> DataFrame:
-    """Count tickets per creation day and category over the stream; return the counts so far.
-
-    Each micro-batch's changed counts are written to their own folder
-    (``intake_updates/_batch=<id>``), replacing it if the batch is replayed
-    after a restart, so the output is exactly-once.
-    """
-    stream = _ticket_reader(spark, file_glob, max_files_per_trigger).parquet(source)
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.to_date(F.col("w.start")).alias("day"), "category", "ticket_id", "n")
-         .write.mode("overwrite").parquet(f"{out_dir}/intake_updates/_batch={batch_id}"))
-
-    query = (intake_stream(stream, late_days).writeStream.outputMode("update")
-             .option("checkpointLocation", f"{out_dir}/_checkpoint_intake")
-             .foreachBatch(write_updates).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return read_intake(spark, out_dir)

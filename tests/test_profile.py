@@ -21,6 +21,13 @@ def test_exact_quantiles_match_numpy(spark):
         assert np.allclose([got.q0, got.q1, got.q2], expected, rtol=1e-12, atol=1e-12), n
 
 
+def test_quantiles_of_a_column_with_one_very_common_value(spark):
+    values = [0.0] * 500 + [float(i) for i in range(1, 501)]
+    df = spark.createDataFrame([(v, -v) for v in values], "x double, y double")
+    got = {r.column_name: [r.q0, r.q1, r.q2] for r in exact_quantiles(df, ["x", "y"]).collect()}
+    assert got == {"x": [0.0, 0.5, 250.25], "y": [-250.25, -0.5, 0.0]}
+
+
 def test_summary_stats_row(spark):
     df = spark.createDataFrame([(1, 2.0), (3, None), (5, 4.0), (None, 6.0)], "a int, b double")
     rows = {r.column_name: r for r in summary_stats(df, ["a", "b"]).collect()}

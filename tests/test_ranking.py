@@ -39,6 +39,14 @@ def test_global_rank_ascending(spark):
     assert {r.id: r._row_num for r in ranked.collect()} == exp
 
 
+def test_many_ranges_hold_each_row_once_in_order(spark):
+    df = spark.range(1000).select("id", (F.col("id") * 7 % 1000).cast("double").alias("v"))
+    for descending in (True, False):
+        ranked = global_rank(df, "v", descending=descending, rows_per_range=15)
+        wrong = ranked.filter(F.col("_row_num") != (F.lit(1000) - F.col("v") if descending else F.col("v") + 1))
+        assert ranked.count() == 1000 and wrong.count() == 0
+
+
 def test_ntile_matches_sql(spark):
     for n in (1, 3, 4, 7, 10, 13):
         df = spark.range(1, n + 1).withColumnRenamed("id", "rn")

@@ -94,11 +94,14 @@ def test_daily_intake_counts_late_rows_in_creation_day(spark, scratch):
              _ticket("", "A1", "Open", "", "2024-01-02", created)]             # empty id
     later = [_ticket("T9", "A1", "Open", "", "2024-03-01", dt.datetime(2024, 2, 28)),
              _ticket("T2", "A2", "Open", "", "2024-02-05", created)]           # 35 days late
+    latest = [_ticket("T3", "A2", "Open", "", "2024-04-30", created)]          # 120 days late, after newer ones
     _write_part(spark, first, schema, src, "a")
     run_daily_intake(spark, src + "/*", out)
     _write_part(spark, later, schema, src, "b")
+    run_daily_intake(spark, src + "/*", out)
+    _write_part(spark, latest, schema, src, "c")
     got = run_daily_intake(spark, src + "/*", out)
-    expected = daily_intake(spark.createDataFrame(first + later, schema))
+    expected = daily_intake(spark.createDataFrame(first + later + latest, schema))
     assert _rows(got) == _rows(expected)
     jan1 = got.filter(F.col("day") == dt.date(2024, 1, 1)).first()
-    assert (jan1.tickets, jan1.distinct_tickets) == (4, 2)
+    assert (jan1.tickets, jan1.distinct_tickets) == (5, 3)
