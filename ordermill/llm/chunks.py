@@ -9,7 +9,6 @@ go through the tokenizer, and the ids of all are gathered.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import numpy as np
@@ -37,6 +36,8 @@ def _kinds(data: np.ndarray) -> np.ndarray:
     lead = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xC9))
     # The multiplication and division signs, C3 97 and C3 B7, lie among the letters.
     lead = lead[(data[lead] != 0xC3) | ((data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7))]
+    # The dotted capital I, C4 B0, is lower-cased to a letter and a mark that can join what follows.
+    lead = lead[(data[lead] != 0xC4) | (data[lead + 1] != 0xB0)]
     kind[lead] = kind[lead + 1] = LETTER
     return kind
 
@@ -83,14 +84,12 @@ class ChunkEncoder:
 
     def __init__(self, tokenizer: Tokenizer, folds: bool = False):
         self.tokenizer, self.folds, self.known = tokenizer, folds, {}
-        # A word that is split no further needs the merges only.
-        merges = json.loads(tokenizer.to_str()) | {"normalizer": None, "pre_tokenizer": None, "post_processor": None,
-                                                   "decoder": None, "added_tokens": []}
-        self.merger = Tokenizer.from_str(json.dumps(merges))
+        # A word that is split no further needs the merges only; both tokenizers share them in memory.
+        self.merger = Tokenizer(tokenizer.model)
         self.merger.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
         self.shown = {b: c for b, c in enumerate(byte_characters()) if b != ord("\n") and chr(b) != c}
         vocabulary = self.merger.get_vocab()
-        ending = merges["model"]["end_of_word_suffix"] or ""
+        ending = tokenizer.model.end_of_word_suffix or ""
         self.sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, number in vocabulary.items():
             self.sizes[number] = len(token.removesuffix(ending))

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from odd_documents import no_docs, odd_docs  # fixtures
 from ordermill.llm.byte_bpe import PATTERN, ByteBpe, decode, encode, tokenizer_json
@@ -50,6 +50,7 @@ def test_byte_bpe_equals_the_library(codec, texts):
 
 @settings(max_examples=300, deadline=None)
 @given(TEXTS)
+@example(["İ.", "aİ!b İ İ1 .İ"])
 def test_word_bpe_equals_the_library(word_encoder, texts):
     ids, first = word_encoder(pa.array(texts))
     for i, text in enumerate(texts):
