@@ -70,6 +70,16 @@ def test_leaks_exact_and_edited(spark, odd_docs, no_docs):
     assert contaminated(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_edited_beside_exact(spark):
+    """An exact copy elsewhere does not hide a densely edited one."""
+    rng = random.Random(6)
+    items = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(40))) for i in range(10)]
+    edited = [(100 + i, " ".join("edited" if k % 7 == 3 else w for k, w in enumerate(text.split()))) for i, text in items]
+    rows = contaminated(spark.createDataFrame(items + edited, "doc_id long, text string"),
+                        spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i + k, i) for i, _ in items for k in (0, 100)}
+
+
 def test_fingerprints_estimate_containment(spark, odd_docs):
     words = [f"w{i}" for i in range(8000)]
     pair = spark.createDataFrame([(" ".join(words), " ".join(words[:2000]))], "a string, b string") \
