@@ -80,6 +80,19 @@ def test_leaks_edited_beside_exact(spark):
     assert {(r.doc_id, r.item_id) for r in rows} == {(i + k, i) for i, _ in items for k in (0, 100)}
 
 
+def test_leaks_with_scattered_edits(spark):
+    """Copies that reach the accepted score are found even if hardly two words in a row are unchanged."""
+    rng = random.Random(8)
+    items = [(i, " ".join(f"w{rng.randrange(3000)}" for _ in range(n))) for i, n in enumerate([5, 6, 7, 9, 15, 15, 40])]
+    replaced = [(100 + i, " ".join("edited" if k % 4 == 2 else w for k, w in enumerate(text.split()))) for i, text in items]
+    widened = [(200 + i, "before " * 90 + text.replace(" ", " added ") + " after" * 90) for i, text in items]
+    rows = contaminated(spark.createDataFrame(items + replaced + widened, "doc_id long, text string"),
+                        spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i + k, i) for i, _ in items for k in (0, 100, 200)}
+    assert all(r.first_word == 90 and r.end_word == 89 + 2 * len(items[r.item_id][1].split())
+               for r in rows if r.doc_id >= 200)
+
+
 def test_fingerprints_estimate_containment(spark, odd_docs):
     words = [f"w{i}" for i in range(8000)]
     pair = spark.createDataFrame([(" ".join(words), " ".join(words[:2000]))], "a string, b string") \
