@@ -1,24 +1,25 @@
-"""A word language model with Katz backoff, trained and applied in one pass over word positions.
-
-Every position of every text is sent to the partition of its word, together
-with the class of the word before it and the document. A partition thus holds
-all counts of its words and all positions to be scored with them. Words so
-frequent that they would overload a partition are spread by what precedes them.
-
-A word's probability after a history is its Good-Turing discounted relative
-frequency there if the two were seen together; otherwise the model backs off to
-the word's own discounted frequency, times a weight that makes the history's
-probabilities sum to exactly one. Histories are hash classes of the preceding
-word, so their weights form a table of fixed size.
+"""A word language model with Katz backoff, trained on a corpus and applied to all of it.
+
+Texts are cut into slices. A slice counts its own words and pairs of words,
+sends each distinct one once to the partition that adds up the counts of all
+slices, and gets the totals back. However often a word or pair stands in the
+corpus, a partition thus sees it once a slice. The backoff weights of the
+histories are added up and returned in the same way.
+
+A word's probability after the word before it is its Good-Turing discounted
+relative frequency there if the two were seen together; otherwise the model
+backs off to the word's own discounted frequency, times a weight that makes the
+history's probabilities sum to exactly one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +27,14 @@ from ordermill.llm import words as W
 from ordermill.llm.labelled import fold
 from ordermill.llm.storage import stored
 
-#: Histories are told apart by so many bits of the preceding word's hash.
-HISTORY_BITS = 17
-HISTORIES = 1 << HISTORY_BITS
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-#: Word positions that a partition holds on average, at most, and the least number of partitions.
+#: Word positions for each partition of the totals, and the least number of partitions.
 POSITIONS, LEAST_PARTITIONS = 1_500_000, 96
-#: A word is spread over all partitions if it holds a larger share of a slice than one in so many.
-FREQUENT = 2048
-SLICE = 4 << 20
+SLICE = 8 << 20
 END, START = np.uint64(0x5EED0E4D), np.uint64(0x5EED57A7)
 NO_ID = -(1 << 63)
+SLICE_COLUMNS = "slice long, n long, tokens binary, words binary, docs binary"
 
 
 def _squeeze(*columns: np.ndarray) -> bytes:
@@ -55,75 +52,105 @@ def _expand(data: bytes, *types: str) -> list[np.ndarray]:
     return out
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each position's word, history class and text; every text ends with the end token."""
-    found = W.words_of(texts)
-    counts = np.diff(found.first) + 1
-    word = np.insert(found.hashes, found.first[1:], END)
-    before = np.concatenate([[START], word[:-1]])
-    before[(np.cumsum(counts) - counts)] = START
-    return word, (W.mix(before) >> np.uint64(64 - HISTORY_BITS)).astype(np.uint32), np.repeat(np.arange(len(texts)), counts)
-
-
-def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number of positions of each slice under key 0, and its frequent words."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, text, held_out) to slices: each position's word as a number, the words' hashes, and the documents."""
+    number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        for _, texts in W.slices(batch.column(0), SLICE):
-            word, counts = np.unique(_tokens(texts)[0], return_counts=True)
-            often = counts > max(50, counts.sum() // FREQUENT)
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(word[often].view(np.int64), 0)),
-                                              pa.array(np.append(counts[often], counts.sum()))], names=["word", "n"])
-
-
-def _positions(partitions: int, frequent: np.ndarray):
-    """Function for ``mapInArrow``: (doc_id, text, held_out) to compressed positions by partition."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = batch.column(0).fill_null(NO_ID).to_numpy()
+        held_out = batch.column(2).to_numpy(zero_copy_only=False).astype(np.uint8)
+        for at, texts in W.slices(batch.column(1), SLICE):
+            found = W.words_of(texts)
+            words, token = np.unique(np.insert(found.hashes, found.first[1:], END), return_inverse=True)
+            own = slice(at, at + len(texts))
+            blobs = [_squeeze(token.astype("<u4")), _squeeze(words),
+                     _squeeze(ids[own], (np.diff(found.first) + 1).astype("<u4"), held_out[own])]
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(token)]), *(pa.array([b], pa.binary()) for b in blobs)],
+                                             names=["slice", "n", "tokens", "words", "docs"])
+            number += 1
+
+
+class Slice:
+    """A slice's distinct words and pairs, with their counts in its training documents."""
+
+    def __init__(self, row: dict):
+        (self.token,), (words,) = _expand(row["tokens"], "<u4"), _expand(row["words"], "<u8")
+        self.doc, length, held_out = _expand(row["docs"], "<i8", "<u4", "u1")
+        self.doc_of = np.repeat(np.arange(len(length)), length)
+        before = np.concatenate([[0], self.token[:-1]]).astype(np.int64)
+        before[np.cumsum(length, dtype=np.int64) - length] = len(words)
+        pairs, self.pair_of = np.unique(before * len(words) + self.token, return_inverse=True)
+        self.history, self.word = pairs // len(words), pairs % len(words)
+        self.histories = W.mix(np.append(words, START))
+        training = held_out[self.doc_of] == 0
+        # The last bit tells pairs from words.
+        self.keys = np.concatenate([self.histories[:-1] & ~np.uint64(1),
+                                    W.mix(self.histories[self.history] + words[self.word]) | np.uint64(1)])
+        self.counts = np.concatenate([np.bincount(self.token, training, len(words)),
+                                      np.bincount(self.pair_of, training, len(pairs))]).astype("<i8")
+
+
+def _dealt(keys: np.ndarray, partitions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which keys are sent, and each one's partition in that order."""
+    place = ((keys >> np.uint64(1)) % np.uint64(partitions)).astype(np.int32)
+    order = np.argsort(place, kind="stable")
+    return order, place[order]
+
+
+def _totals(slices: DataFrame, sent: Callable[[dict], tuple[np.ndarray, list[np.ndarray]]], types: list[str],
+            partitions: int, name: str) -> DataFrame:
+    """Add up over all slices what each ``sent`` for its keys.
+
+    Returns for each slice and partition the totals of the keys it sent there,
+    and whether it is the one slice that answers for a key. ``kinds`` has, once
+    a partition, the numbers of words and pairs by count.
+    """
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).fill_null(NO_ID).to_numpy()
-            held_out = batch.column(2).to_numpy(zero_copy_only=False).astype(np.uint32)
-            for at, texts in W.slices(batch.column(1), SLICE):
-                word, history, text = _tokens(texts)
-                key = W.mix(word)
-                often = np.isin(word, frequent)
-                key[often] = W.mix(word[often] + history[often])
-                place = (key % np.uint64(partitions)).astype(np.uint32)
-                order = np.lexsort([word, place])
-                word, place, text = word[order], place[order], text[order] + at
-                history = history[order] | held_out[text] << np.uint32(31)
-                begin = np.flatnonzero(np.diff(place, prepend=partitions))
-                blobs = [_squeeze(word[a:b], ids[text[a:b]], history[a:b])
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                keys, values = sent(row)
+                order, place = _dealt(keys, partitions)
+                keys, values = keys[order], [v[order] for v in values]
+                begin = np.flatnonzero(np.diff(place, prepend=-1))
+                blobs = [_squeeze(keys[a:b], *(v[a:b] for v in values))
                          for a, b in zip(begin, np.append(begin[1:], len(place)), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(place[begin].astype(np.int32)), pa.array(blobs, pa.binary())],
-                                                 names=["place", "positions"])
-
-    return run
-
-
-def _gathered(group: pa.Table) -> pa.Table:
-    """One row for each partition: its positions ordered by word and history."""
-    parts = [_expand(x.as_py(), "<u8", "<i8", "<u4") for x in group["positions"]]
-    word, doc, history = (np.concatenate(c) for c in zip(*parts, strict=True))
-    order = np.lexsort([history & np.uint32(HISTORIES - 1), word])
-    return pa.table({"place": group["place"][:1],
-                     "positions": pa.array([_squeeze(word[order], doc[order], history[order])], pa.binary())})
-
-
-class Partition:
-    """Positions of one partition with the training counts of their words and pairs."""
-
-    def __init__(self, positions: bytes, frequent: dict[int, int] | None = None):
-        self.word, self.doc, history = _expand(positions, "<u8", "<i8", "<u4")
-        self.history = (history & np.uint32(HISTORIES - 1)).astype(np.int64)
-        training = (history >> np.uint32(31)) == 0
-        new_word = np.diff(self.word, prepend=~self.word[:1]) != 0
-        new_pair = new_word | (np.diff(self.history, prepend=-1) != 0)
-        self.words, self.pairs = np.flatnonzero(new_word), np.flatnonzero(new_pair)
-        self.word_of, self.pair_of = np.cumsum(new_word) - 1, np.cumsum(new_pair) - 1
-        self.word_counts = np.add.reduceat(training.astype(np.int64), self.words)
-        self.pair_counts = np.add.reduceat(training.astype(np.int64), self.pairs)
-        for i in np.flatnonzero(np.isin(self.word[self.words], np.array(list(frequent or {}), dtype=np.uint64))).tolist():
-            self.word_counts[i] = frequent[int(self.word[self.words[i]])]
+                yield pa.RecordBatch.from_arrays([pa.array(place[begin]), pa.array(np.full(len(begin), row["slice"])),
+                                                  pa.array(blobs, pa.binary())], names=["place", "slice", "sent"])
+
+    def add(group: pa.Table) -> pa.Table:
+        parts = [_expand(x.as_py(), "<u8", *types) for x in group["sent"]]
+        keys, *values = (np.concatenate(c) for c in zip(*parts, strict=True))
+        distinct, first, at = np.unique(keys, return_index=True, return_inverse=True)
+        sums = [np.bincount(at, v, len(distinct)).astype(t) for v, t in zip(values, types, strict=True)]
+        answers = np.zeros(len(keys), np.uint8)
+        answers[first] = 1
+        stop = np.cumsum([len(p[0]) for p in parts])
+        blobs = [_squeeze(answers[a:b], *(s[at[a:b]] for s in sums)) for a, b in zip(np.append(0, stop), stop, strict=False)]
+        pair, n = (distinct & np.uint64(1)) == 1, sums[0].astype(np.int64)
+        kinds = [np.bincount(x[x <= DISCOUNTED + 1], minlength=DISCOUNTED + 2) for x in (n[~pair], n[pair])]
+        kinds = np.concatenate([*kinds, [(n[~pair] > 0).sum(), n[~pair].sum()]]).tolist()
+        return pa.table({"slice": group["slice"], "place": group["place"], "totals": pa.array(blobs, pa.binary()),
+                         "kinds": pa.array([kinds] + [None] * (len(blobs) - 1), pa.list_(pa.int64()))})
+
+    return stored(slices.mapInArrow(send, "place int, slice long, sent binary").groupBy("place")
+                  .applyInArrow(add, "slice long, place int, totals binary, kinds array<long>"), name)
+
+
+def _returned(slices: DataFrame, totals: DataFrame, name: str) -> DataFrame:
+    """``slices`` with their totals, by partition, in the column ``name``."""
+    own = totals.groupBy("slice").agg(F.sort_array(F.collect_list(F.struct("place", "totals"))).alias(name))
+    return slices.join(own.select("slice", F.col(f"{name}.totals").alias(name)), "slice")
+
+
+def _received(blobs: list[bytes], keys: np.ndarray, partitions: int, types: list[str]) -> list[np.ndarray]:
+    """The totals in the order of ``keys``."""
+    order, _ = _dealt(keys, partitions)
+    out = []
+    for column in zip(*(_expand(b, "u1", *types) for b in blobs), strict=True):
+        values = np.concatenate(column)
+        out.append(np.empty_like(values))
+        out[-1][order] = values
+    return out
 
 
 def discounts(n: np.ndarray) -> np.ndarray:
@@ -167,95 +194,58 @@ def score_corpus(docs: DataFrame, folds: int, unseen_fold: int) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce(fold(F.col("doc_id"), folds) == unseen_fold, F.lit(False)).alias("held_out"))
-    # A slice has few frequent words, and only those of the whole corpus stay.
-    often = docs.select("text").mapInArrow(_frequent, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    total = (often.filter("word = 0").first() or {"n": 0})["n"]
-    frequent = np.array([r.word for r in often.filter((F.col("word") != 0) & (F.col("n") > total / FREQUENT)).collect()],
-                        dtype=np.int64).view(np.uint64)
-    partitions = max(LEAST_PARTITIONS, -(-total // POSITIONS))
-
-    table = stored(docs.mapInArrow(_positions(partitions, frequent), "place int, positions binary")
-                   .groupBy("place").applyInArrow(_gathered, "place int, positions binary"), "word-positions")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for x in batch.column("positions"):
-                own = Partition(x.as_py())
-                spread = np.isin(own.word[own.words], frequent)
-                rest = own.word_counts[~spread]
-                kinds = [("tokens", [0], [own.word_counts.sum()]), ("types", [0], [(rest > 0).sum()]),
-                         ("frequent", own.word[own.words][spread].view(np.int64), own.word_counts[spread])]
-                kinds += [(name, np.arange(DISCOUNTED + 2), np.bincount(c[c <= DISCOUNTED + 1], minlength=DISCOUNTED + 2))
-                          for name, c in (("words", rest), ("pairs", own.pair_counts))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat([k[0] for k in kinds], [len(k[1]) for k in kinds])),
-                     pa.array(np.concatenate([k[1] for k in kinds]).astype(np.int64)),
-                     pa.array(np.concatenate([k[2] for k in kinds]).astype(np.int64))], names=["kind", "key", "n"])
-
-    counted: dict[str, dict[int, int]] = {k: {} for k in ("tokens", "types", "frequent", "words", "pairs")}
-    for r in table.mapInArrow(count, "kind string, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")).collect():
-        counted[r.kind][r.key % (1 << 64)] = r.n
-    often_counts, tokens = counted["frequent"], counted["tokens"].get(0, 0)
-    types = counted["types"].get(0, 0) + sum(n > 0 for n in often_counts.values())
-    numbers = {k: np.array([counted[k].get(r, 0) for r in range(DISCOUNTED + 2)], dtype=float) for k in ("words", "pairs")}
-    for n in often_counts.values():
-        if n <= DISCOUNTED + 1:
-            numbers["words"][n] += 1
-    unigrams, factor = Unigrams(numbers["words"], tokens), discounts(numbers["pairs"])
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slices = stored(docs.mapInArrow(_slices, SLICE_COLUMNS), "corpus-slices")
+    partitions = max(LEAST_PARTITIONS, -(-(slices.agg(F.sum("n")).first()[0] or 0) // POSITIONS))
+
+    def own_counts(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
+        own = Slice(row)
+        return own.keys, [own.counts]
+
+    counts = _totals(slices, own_counts, ["<i8"], partitions, "word-counts")
+    kinds = dict(counts.select(F.posexplode("kinds").alias("at", "n")).groupBy("at").agg(F.sum("n")).collect())
+    *numbers, types, tokens = (kinds.get(i, 0) for i in range(2 * DISCOUNTED + 6))
+    unigrams = Unigrams(np.array(numbers[:DISCOUNTED + 2], dtype=float), tokens)
+    factor = discounts(np.array(numbers[DISCOUNTED + 2:], dtype=float))
+    counted = stored(_returned(slices, counts, "counts"), "counted-slices")
+
+    def known(row: dict) -> tuple[Slice, np.ndarray, np.ndarray, np.ndarray]:
+        """The slice, the corpus counts of its words and pairs, and which pairs it answers for."""
+        own = Slice(row)
+        answers, n = _received(row["counts"], own.keys, partitions, ["<i8"])
+        words = len(own.histories) - 1
+        return own, n[:words], n[words:], answers[words:] == 1
+
+    def own_weights(row: dict) -> tuple[np.ndarray, list[np.ndarray]]:
         """For each history: its count, its discounted count, and its followers' own probability."""
-        sums = np.zeros((3, HISTORIES))
-        for batch in batches:
-            for x in batch.column("positions"):
-                own = Partition(x.as_py(), often_counts)
-                seen = own.pair_counts > 0
-                at, c = own.history[own.pairs][seen], own.pair_counts[seen]
-                word = own.word_counts[own.word_of[own.pairs]][seen]
-                for k, value in enumerate((c, c * factor[np.minimum(c, DISCOUNTED + 1)], unigrams.probability(word))):
-                    sums[k] += np.bincount(at, value, minlength=HISTORIES)
-        used = np.flatnonzero(sums[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(s[used]) for s in sums)], names=["history", "n", "kept", "own"])
-
-    rows = table.mapInArrow(weigh, "history long, n double, kept double, own double").groupBy("history") \
-        .agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("own").alias("own")).toArrow()
-    after, backoff = np.zeros(HISTORIES), np.ones(HISTORIES)
-    at, n = rows["history"].to_numpy(), rows["n"].to_numpy()
-    after[at] = n
-    # Without a discounted count a history would leave nothing to unseen words; half a count is set aside then.
-    left = np.maximum(1 - rows["kept"].to_numpy() / n, 0)
-    spare = np.where(left > 1e-12, 0, 0.5 / (n + 0.5))
-    backoff[at] = np.where(spare > 0, spare, left) / np.maximum(1 - rows["own"].to_numpy(), 1e-12)
-    scale = np.ones(HISTORIES)
-    scale[at] = 1 - spare
+        own, word, pair, answers = known(row)
+        seen = answers & (pair > 0)
+        at, c = own.history[seen], pair[seen]
+        return own.histories, [np.bincount(at, v, len(own.histories)) for v in (
+            c, c * factor[np.minimum(c, DISCOUNTED + 1)], unigrams.probability(word[own.word[seen]]))]
+
+    floats = ["<f8"] * 3
+    weighed = _returned(counted, _totals(counted, own_weights, floats, partitions, "history-weights"), "weights")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for x in batch.column("positions"):
-                own = Partition(x.as_py(), often_counts)
-                word, pair, history = own.word_counts[own.word_of], own.pair_counts[own.pair_of], own.history
-                seen = factor[np.minimum(pair, DISCOUNTED + 1)] * pair / np.maximum(after[history], 1) * scale[history]
-                chance = np.where(pair > 0, seen, backoff[history] * unigrams.probability(word))
-                doc, number = np.unique(own.doc, return_inverse=True)
-                sums = [np.bincount(number, v, minlength=len(doc)) for v in (
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                own, word, pair, _ = known(row)
+                _, n, kept, followers = _received(row["weights"], own.histories, partitions, floats)
+                # Without a discounted count a history would leave nothing to unseen words; half a count is set aside then.
+                left = np.maximum(1 - kept / np.maximum(n, 1), 0)
+                spare = np.where(left > 1e-12, 0, 0.5 / (n + 0.5))
+                backoff = np.where(n > 0, np.where(spare > 0, spare, left) / np.maximum(1 - followers, 1e-12), 1)
+                at, word = own.history, word[own.word]
+                seen = factor[np.minimum(pair, DISCOUNTED + 1)] * pair / np.maximum(n, 1)[at] * (1 - spare)[at]
+                chance = np.where(pair > 0, seen, backoff[at] * unigrams.probability(word))
+                sums = [np.bincount(own.doc_of, v[own.pair_of], len(own.doc)) for v in (
                     np.ones(len(word)), word > 0, np.log10((word + 1) / (tokens + types + 1)), np.log10(chance))]
-                group = (W.mix(doc.view(np.uint64)) % np.uint64(partitions)).astype(np.int32)
-                order = np.argsort(group, kind="stable")
-                doc, group, sums = doc[order], group[order], [s[order] for s in sums]
-                begin = np.flatnonzero(np.diff(group, prepend=-1))
-                blobs = [_squeeze(doc[a:b], sums[0][a:b].astype("<u4"), sums[1][a:b].astype("<u4"), sums[2][a:b],
-                                  sums[3][a:b]) for a, b in zip(begin, np.append(begin[1:], len(doc)), strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(group[begin]), pa.array(blobs, pa.binary())], names=["docs", "sums"])
-
-    def total_of(group: pa.Table) -> pa.Table:
-        parts = [_expand(x.as_py(), "<i8", "<u4", "<u4", "<f8", "<f8") for x in group["sums"]]
-        columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
-        doc, number = np.unique(columns[0], return_inverse=True)
-        n_tokens, n_known, base, own = (np.bincount(number, c, minlength=len(doc)) for c in columns[1:])
-        return pa.table({"doc_id": pa.array(doc, mask=doc == NO_ID), "n_tokens": n_tokens.astype(np.int64),
-                         "n_known": n_known.astype(np.int64), "base_score": base, "score": own})
-
-    return table.mapInArrow(score, "docs int, sums binary").groupBy("docs") \
-        .applyInArrow(total_of, "doc_id long, n_tokens long, n_known long, base_score double, score double") \
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own.doc, mask=own.doc == NO_ID), *(pa.array(x.astype(np.int64)) for x in sums[:2]),
+                     *map(pa.array, sums[2:])], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return weighed.mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double") \
+        .groupBy("doc_id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))) \
         .select("doc_id", F.coalesce(fold(F.col("doc_id"), folds) == unseen_fold, F.lit(False)).alias("held_out"),
                 "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -8,8 +8,9 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 from odd_documents import no_docs, odd_docs  # fixtures
-from ordermill.llm.katz import score_corpus
+from ordermill.llm.katz import Unigrams, discounts, score_corpus
 
 
 def tokens(text):
@@ -50,6 +51,36 @@ def test_probabilities_of_disjoint_texts(spark):
     assert 0.05 < sum(10 ** rows[i] for i, _ in asked) < 1
 
 
+def test_scores_of_separate_histories(spark):
+    """Each preceding word has its own counts and weight, also among thousands of words."""
+    rng = random.Random(5)
+    docs = [(i, " ".join(f"w{int(4000 * rng.random() ** 3)}" for _ in range(150))) for i in range(300)]
+    training = [tokens(text) for i, text in docs if zlib.crc32(str(i).encode()) % 7 != 2]
+    words = Counter(t for text in training for t in text)
+    pairs = Counter(p for text in training for p in zip(["start", *text], text))
+    numbers = [np.bincount([min(n, 7) for n in c.values()], minlength=8)[:7].astype(float) for c in (words, pairs)]
+    own, factor = Unigrams(numbers[0], sum(words.values())), discounts(numbers[1])
+    after, kept, followers = Counter(), Counter(), Counter()
+    for (before, word), n in pairs.items():
+        after[before] += n
+        kept[before] += n * factor[min(n, 6)]
+        followers[before] += float(own.probability(np.array([words[word]]))[0])
+
+    def chance(before, word):
+        n, total = pairs[before, word], after[before]
+        left = 1 - kept[before] / total if total else 1
+        spare = 0 if left > 1e-12 else 0.5 / (total + 0.5)
+        if n:
+            return factor[min(n, 6)] * n / total * (1 - spare)
+        return (spare or left) / (1 - followers[before]) * float(own.probability(np.array([words[word]]))[0])
+
+    rows = {r.doc_id: r.score for r in score_corpus(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), 7, 2)
+            .collect()}
+    for i, text in docs:
+        text = tokens(text)
+        assert math.isclose(rows[i], sum(math.log10(chance(*p)) for p in zip(["start", *text], text)), rel_tol=1e-9)
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = score_corpus(odd_docs, 7, 2).collect()
     assert {r.doc_id for r in rows} == {r.doc_id for r in odd_docs.collect()}
