@@ -52,6 +52,11 @@ def _expand(data: bytes, *types: str) -> list[np.ndarray]:
     return out
 
 
+def _steps(ascending: np.ndarray) -> np.ndarray:
+    """Differences of ascending 64-bit numbers, which take less room; ``np.cumsum`` restores the numbers."""
+    return np.diff(ascending, prepend=np.uint64(0))
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text, held_out) to slices: each position's word as a number, the words' hashes, and the documents."""
     number = TaskContext.get().partitionId() << 32
@@ -62,7 +67,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = W.words_of(texts)
             words, token = np.unique(np.insert(found.hashes, found.first[1:], END), return_inverse=True)
             own = slice(at, at + len(texts))
-            blobs = [_squeeze(token.astype("<u4")), _squeeze(words),
+            blobs = [_squeeze(token.astype("<u4")), _squeeze(_steps(words)),
                      _squeeze(ids[own], (np.diff(found.first) + 1).astype("<u4"), held_out[own])]
             yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(token)]), *(pa.array([b], pa.binary()) for b in blobs)],
                                              names=["slice", "n", "tokens", "words", "docs"])
@@ -73,7 +78,7 @@ class Slice:
     """A slice's distinct words and pairs, with their counts in its training documents."""
 
     def __init__(self, row: dict):
-        (self.token,), (words,) = _expand(row["tokens"], "<u4"), _expand(row["words"], "<u8")
+        self.token, words = _expand(row["tokens"], "<u4")[0], np.cumsum(_expand(row["words"], "<u8")[0])
         self.doc, length, held_out = _expand(row["docs"], "<i8", "<u4", "u1")
         self.doc_of = np.repeat(np.arange(len(length)), length)
         before = np.concatenate([[0], self.token[:-1]]).astype(np.int64)
@@ -91,14 +96,13 @@ class Slice:
 
 def _dealt(keys: np.ndarray, partitions: int) -> tuple[np.ndarray, np.ndarray]:
     """The order in which keys are sent, and each one's partition in that order."""
-    place = ((keys >> np.uint64(1)) % np.uint64(partitions)).astype(np.int32)
-    order = np.argsort(place, kind="stable")
-    return order, place[order]
+    order = np.argsort(keys)
+    return order, ((keys[order] >> np.uint64(32)) * np.uint64(partitions) >> np.uint64(32)).astype(np.int32)
 
 
 def _totals(slices: DataFrame, sent: Callable[[dict], tuple[np.ndarray, list[np.ndarray]]], types: list[str],
-            partitions: int, name: str) -> DataFrame:
-    """Add up over all slices what each ``sent`` for its keys.
+            partitions: int, name: str, result: Callable[..., list[np.ndarray]] = lambda *sums: list(sums)) -> DataFrame:
+    """Add up over all slices what each ``sent`` for its keys, and give back the ``result`` of the sums.
 
     Returns for each slice and partition the totals of the keys it sent there,
     and whether it is the one slice that answers for a key. ``kinds`` has, once
@@ -112,20 +116,22 @@ def _totals(slices: DataFrame, sent: Callable[[dict], tuple[np.ndarray, list[np.
                 order, place = _dealt(keys, partitions)
                 keys, values = keys[order], [v[order] for v in values]
                 begin = np.flatnonzero(np.diff(place, prepend=-1))
-                blobs = [_squeeze(keys[a:b], *(v[a:b] for v in values))
+                blobs = [_squeeze(_steps(keys[a:b]), *(v[a:b] for v in values))
                          for a, b in zip(begin, np.append(begin[1:], len(place)), strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(place[begin]), pa.array(np.full(len(begin), row["slice"])),
                                                   pa.array(blobs, pa.binary())], names=["place", "slice", "sent"])
 
     def add(group: pa.Table) -> pa.Table:
         parts = [_expand(x.as_py(), "<u8", *types) for x in group["sent"]]
-        keys, *values = (np.concatenate(c) for c in zip(*parts, strict=True))
+        keys = np.concatenate([np.cumsum(p[0]) for p in parts])
+        values = [np.concatenate(c) for c in list(zip(*parts, strict=True))[1:]]
         distinct, first, at = np.unique(keys, return_index=True, return_inverse=True)
         sums = [np.bincount(at, v, len(distinct)).astype(t) for v, t in zip(values, types, strict=True)]
         answers = np.zeros(len(keys), np.uint8)
         answers[first] = 1
         stop = np.cumsum([len(p[0]) for p in parts])
-        blobs = [_squeeze(answers[a:b], *(s[at[a:b]] for s in sums)) for a, b in zip(np.append(0, stop), stop, strict=False)]
+        back = result(*sums)
+        blobs = [_squeeze(answers[a:b], *(s[at[a:b]] for s in back)) for a, b in zip(np.append(0, stop), stop, strict=False)]
         pair, n = (distinct & np.uint64(1)) == 1, sums[0].astype(np.int64)
         kinds = [np.bincount(x[x <= DISCOUNTED + 1], minlength=DISCOUNTED + 2) for x in (n[~pair], n[pair])]
         kinds = np.concatenate([*kinds, [(n[~pair] > 0).sum(), n[~pair].sum()]]).tolist()
@@ -206,7 +212,7 @@ def score_corpus(docs: DataFrame, folds: int, unseen_fold: int) -> DataFrame:
     *numbers, types, tokens = (kinds.get(i, 0) for i in range(2 * DISCOUNTED + 6))
     unigrams = Unigrams(np.array(numbers[:DISCOUNTED + 2], dtype=float), tokens)
     factor = discounts(np.array(numbers[DISCOUNTED + 2:], dtype=float))
-    counted = stored(_returned(slices, counts, "counts"), "counted-slices")
+    counted = _returned(slices, counts, "counts")
 
     def known(row: dict) -> tuple[Slice, np.ndarray, np.ndarray, np.ndarray]:
         """The slice, the corpus counts of its words and pairs, and which pairs it answers for."""
@@ -223,19 +229,21 @@ def score_corpus(docs: DataFrame, folds: int, unseen_fold: int) -> DataFrame:
         return own.histories, [np.bincount(at, v, len(own.histories)) for v in (
             c, c * factor[np.minimum(c, DISCOUNTED + 1)], unigrams.probability(word[own.word[seen]]))]
 
-    floats = ["<f8"] * 3
-    weighed = _returned(counted, _totals(counted, own_weights, floats, partitions, "history-weights"), "weights")
+    def weights(n: np.ndarray, kept: np.ndarray, followers: np.ndarray) -> list[np.ndarray]:
+        """Each history's count and backoff weight, negative if nothing was left by discounts and half a count is set aside."""
+        left = np.maximum(1 - kept / np.maximum(n, 1), 0)
+        weight = np.where(left > 1e-12, left, -0.5 / (n + 0.5)) / np.maximum(1 - followers, 1e-12)
+        return [n.astype("<i8"), np.where(n > 0, weight, 1.0)]
+
+    weighed = _returned(counted, _totals(counted, own_weights, ["<f8"] * 3, partitions, "history-weights", weights), "weights")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
                 own, word, pair, _ = known(row)
-                _, n, kept, followers = _received(row["weights"], own.histories, partitions, floats)
-                # Without a discounted count a history would leave nothing to unseen words; half a count is set aside then.
-                left = np.maximum(1 - kept / np.maximum(n, 1), 0)
-                spare = np.where(left > 1e-12, 0, 0.5 / (n + 0.5))
-                backoff = np.where(n > 0, np.where(spare > 0, spare, left) / np.maximum(1 - followers, 1e-12), 1)
+                _, n, backoff = _received(row["weights"], own.histories, partitions, ["<i8", "<f8"])
+                spare, backoff = np.where(backoff < 0, 0.5 / (n + 0.5), 0), np.abs(backoff)
                 at, word = own.history, word[own.word]
                 seen = factor[np.minimum(pair, DISCOUNTED + 1)] * pair / np.maximum(n, 1)[at] * (1 - spare)[at]
                 chance = np.where(pair > 0, seen, backoff[at] * unigrams.probability(word))
