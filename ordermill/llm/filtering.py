@@ -70,3 +70,12 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     repeated = stored(repeated.select("doc_id"), "repeated-ids")
     again = among(docs, repeated).dropDuplicates(["doc_id"])
     return without(docs, repeated).unionByName(again)
+
+
+def per_text(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``keep(docs)``, where different texts that share a ``doc_id`` are told apart by ids of their own."""
+    repeated = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
+    repeated = stored(repeated.select("doc_id"), "shared-ids")
+    again = among(docs, repeated).withColumn("_shared_id", F.col("doc_id")).withColumn("doc_id", F.xxhash64("doc_id", "text"))
+    single = without(docs, repeated).withColumn("_shared_id", F.col("doc_id"))
+    return keep(single.unionByName(again)).withColumn("doc_id", F.col("_shared_id")).drop("_shared_id")
