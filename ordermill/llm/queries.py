@@ -17,6 +17,7 @@ from ordermill.llm.decontamination import contaminated
 from ordermill.llm.labelled import fold
 from ordermill.llm.licenses import scan_licenses
 from ordermill.llm.near_duplicates import near_duplicates
+from ordermill.llm.quality_rules import judge_quality
 from ordermill.llm.url_rules import judge_urls
 from ordermill.session import new_run_dir
 
@@ -91,3 +92,10 @@ def corpus_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages the URL rules allow or block."""
     return judge_urls(_table(spark, data_dir, "pages"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are worth keeping, by quality rules that vote."""
+    return judge_quality(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "probability")
