@@ -36,15 +36,15 @@ def test_measures_match_brute_force(spark, odd_docs, no_docs):
 
 
 def test_estimates_find_reliable_rules(spark):
-    """Votes are made up: one text in five is bad; two rules notice most bad ones, the third guesses."""
+    """Votes are made up: one text in five is bad; three rules notice most bad ones, the fourth guesses."""
     rng, rows = random.Random(1), []
     for _ in range(4000):
         bad = rng.random() < 0.2
-        rows.append((*(-1 if (bad and rng.random() < 0.8) or rng.random() < 0.02 else 1 for _ in range(2)),
+        rows.append((*(-1 if (bad and rng.random() < 0.8) or rng.random() < 0.02 else 1 for _ in range(3)),
                      rng.choice([-1, 0, 1])))
-    prior, accuracies = estimate(spark.createDataFrame(rows, "x int, y int, z int"), ["x", "y", "z"])
+    prior, accuracies = estimate(spark.createDataFrame(rows, "w int, x int, y int, z int"), ["w", "x", "y", "z"])
     assert abs(prior - 0.8) < 0.05
-    for name in "xy":
+    for name in "wxy":
         assert abs(accuracies[name][0] - 0.98) < 0.03 and abs(accuracies[name][1] - 0.8) < 0.08
     assert abs(accuracies["z"][0] - 0.5) < 0.1 and abs(accuracies["z"][1] - 0.5) < 0.1
 
