@@ -66,6 +66,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("product_category", T.StringType()), T.StructField("age", T.IntegerType()),
         T.StructField("price", T.DoubleType()), T.StructField("city", T.StringType()),
         T.StructField("raw_timestamp", T.StringType()), T.StructField("store_id", T.IntegerType())]),
+    "events": T.StructType([
+        T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampType()),
+        T.StructField("user_id", T.LongType()), T.StructField("event_type", T.StringType()),
+        T.StructField("value", T.DoubleType()), T.StructField("props", T.StringType())]),
 }
 
 
