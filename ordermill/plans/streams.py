@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.session import new_run_dir
 from ordermill.sources import read_table, table_path
+from ordermill.streaming.events import ClickPurchases, Visits, run_event_job
 from ordermill.streaming.orders import run_order_dedupe
 from ordermill.streaming.tickets import run_daily_intake, run_ticket_gold
 
@@ -35,3 +36,15 @@ def ticket_stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per creation day and category, counted by event time over the ticket stream."""
     return run_daily_intake(spark, _source(spark, data_dir, "tickets"), new_run_dir(spark, "ticket_daily_intake"))
+
+
+def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' visits, kept over the event stream."""
+    return run_event_job(spark, Visits(), _source(spark, data_dir, "events"), new_run_dir(spark, "event_sessions"),
+                         complete=True)
+
+
+def click_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which clicks led to a purchase within a day, over the event stream."""
+    return run_event_job(spark, ClickPurchases(), _source(spark, data_dir, "events"),
+                         new_run_dir(spark, "click_purchases"), complete=True)

@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from result_compare import compare, duckdb_over
-from ordermill.plans import (catalog, catalog_sql, invoices, invoices_sql, ledger, ledger_sql, orders, orders_sql,
+from ordermill.plans import (catalog, catalog_sql, events, events_sql, invoices, invoices_sql, ledger, ledger_sql, orders, orders_sql,
                              streams, tickets, tickets_sql, user_txns, user_txns_sql)
 
 RAW_TABLES = ["shoppers", "products", "order_headers", "order_lines", "agents", "tickets", "ledger",
-              "ledger_changes", "invoices", "listings", "user_txns"]
+              "ledger_changes", "invoices", "listings", "user_txns", "events"]
 
 CASES = [
     (catalog.catalog_clean, catalog_sql.CATALOG_CLEAN_SQL),
@@ -95,6 +95,10 @@ CASES = [
     (tickets.ticket_status_counts, tickets_sql.TICKET_STATUS_COUNTS_SQL),
     (tickets.ticket_stage_counts, tickets_sql.TICKET_STAGE_COUNTS_SQL),
     (streams.ticket_daily_intake, tickets_sql.TICKET_DAILY_INTAKE_SQL),
+    (events.purchase_last_view, events_sql.PURCHASE_LAST_VIEW_SQL),
+    (events.event_bursts, events_sql.EVENT_BURSTS_SQL),
+    (streams.event_sessions, events_sql.EVENT_SESSIONS_SQL),
+    (streams.click_purchases, events_sql.CLICK_PURCHASES_SQL),
 ]
 
 
