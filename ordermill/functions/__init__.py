@@ -24,6 +24,7 @@ from ordermill.functions.columns import (
     duration_minutes,
     price_tier,
     spend_tier,
+    keyed_code,
     ORDER_DATE_FORMATS,
     EPOCH,
     DURATION_PATTERN,
@@ -54,6 +55,7 @@ __all__ = [
     "duration_minutes",
     "price_tier",
     "spend_tier",
+    "keyed_code",
     "ORDER_DATE_FORMATS",
     "EPOCH",
     "DURATION_PATTERN",

@@ -8,6 +8,7 @@ Python worker.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -178,13 +179,19 @@ def duration_minutes(c: ColumnOrName) -> Column:
 
 
 def price_tier(c: ColumnOrName, lo: float = 1000, hi: float = 3000) -> Column:
-    """``Budget`` below ``lo``, ``Mid-Range`` from ``lo`` to ``hi`` inclusive, else ``Premium``."""
+    """``Budget`` below ``lo``, ``Mid-Range`` from ``lo`` to ``hi`` inclusive, else ``Premium`` (NULL too)."""
     col = _col(c)
-    return (F.when(col < lo, "Budget").when((col >= lo) & (col <= hi), "Mid-Range")
-            .when(col.isNotNull(), "Premium"))
+    return F.when(col < lo, "Budget").when((col >= lo) & (col <= hi), "Mid-Range").otherwise("Premium")
 
 
 def spend_tier(c: ColumnOrName, lo: float = 5000, hi: float = 10000) -> Column:
     """``High`` above ``hi``, ``Medium`` from ``lo`` to ``hi`` inclusive, else ``Low`` (NULL too)."""
     col = _col(c)
     return F.when(col > hi, "High").when((col >= lo) & (col <= hi), "Medium").otherwise("Low")
+
+
+def keyed_code(c: ColumnOrName, key: bytes) -> Column:
+    """A code for text that only those who know ``key`` can work out: its HMAC-SHA256 in hexadecimal."""
+    key = (sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, _col(c).cast("binary")), 256))), 256)

@@ -292,6 +292,28 @@ def region_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("Region", F.desc("total_sales")))
 
 
+def sales_levels(ledger: DataFrame) -> DataFrame:
+    """Sales and distinct orders for every selection of region, category and month, down to none of them.
+
+    ``grouped_by`` names the selected ones, which tells a group of unknown
+    months from a subtotal over all months. Rows are first added up per order,
+    so that only those sums are repeated for the eight selections.
+    """
+    levels = {"region": F.col("Region"), "category": F.col("Category"), "month": F.date_format(order_date(), "yyyy-MM")}
+    orders = ledger.dropDuplicates(["Row_ID"]).select("Order_ID", F.nanvl("Sales", F.lit(0.0)).alias("sales"),
+                                                      *(c.alias(name) for name, c in levels.items())) \
+        .groupBy(*levels, "Order_ID").agg(F.sum("sales").alias("sales"))
+    selected = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in levels))
+    return orders.cube(*levels).agg(selected.alias("grouped_by"), F.sum("sales").alias("total_sales"),
+                                    F.count_distinct("Order_ID").alias("orders")) \
+        .select("grouped_by", *levels, F.coalesce("total_sales", F.lit(0.0)).alias("total_sales"), "orders")
+
+
+def ledger_sales_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger sales at every level of region, category and month."""
+    return sales_levels(read_table(spark, data_dir, "ledger"))
+
+
 def ledger_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per calendar year and month of the order date, oldest first."""
     fact = read_star(spark, data_dir)["fact"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.changes import prepare_batch
+from ordermill.operators.difference import version_difference
 from ordermill.plans.ledger import CHANGE_INSERT_COLUMNS, CHANGE_UPDATE_COLUMNS, replay_batches
 from ordermill.session import new_run_dir
 from ordermill.sources import CSV_OPTIONS, count_written, read_table
@@ -61,3 +62,9 @@ def csv_round_trip(table: DataFrame, path: str) -> DataFrame:
 def ledger_csv_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ledger written as CSV with a header and loaded from it."""
     return csv_round_trip(read_table(spark, data_dir, "ledger"), f"{out_dir or new_run_dir(spark, 'ledger_csv')}/csv")
+
+
+def ledger_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the raw ledger and the master after all change batches hold a different number of times."""
+    master = replay_batches(spark, data_dir, new_run_dir(spark, "ledger_version_diff"), resume=False)
+    return version_difference(read_table(spark, data_dir, "ledger"), master, "Row_ID")

@@ -181,3 +181,13 @@ LEDGER_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     for c in ("Row_ID", "Order_ID", "Order_Date", "Ship_Date", "Ship_Mode", "Customer_ID", "Customer_Name",
               "Segment", "Country", "City", "State", "Postal_Code", "Region", "Product_ID", "Category",
               "Sub_Category", "Product_Name", "Sales", "Quantity", "Discount", "Profit"))
+
+LEDGER_SALES_LEVELS_SQL = """
+WITH l AS (SELECT DISTINCT ON (Row_ID) * FROM ledger),
+m AS (SELECT Order_ID, Region AS region, Category AS category, CASE WHEN isnan(Sales) THEN 0 ELSE Sales END AS s,
+             strftime(try_strptime(Order_Date, '%-m/%-d/%Y'), '%Y-%m') AS month FROM l)
+SELECT concat_ws(',', CASE WHEN grouping(region) = 0 THEN 'region' END, CASE WHEN grouping(category) = 0 THEN 'category' END,
+                 CASE WHEN grouping(month) = 0 THEN 'month' END) AS grouped_by,
+       region, category, month, coalesce(sum(s), 0) AS total_sales, count(DISTINCT Order_ID) AS orders
+FROM m GROUP BY CUBE (region, category, month)
+"""

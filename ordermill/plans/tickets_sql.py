@@ -60,3 +60,19 @@ SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day,
 FROM tickets GROUP BY 1, 2 ORDER BY 1, 2
 """
 TICKET_STREAM_GOLD_SQL = TICKET_GOLD_SQL
+
+# Pairs of an agent's tickets that were open at the same time.
+AGENT_TICKET_OVERLAPS_SQL = r"""
+WITH t AS (
+  SELECT DISTINCT agent_id, ticket_id, created_at AS since, created_at + to_minutes(minutes) AS until
+  FROM (SELECT *, regexp_extract(regexp_replace(resolution_time, '^\s+|\s+$', '', 'g'),
+                                 '(?i)^(\d+)\s*h\s*(\d+)\s*m\s*(\d+)\s*s', ['h', 'm', 's']) AS x,
+               TRY_CAST(x['h'] AS INTEGER) * 60 + TRY_CAST(x['m'] AS INTEGER) + (TRY_CAST(x['s'] AS BIGINT) >= 30)::INTEGER AS minutes
+        FROM tickets)
+  WHERE ticket_id <> '' AND agent_id <> '' AND minutes > 0
+)
+SELECT a.agent_id, a.ticket_id AS ticket_a, b.ticket_id AS ticket_b,
+       max(epoch_us(least(a.until, b.until)) - epoch_us(greatest(a.since, b.since))) / 60e6 AS overlap_minutes
+FROM t a JOIN t b ON a.agent_id = b.agent_id AND a.ticket_id < b.ticket_id AND a.since < b.until AND b.since < a.until
+GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ import pytest
 
 from result_compare import compare, duckdb_over
 from ordermill.plans import (catalog, catalog_sql, events, events_sql, invoices, invoices_sql, ledger, ledger_sql, orders, orders_sql,
-                             streams, tickets, tickets_sql, user_txns, user_txns_sql)
+                             streams, ticket_load, tickets, tickets_sql, user_txns, user_txns_sql)
 
 RAW_TABLES = ["shoppers", "products", "order_headers", "order_lines", "agents", "tickets", "ledger",
               "ledger_changes", "invoices", "listings", "user_txns", "events"]
@@ -95,6 +95,8 @@ CASES = [
     (tickets.ticket_status_counts, tickets_sql.TICKET_STATUS_COUNTS_SQL),
     (tickets.ticket_stage_counts, tickets_sql.TICKET_STAGE_COUNTS_SQL),
     (streams.ticket_daily_intake, tickets_sql.TICKET_DAILY_INTAKE_SQL),
+    (ticket_load.agent_ticket_overlaps, tickets_sql.AGENT_TICKET_OVERLAPS_SQL),
+    (ledger.ledger_sales_levels, ledger_sql.LEDGER_SALES_LEVELS_SQL),
     (events.purchase_last_view, events_sql.PURCHASE_LAST_VIEW_SQL),
     (events.event_bursts, events_sql.EVENT_BURSTS_SQL),
     (streams.event_sessions, events_sql.EVENT_SESSIONS_SQL),

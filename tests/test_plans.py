@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from ordermill.plans import catalog, ledger, orders, tickets, user_txns
+from ordermill.plans import catalog, events, ledger, orders, ticket_load, tickets, user_txns
 
 LAZY_QUERIES = [
     orders.revenue_by_category, orders.top_customers, orders.recent_monthly_orders,
@@ -22,6 +22,8 @@ LAZY_QUERIES = [
     ledger.top_ranked_customers, ledger.extreme_customers, ledger.ledger_upsert_audit,
     tickets.ticket_gold, tickets.ticket_stage_counts, tickets.team_lead_resolved_report,
     catalog.catalog_clean, user_txns.store_revenue, user_txns.busy_cities,
+    events.purchase_last_view, events.event_bursts, events.event_properties, ticket_load.agent_ticket_overlaps,
+    ledger.ledger_sales_levels,
 ]
 
 
