@@ -93,6 +93,21 @@ def test_leaks_with_scattered_edits(spark):
                for r in rows if r.doc_id >= 200)
 
 
+def test_short_items_inside_long_texts(spark):
+    """Items of one to four words are found wherever they stand in a row, and nowhere else."""
+    rng = random.Random(9)
+    items = {0: "a0", 1: "a1 b1", 2: "a2 b2 c2", 3: "a3 b3 c3 d3", 4: "a4 b4 c4 d4 e4 f4 g4 h4"}
+    docs = []
+    for i in range(300):
+        parts = [rng.choice(["x", "y z", "a1", "b1 a1", "a2 b2", "b2 c2", "a2 x b2 c2", "a3 b3 c3", "b3 c3 d3"]) for _ in range(60)]
+        parts[rng.randrange(60)] = items.get(rng.randrange(12), "x")
+        docs.append((i, " ".join(parts)))
+    found = {(r.doc_id, r.item_id) for r in contaminated(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()}
+    assert found == {(i, k) for i, text in docs for k, item in items.items() if f" {item} " in f" {text} "}
+
+
 def test_fingerprints_estimate_containment(spark, odd_docs):
     words = [f"w{i}" for i in range(8000)]
     pair = spark.createDataFrame([(" ".join(words), " ".join(words[:2000]))], "a string, b string") \
