@@ -30,8 +30,16 @@ FILTER_BITS = 1 << 26
 _WORD = 1 << 15
 
 
-def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` with the column ``_listed``: False only if ``doc_id`` is not in ``ids``.
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it if ``docs`` has such a column already."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _marked(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a new column, and its name: False only if ``doc_id`` is not in ``ids``.
 
     The filter is a bitmap over hashes of the ids. It is broadcast: its size is
     fixed, 8 MB, however many ids there are.
@@ -39,18 +47,20 @@ def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
     def place(i):
         return F.pmod(F.xxhash64(F.col(i).cast("long")), F.lit(FILTER_BITS))
 
+    part, held, listed = (unused(docs, name) for name in ("part", "bits", "listed"))
     bits = ids.filter("doc_id is not null").select(place("doc_id").alias("at")) \
-        .groupBy(F.floor(F.col("at") / _WORD).alias("_part")).agg(F.bitmap_construct_agg(F.col("at") % _WORD).alias("_bits"))
+        .groupBy(F.floor(F.col("at") / _WORD).alias(part)).agg(F.bitmap_construct_agg(F.col("at") % _WORD).alias(held))
     at = place("doc_id") % _WORD
-    byte = F.conv(F.hex(F.substring(F.col("_bits"), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    hit = F.floor(place("doc_id") / _WORD) == F.col("_part")
+    byte = F.conv(F.hex(F.substring(F.col(held), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    hit = F.floor(place("doc_id") / _WORD) == F.col(part)
     return docs.join(F.broadcast(bits), hit, "left") \
-        .withColumn("_listed", F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop("_part", "_bits")
+        .withColumn(listed, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop(part, held), listed
 
 
 def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``; hardly any other text is moved between executors."""
-    return _marked(docs, ids).filter("_listed").join(ids.select("doc_id").distinct(), "doc_id", "left_semi") \
+    marked, listed = _marked(docs, ids)
+    return marked.filter(F.col(listed)).join(ids.select("doc_id").distinct(), "doc_id", "left_semi") \
         .select(*docs.columns)
 
 
@@ -59,9 +69,9 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
     Hardly any text that is kept is moved between executors.
     """
-    marked = _marked(docs, dropped)
-    unsure = marked.filter("_listed").join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
-    return marked.filter("not _listed").select(*docs.columns).unionByName(unsure.select(*docs.columns))
+    marked, listed = _marked(docs, dropped)
+    unsure = marked.filter(F.col(listed)).join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
+    return marked.filter(~F.col(listed)).select(*docs.columns).unionByName(unsure.select(*docs.columns))
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -73,9 +83,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def per_text(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``keep(docs)``, where different texts that share a ``doc_id`` are told apart by ids of their own."""
+    """``keep(docs)``, where texts without a ``doc_id`` of their own are told apart by other ids.
+
+    These are different texts that share an id, and texts without one.
+    """
     repeated = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
     repeated = stored(repeated.select("doc_id"), "shared-ids")
-    again = among(docs, repeated).withColumn("_shared_id", F.col("doc_id")).withColumn("doc_id", F.xxhash64("doc_id", "text"))
-    single = without(docs, repeated).withColumn("_shared_id", F.col("doc_id"))
-    return keep(single.unionByName(again)).withColumn("doc_id", F.col("_shared_id")).drop("_shared_id")
+    given = unused(docs, "given_id")
+    unclear = among(docs, repeated).unionByName(docs.filter("doc_id is null")) \
+        .withColumn(given, F.col("doc_id")).withColumn("doc_id", F.xxhash64("doc_id", "text"))
+    single = without(docs.filter("doc_id is not null"), repeated).withColumn(given, F.col("doc_id"))
+    return keep(single.unionByName(unclear)).withColumn("doc_id", F.col(given)).drop(given)
