@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,13 +51,18 @@ def tokenizer_json(spark: SparkSession, rank_file: str) -> str:
                   "end_of_word_suffix": None, "fuse_unk": False, "byte_fallback": False, "ignore_merges": False,
                   "vocab": {shown[token]: rank for token, rank in ranks.items()}, "merges": merges}})
 
+#: Distinct chunks of text that a task remembers, and bytes of text that it handles at once.
+REMEMBERED, SLICE_BYTES = 200_000, 1 << 20
+
 
 class ByteBpe:
     """Encoder and decoder of one task."""
 
     def __init__(self, description: str):
+        # A task has one core; the library's threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(description)
-        self.encode = ChunkEncoder(self.tokenizer)
+        self.encode = ChunkEncoder(self.tokenizer, remembered=REMEMBERED)
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         vocabulary = self.tokenizer.get_vocab()
         tokens = [b""] * (max(vocabulary.values()) + 1)
@@ -99,7 +105,7 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ByteBpe(description)
         for batch in batches:
-            for at, texts in W.slices(batch.column(1)):
+            for at, texts in W.slices(batch.column(1), SLICE_BYTES):
                 ids, first = codec.encode(texts)
                 starts, ends = codec.spans(texts, ids, first)
                 lists = [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(x, pa.int32()))
@@ -139,7 +145,7 @@ def round_trip(docs: DataFrame, rank_file: str, keep_ids: bool = False) -> DataF
         from hashlib import sha256
         codec = ByteBpe(description)
         for batch in batches:
-            for at, texts in W.slices(batch.column(1)):
+            for at, texts in W.slices(batch.column(1), SLICE_BYTES):
                 ids, first = codec.encode(texts)
                 data, offsets = W.text_bytes(texts)
                 back = codec.decode_bytes(ids)

@@ -82,8 +82,8 @@ class ChunkEncoder:
     ``folds`` says that the tokenizer lower-cases texts and drops white space.
     """
 
-    def __init__(self, tokenizer: Tokenizer, folds: bool = False):
-        self.tokenizer, self.folds, self.known = tokenizer, folds, {}
+    def __init__(self, tokenizer: Tokenizer, folds: bool = False, remembered: int = REMEMBERED):
+        self.tokenizer, self.folds, self.remembered, self.known = tokenizer, folds, remembered, {}
         # A word that is split no further needs the merges only; both tokenizers share them in memory.
         self.merger = Tokenizer(tokenizer.model)
         self.merger.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
@@ -147,7 +147,7 @@ class ChunkEncoder:
         keys = found.dictionary.to_pylist()
         where = np.empty(len(keys), dtype=np.int64)
         where[number[::-1]] = np.arange(len(number))[::-1]
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         new = [i for i, key in enumerate(keys) if key not in self.known]
         if new:
