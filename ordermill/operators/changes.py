@@ -75,6 +75,26 @@ def upsert(target: DataFrame, source: DataFrame, key: str, update_cols: Sequence
     return kept.unionByName(inserts)
 
 
+def changed_only(target: DataFrame, source: DataFrame, key: str, update_cols: Sequence[str],
+                 insert_cols: Sequence[str]) -> DataFrame:
+    """The rows of ``upsert`` that ``source`` updates or inserts, with what they were before.
+
+    ``old`` holds the former ``update_cols`` and is NULL for inserted rows.
+    ``target`` is read once and only rows with a key of ``source`` are joined.
+    """
+    met = target.join(source.select(key), key, "left_semi").withColumn("old", F.struct(*update_cols)).alias("t")
+    new = source.select(key, *(c for c in insert_cols if c != key)).alias("s")
+
+    def value(c: str) -> Column:
+        if c in update_cols:
+            return F.col(f"s.{c}")
+        return F.when(F.col("t.old").isNull(), F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) if c in insert_cols else F.col(f"t.{c}")
+
+    return new.join(met, F.col(f"s.{key}") == F.col(f"t.{key}"), "left") \
+        .select(F.col(f"s.{key}"), *(value(c).cast(target.schema[c].dataType).alias(c) for c in target.columns if c != key),
+                "t.old").select(*target.columns, "old")
+
+
 def upsert_audit(target: DataFrame, batch: PreparedBatch, merged: DataFrame, key: str) -> DataFrame:
     """One row: rows updated, inserted, untouched and quarantined, final count, repeated keys."""
     applied_keys = batch.applied.select(key)

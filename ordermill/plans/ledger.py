@@ -13,16 +13,17 @@ import logging
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermill.functions import exact, money
-from ordermill.operators.changes import normalize_star, prepare_batch, upsert, upsert_audit
+from ordermill.operators.changes import changed_only, normalize_star, prepare_batch, upsert, upsert_audit
 from ordermill.operators.clean import distinct_rows, fill_by_type
 from ordermill.operators.constraints import check_foreign_key
 from ordermill.operators.profile import duplicate_keys, null_counts
 from ordermill.operators.ranking import global_rank, rank_at_most, rank_within, top_k
 from ordermill.operators.relational import above_average_rows, sanitize_names
 from ordermill.session import new_run_dir
-from ordermill.sources import count_written, read_table, replace_table, write_csv
+from ordermill.sources import RAW_SCHEMAS, count_written, read_table, replace_table, write_csv
 
 log = logging.getLogger(__name__)
 
@@ -134,20 +135,45 @@ def ledger_upsert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_audit(master, batch, merged, "Row_ID")
 
 
+def changed_rows(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All master rows that change batches updated or inserted, by ``batch_id``.
+
+    ``old`` holds what the row's ``CHANGE_UPDATE_COLUMNS`` were before, and is
+    NULL for inserted rows.
+    """
+    master = RAW_SCHEMAS["ledger"]
+    old = T.StructType([master[c] for c in CHANGE_UPDATE_COLUMNS])
+    schema = T.StructType([*master, T.StructField("old", old), T.StructField("batch_id", T.IntegerType())])
+    try:
+        return spark.read.schema(schema).parquet(f"{state_dir}/changed")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def master_before(spark: SparkSession, state_dir: str, batch_id: int | None = None) -> DataFrame:
+    """The master before a change batch, or after all: rows as stored first, in place of which the latest changed ones count."""
+    changed = changed_rows(spark, state_dir).drop("old")
+    if batch_id is not None:
+        changed = changed.filter(F.col("batch_id") < batch_id)
+    latest = changed.groupBy("Row_ID").agg(F.max("batch_id").alias("batch_id"))
+    return spark.read.schema(RAW_SCHEMAS["ledger"]).parquet(f"{state_dir}/master").join(latest, "Row_ID", "left_anti") \
+        .unionByName(changed.join(latest, ["Row_ID", "batch_id"], "left_semi").drop("batch_id"))
+
+
 def replay_batches(spark: SparkSession, data_dir: str, state_dir: str,
                    stop_after: int | None = None, resume: bool = True, audit: bool = False) -> DataFrame:
     """Apply every change batch in ``batch_id`` order, resuming after the last one applied.
 
-    After each batch the master is written to ``state_dir/master_<id>`` and the
-    batch id is appended to ``state_dir/progress``; a restart reads the
-    progress, starts from the newest stored master and skips the batches
-    already applied. Writing each version also cuts the plan lineage, so the
-    plan size does not grow with the number of batches. ``stop_after`` ends
-    the run after that batch id (a planned stop; running again resumes).
+    ``state_dir/master`` is the cleaned ledger and is written once. A batch only
+    writes the rows that it touches, to ``state_dir/changed/batch_id=<id>``, and
+    then its id to ``state_dir/progress``; a restart skips the batches already
+    applied and replaces what a broken off one left. ``stop_after`` ends the run
+    after that batch id (a planned stop; running again resumes).
     ``resume=False`` starts from scratch without looking for progress (for a
     folder known to be new). With ``audit`` each batch's merge audit is
-    written to ``state_dir/audit/batch_id=<id>`` (replaced if the batch is
-    applied again after a restart).
+    written to ``state_dir/audit/batch_id=<id>``.
     """
     changes = read_table(spark, data_dir, "ledger_changes")
     batch_ids = sorted(r.batch_id for r in changes.select("batch_id").distinct().collect())
@@ -158,33 +184,35 @@ def replay_batches(spark: SparkSession, data_dir: str, state_dir: str,
         except AnalysisException:
             done = None
     if done is None:
-        master = clean_store(spark, data_dir, f"{state_dir}/master_0")
-    else:
-        master = spark.read.parquet(f"{state_dir}/master_{done}")
+        clean_store(spark, data_dir, f"{state_dir}/master")
     for batch_id in batch_ids:
         if done is not None and batch_id <= done:
             continue
-        batch, merged = merge_batch(master, changes, batch_id)
-        stored = replace_table(merged, f"{state_dir}/master_{batch_id}")
+        master = master_before(spark, state_dir, batch_id)
+        batch = prepare_batch(changes.filter(F.col("batch_id") == batch_id), "Row_ID")
+        changed_only(master, batch.applied, "Row_ID", CHANGE_UPDATE_COLUMNS, CHANGE_INSERT_COLUMNS) \
+            .write.mode("overwrite").parquet(f"{state_dir}/changed/batch_id={batch_id}")
         if audit:
-            (upsert_audit(master, batch, stored, "Row_ID").write.mode("overwrite")
+            (upsert_audit(master, batch, master_before(spark, state_dir, batch_id + 1), "Row_ID").write.mode("overwrite")
              .parquet(f"{state_dir}/audit/batch_id={batch_id}"))
-        master = stored
         spark.createDataFrame([(batch_id,)], "batch_id int").write.mode("append").parquet(f"{state_dir}/progress")
         log.info("applied ledger change batch %s", batch_id)
         if stop_after is not None and batch_id >= stop_after:
             break
-    return master
+    return master_before(spark, state_dir)
+
+
+AUDIT = ("batch_id int, rows_updated bigint, rows_inserted bigint, rows_untouched bigint, rows_quarantined bigint, "
+         "final_count bigint, duplicate_keys bigint")
 
 
 def ledger_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per change batch of the full replay: rows updated, inserted, untouched and quarantined."""
     state = new_run_dir(spark, "ledger_replay_audit")
     replay_batches(spark, data_dir, state, resume=False, audit=True)
-    return (spark.read.parquet(f"{state}/audit")
-            .select(F.col("batch_id").cast("int"), "rows_updated", "rows_inserted", "rows_untouched",
-                    "rows_quarantined", "final_count", "duplicate_keys")
-            .orderBy("batch_id"))
+    if changed_rows(spark, state).isEmpty():
+        return spark.createDataFrame([], AUDIT)
+    return spark.read.schema(AUDIT).parquet(f"{state}/audit").select(*T.StructType.fromDDL(AUDIT).names).orderBy("batch_id")
 
 
 def ledger_batches_replay(spark: SparkSession, data_dir: str) -> DataFrame:

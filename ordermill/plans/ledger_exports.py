@@ -5,40 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.operators.changes import prepare_batch
 from ordermill.operators.difference import version_difference
-from ordermill.plans.ledger import CHANGE_INSERT_COLUMNS, CHANGE_UPDATE_COLUMNS, replay_batches
+from ordermill.plans.ledger import CHANGE_INSERT_COLUMNS, CHANGE_UPDATE_COLUMNS, changed_rows, replay_batches
 from ordermill.session import new_run_dir
-from ordermill.sources import CSV_OPTIONS, count_written, read_table
+from ordermill.sources import CSV_OPTIONS, count_written, read_table, replace_table
 
 #: Rows of one CSV file at most: a file with line breaks inside its text is read by one task.
 CSV_FILE_ROWS = 500_000
 
 
-def batch_feed(before: DataFrame, after: DataFrame, keys: DataFrame) -> DataFrame:
-    """What a batch with ``keys`` inserted into or changed in the master, row by row."""
-    old = before.join(keys, "Row_ID", "left_semi") \
-        .select("Row_ID", F.struct(*CHANGE_UPDATE_COLUMNS).alias("old"))
-    changed = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in sorted(CHANGE_UPDATE_COLUMNS)])
-    return after.join(keys, "Row_ID", "left_semi").select(*CHANGE_INSERT_COLUMNS).join(old, "Row_ID", "left") \
-        .select("Row_ID", F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change_type"),
-                F.when(F.col("old").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(changed))
-                .alias("changed_columns"), *[c for c in CHANGE_INSERT_COLUMNS if c != "Row_ID"])
+def change_feed(changed: DataFrame) -> DataFrame:
+    """What batches inserted into or altered in the master, row by row, from rows with their ``old`` values."""
+    altered = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in sorted(CHANGE_UPDATE_COLUMNS)])
+    new = F.col("old").isNull()
+    return changed.select("batch_id", "Row_ID", F.when(new, "insert").otherwise("update").alias("change_type"),
+                          F.when(new, F.array().cast("array<string>")).otherwise(F.array_compact(altered)).alias("changed_columns"),
+                          *[c for c in CHANGE_INSERT_COLUMNS if c != "Row_ID"])
 
 
 def ledger_change_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply all change batches, store what each inserted or altered, and return it."""
     out_dir = out_dir or new_run_dir(spark, "ledger_change_feed")
     replay_batches(spark, data_dir, f"{out_dir}/state", resume=False)
-    changes = read_table(spark, data_dir, "ledger_changes")
-    before = spark.read.parquet(f"{out_dir}/state/master_0")
-    for batch_id in sorted(r.batch_id for r in spark.read.parquet(f"{out_dir}/state/progress").collect()):
-        after = spark.read.parquet(f"{out_dir}/state/master_{batch_id}")
-        keys = prepare_batch(changes.filter(F.col("batch_id") == batch_id), "Row_ID").applied.select("Row_ID")
-        batch_feed(before, after, keys).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out_dir}/feed")
-        before = after
-    return spark.read.parquet(f"{out_dir}/feed").select("batch_id", "Row_ID", "change_type", "changed_columns",
-                                                        *[c for c in CHANGE_INSERT_COLUMNS if c != "Row_ID"])
+    return replace_table(change_feed(changed_rows(spark, f"{out_dir}/state")), f"{out_dir}/feed")
 
 
 def csv_round_trip(table: DataFrame, path: str) -> DataFrame:

@@ -54,3 +54,16 @@ def test_published_prices(spark, sf001):
     audit = catalog.catalog_price_audit(spark, sf001)
     assert audit.count() == read_table(spark, sf001, "listings").filter("product_id is not null").count()
     assert audit.filter("abs(difference) < 1").count() > 0
+
+
+def test_no_change_batches(spark, sf001, scratch):
+    for name in ("ledger", "ledger_changes"):
+        read_table(spark, sf001, name).limit(50 if name == "ledger" else 0).write.parquet(f"{scratch}/{name}.parquet")
+    assert ledger.ledger_batches_replay(spark, scratch).count() == 50
+    assert ledger_exports.ledger_change_feed(spark, scratch).count() == ledger.ledger_replay_audit(spark, scratch).count() == 0
+
+
+def test_a_batch_writes_only_rows_that_it_touches(spark, sf001, scratch):
+    ledger.replay_batches(spark, sf001, scratch, resume=False)
+    changes = read_table(spark, sf001, "ledger_changes").select("batch_id", "Row_ID").distinct()
+    assert ledger.changed_rows(spark, scratch).join(changes, ["batch_id", "Row_ID"], "left_anti").isEmpty()

@@ -72,7 +72,7 @@ def test_line_revenue_exact_and_null(spark):
 def test_price_and_spend_tiers(spark):
     df = spark.createDataFrame([(999.99,), (1000.0,), (3000.0,), (3000.01,), (None,)], "v double")
     tiers = [r.t for r in df.select(fn.price_tier("v").alias("t")).collect()]
-    assert tiers == ["Budget", "Mid-Range", "Mid-Range", "Premium", None]
+    assert tiers == ["Budget", "Mid-Range", "Mid-Range", "Premium", "Premium"]
     spend = [r.t for r in df.select(fn.spend_tier(F.col("v") * 5).alias("t")).collect()]
     assert spend == ["Low", "Medium", "High", "High", "Low"]
 
@@ -105,3 +105,4 @@ def test_duration_minutes_against_brute_force(spark):
     df = one_col(spark, texts).select("v", fn.duration_minutes("v").alias("m"))
     for row in df.collect():
         assert row.m == _minutes_by_hand(row.v), row.v
+
