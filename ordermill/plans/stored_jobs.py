@@ -24,11 +24,10 @@ log = logging.getLogger(__name__)
 def _store_clean(spark: SparkSession, data_dir: str, source: str, clean, out_dir: str | None) -> DataFrame:
     """Write ``clean(raw)`` to ``<out_dir>/table`` and the rows it dropped as repeats to ``<out_dir>/dropped``."""
     out_dir = out_dir or new_run_dir(spark, f"clean_{source}")
-    read = Observation(f"read_{source}")
     raw = read_table(spark, data_dir, source)
     written = count_written(clean(raw), f"{out_dir}/table")
-    raw.observe(read, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
-    _report(spark, out_dir, {"duplicates": read.get["rows"] - written})
+    # Parquet tells the number of rows without a scan of its columns.
+    _report(spark, out_dir, {"duplicates": raw.count() - written})
     return spark.read.parquet(f"{out_dir}/table")
 
 
