@@ -1,5 +1,7 @@
 """DataFrame operators: profiling, constraints, cleaning, joins, ranking and table changes."""
 
-from ordermill.operators import aggregate, changes, clean, constraints, profile, ranking, relational
+from ordermill.operators import (aggregate, changes, clean, constraints, difference, intervals, profile, ranking, relational,
+                                 timeline)
 
-__all__ = ["aggregate", "changes", "clean", "constraints", "profile", "ranking", "relational"]
+__all__ = ["aggregate", "changes", "clean", "constraints", "difference", "intervals", "profile", "ranking", "relational",
+           "timeline"]

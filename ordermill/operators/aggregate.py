@@ -27,12 +27,6 @@ def group_totals(df: DataFrame, keys: Sequence[str], col: str, count_col: str =
             .orderBy(F.desc(total_col)))
 
 
-def group_stats(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Mean, min and max of ``col`` per group."""
-    v = F.col(col)
-    return df.groupBy(*keys).agg(F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max"))
-
-
 def groups_having(df: DataFrame, keys: Sequence[str], measure: Column, above, name: str = "measure") -> DataFrame:
     """Groups whose unrounded ``measure`` is strictly above ``above`` (SQL ``HAVING``)."""
     return df.groupBy(*keys).agg(measure.alias(name)).filter(F.col(name) > above)
@@ -44,11 +38,6 @@ def status_pivot(df: DataFrame, col: str, value: str, yes: str, no: str) -> Data
     return df.agg(F.count_if(hit).cast("bigint").alias(yes), F.count_if(~hit).cast("bigint").alias(no))
 
 
-def sort_rows(df: DataFrame, *keys: Column) -> DataFrame:
-    """Sort by several keys with mixed directions (a range-partitioned global sort)."""
-    return df.orderBy(*keys)
-
-
 def preview(df: DataFrame, n: int, order_by: Sequence[Column], last: bool = False) -> DataFrame:
     """First ``n`` rows in ``order_by``, or the last ``n`` (shown in the same order)."""
     if not last:

@@ -18,19 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """All columns, or the chosen ones (pruned down to the scan)."""
-    return df if cols is None else df.select(*cols)
-
-
-def filter_rows(df: DataFrame, *conds: Column) -> DataFrame:
-    """Keep rows meeting every condition (AND)."""
-    out = df
-    for c in conds:
-        out = out.filter(c)
-    return out
-
-
 def filter_between(df: DataFrame, col: str, lo, hi, **equals) -> DataFrame:
     """Inclusive range on ``col`` plus exact-equality segment filters; NULL fails."""
     out = df.filter(F.col(col).between(lo, hi))
@@ -49,16 +36,6 @@ def period_condition(col: str | Column, start: dt.date | str, end: dt.date | str
     return (c >= start_ts) & (c < F.to_timestamp(upper))
 
 
-def filter_period(df: DataFrame, col: str, start, end, inclusive: bool = True) -> DataFrame:
-    """Rows whose ``col`` lies in ``[start, end]`` by calendar day (or ``[start, end)``)."""
-    return df.filter(period_condition(col, start, end, inclusive))
-
-
-def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Rows whose ``col`` is one of ``values``."""
-    return df.filter(F.col(col).isin(list(values)))
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str], drop: Sequence[str] = ()) -> DataFrame:
     """Rename columns and drop others."""
     return df.withColumnsRenamed(dict(mapping)).drop(*drop)
@@ -87,44 +64,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if fits else df
 
 
-def enrich(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str],
-           max_lookup_rows: int = 1_000_000) -> DataFrame:
-    """Inner join to a lookup table, broadcast when its size is within bound."""
-    return facts.join(broadcast_if_small(lookup, max_lookup_rows), on, "inner")
-
-
-def drop_orphans(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
-    """Semi join: keep child rows whose key exists in ``parent``."""
-    return child.join(parent.select(on), on, "left_semi")
-
-
-def carry_over(later: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
-    """Anti join: drop rows of ``later`` whose ``key`` appears in ``earlier``."""
-    return later.join(earlier.select(key), key, "left_anti")
-
-
-def combine_batches(*frames: DataFrame) -> DataFrame:
-    """UNION ALL by column name; repeated rows stay."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def reconcile(left: DataFrame, right: DataFrame, on: str, left_key: str, right_key: str) -> DataFrame:
-    """Full outer join on ``on`` keeping only unmatched rows, tagged by side.
-
-    Returns ``on``, ``left_key``, ``right_key`` and ``side`` (``left_only`` or
-    ``right_only``); matched pairs do not appear.
-    """
-    l = left.select(on, left_key).withColumn("_l", F.lit(True))
-    r = right.select(on, right_key).withColumn("_r", F.lit(True))
-    joined = l.join(r, on, "full")
-    return (joined.filter(F.col("_l").isNull() | F.col("_r").isNull())
-            .withColumn("side", F.when(F.col("_r").isNull(), "left_only").otherwise("right_only"))
-            .drop("_l", "_r"))
-
-
 def above_average_rows(df: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` is strictly above the mean over all rows.
 
