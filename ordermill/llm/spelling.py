@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,7 +110,7 @@ def neighbourhood(symbols: np.ndarray) -> np.ndarray:
                                  inserted.reshape(len(symbols), -1)], axis=1))
 
 
-def _neighbours(known: np.ndarray):
+def _neighbours(known: Broadcast):
     """Function for ``mapInArrow``: each word with the keys around it that ``known``, a bitmap, may hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,6 +141,18 @@ def _bitmap(vocabulary: DataFrame) -> np.ndarray:
     return bits
 
 
+def meetings(vocabulary: DataFrame, known: Broadcast) -> DataFrame:
+    """Each ``word`` with every ``other`` that its neighbourhood meets, if they are equal or one edit apart (``edits``).
+
+    Both sides are shuffled: a neighbourhood is many times larger than the
+    files it comes from, by which Spark would choose to broadcast it.
+    """
+    around = vocabulary.select("word").mapInArrow(_neighbours(known), "word string, key long")
+    others = vocabulary.select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
+    return around.join(others.hint("merge"), "key") \
+        .withColumn("edits", F.levenshtein("word", "other", 1)).filter("edits >= 0")
+
+
 def _roots(forms: DataFrame) -> DataFrame:
     """The last word that each ``word`` reaches over ``form``, as ``root``.
 
@@ -149,7 +162,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     reached = forms.select("word", F.col("form").alias("root"))
     while True:
         onward = reached.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        moved = stored(reached.join(onward, "root", "left")
+        moved = stored(reached.join(onward.hint("merge"), "root", "left")
                        .select("word", F.coalesce("further", "root").alias("root"),
                                F.col("further").isNotNull().alias("moved")), "spelling-roots")
         reached = moved.select("word", "root")
@@ -177,9 +190,7 @@ def spelling_variants(docs: DataFrame, min_length: int = 5, min_count: int = 3,
     vocabulary = stored(count_words(docs, min_length).filter(F.col("n") >= min_count)
                         .mapInArrow(_reduced, "word string, n long, key long"), "vocabulary")
     known = docs.sparkSession.sparkContext.broadcast(_bitmap(vocabulary))
-    around = vocabulary.select("word").mapInArrow(_neighbours(known), "word string, key long")
-    met = around.join(vocabulary.select("key", F.col("word").alias("other"), F.col("n").alias("other_n")), "key") \
-        .withColumn("edits", F.levenshtein("word", "other", 1)).filter("edits >= 0")
+    met = meetings(vocabulary, known)
     # A word also meets itself, which gives its own count and a row to words that stand alone.
     near = F.col("edits") == 1
     best = F.min(F.when(near, F.struct((-F.col("other_n")).alias("less"), F.col("other").alias("form"))))
@@ -189,5 +200,5 @@ def spelling_variants(docs: DataFrame, min_length: int = 5, min_count: int = 3,
     table = stored(found.select("word", "n", "n_near", F.when(follows, F.col("best.form")).alias("form"),
                                 F.when(follows, -F.col("best.less")).alias("form_n")), "spelling-forms")
     roots = _roots(table.filter("form is not null"))
-    return table.join(roots, "word", "left") \
+    return table.join(roots.hint("merge"), "word", "left") \
         .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

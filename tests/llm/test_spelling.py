@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from odd_documents import no_docs, odd_docs  # fixtures
-from ordermill.llm.spelling import neighbourhood, spelling_variants
+from ordermill.llm.spelling import meetings, neighbourhood, spelling_variants
+from test_plans import plan_text
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -59,6 +60,16 @@ def test_odd_and_empty_tables(spark, odd_docs, no_docs):
         spelling_variants(no_docs, times=1)
 
 
+def test_vocabulary_is_not_broadcast(spark):
+    """No join sends words or their neighbourhoods through one process, however small their files are."""
+    vocabulary = spark.createDataFrame([("abcde", 3, 1)], "word string, n long, key long")
+    known = spark.sparkContext.broadcast(np.zeros(1 << 23, dtype=np.uint8))
+    docs = spark.createDataFrame([("abcde abcde abcde",)], "text string")
+    for joined in (meetings(vocabulary, known), spelling_variants(docs)):
+        text = plan_text(joined)
+        assert "SortMergeJoin" in text and "BroadcastExchange" not in text
+
+
 def test_neighbourhoods_hold_all_single_edits():
     """Two reduced words one edit apart stand in each other's neighbourhood."""
     rng = np.random.default_rng(5)
