@@ -35,8 +35,6 @@ PAIRS = [1, 2]
 SHORT = 5
 #: Bits of the bitmap that dismisses word positions; a power of two.
 BITMAP_BITS = 1 << 27
-#: Common triples are told from one in so many documents; which ones are chosen changes the effort, not the result.
-COUNTED = 16
 #: Passage words that are aligned together.
 CELLS = 1_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -151,6 +149,12 @@ def _counts(bitmap: np.ndarray, short: list[int]):
     return run
 
 
+def seed_counts(docs: DataFrame, runs: DataFrame, short: list[int]) -> DataFrame:
+    """How often each possible seed (``run``) stands in all texts, as ``n``."""
+    return docs.select("text").mapInArrow(_counts(_bitmap(runs), short), "run long, n long") \
+        .groupBy("run").agg(F.sum("n").alias("n"))
+
+
 def _passages(bitmap: np.ndarray, margin: int, short: list[int]):
     """Function for ``mapInArrow``: (doc_id, text) to the passages around possible seeds."""
 
@@ -258,11 +262,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = CONTAMINA
         .select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # Different texts may share an item_id; each has its own places.
     runs = items.select("item_id", F.xxhash64("item").alias("version"), "needed", "shared", F.inline("seeds"))
-    frequency = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(COUNTED)) == 0).select("text") \
-        .mapInArrow(_counts(_bitmap(runs), short), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
     place = ["item_id", "version", "place"]
     rarest = Window.partitionBy("item_id", "version").orderBy("n", "place")
-    chosen = runs.join(frequency, "run", "left").groupBy(*place, "needed").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")) \
+    chosen = runs.join(seed_counts(docs, runs, short), "run", "left").groupBy(*place, "needed") \
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")) \
         .withColumn("rank", F.row_number().over(rarest)).filter("rank <= needed")
     seeds = stored(runs.join(chosen.select(*place), place).select("run", "item_id", "place", "shared").distinct(), "seeds")
     # An alignment that scores enough spans no more words of a document than this.

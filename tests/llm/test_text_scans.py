@@ -5,11 +5,16 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from odd_documents import no_docs, odd_docs  # fixtures
-from ordermill.llm.decontamination import contaminated
+from ordermill.llm.decontamination import _keys, contaminated, seed_counts
 from ordermill.llm.fingerprints import containment, likeness, merged, sketch
 from ordermill.llm.licenses import scan_licenses
+from ordermill.llm.toxicity import SEPARATORS
 from ordermill.llm.url_rules import judge_urls
+from ordermill.llm.words import words_of
 from pyspark.sql import functions as F
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -108,6 +113,14 @@ def test_short_items_inside_long_texts(spark):
     assert found == {(i, k) for i, text in docs for k, item in items.items() if f" {item} " in f" {text} "}
 
 
+def test_seeds_are_counted_in_all_documents(spark):
+    texts = ["one two"] * 50
+    (seed,) = [int(k) for _, _, keys in _keys(words_of(pa.array(texts[:1]), SEPARATORS), []) for k in keys.view(np.int64)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    counts = seed_counts(docs, spark.createDataFrame([(seed,)], "run long"), [])
+    assert [tuple(r) for r in counts.collect()] == [(seed, 50)]
+
+
 def test_fingerprints_estimate_containment(spark, odd_docs):
     words = [f"w{i}" for i in range(8000)]
     pair = spark.createDataFrame([(" ".join(words), " ".join(words[:2000]))], "a string, b string") \
