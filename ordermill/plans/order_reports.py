@@ -192,19 +192,27 @@ def bought_together(lines: DataFrame, products: DataFrame, k: int = 10) -> DataF
     collapsed to (order, product, line count); the self-join then pairs
     distinct products of an order and weights each pair by the product of the
     line counts, which gives the same totals as pairing every line.
+
+    Lines are dealt out by order before that, and pairs by name before they
+    are added up. Cleaning, pairing and adding up then never share the memory
+    of one task.
     """
-    matched = lines.select("order_id", "product_id").join(products.select("product_id"), "product_id")
-    per_order = matched.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("_n"))
-    a = per_order.select("order_id", F.col("product_id").alias("_a"), F.col("_n").alias("_na"))
-    b = per_order.select("order_id", F.col("product_id").alias("_b"), F.col("_n").alias("_nb"))
+    # With a number, adaptive execution does not merge partitions until a task needs gigabytes. It differs from the
+    # session's, as Spark drops a shuffle that would deal rows out just as the one before.
+    partitions = 2 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = products.select("product_id", "product_name")
+    per_order = (lines.select("order_id", "product_id").join(named, "product_id")
+                 .repartition(partitions, "order_id")
+                 .groupBy("order_id", "product_id", "product_name").agg(F.count(F.lit(1)).alias("_n")))
+    a = per_order.select("order_id", F.col("product_id").alias("_a"), F.col("product_name").alias("product_a"),
+                         F.col("_n").alias("_na"))
+    b = per_order.select("order_id", F.col("product_id").alias("_b"), F.col("product_name").alias("product_b"),
+                         F.col("_n").alias("_nb"))
     pairs = (a.join(b, "order_id").filter(F.col("_a") < F.col("_b"))
-             .groupBy("_a", "_b").agg(F.sum(F.col("_na") * F.col("_nb")).alias("_c")))
-    names = products.select("product_id", "product_name")
-    named = (pairs.join(names.select(F.col("product_id").alias("_a"), F.col("product_name").alias("product_a")), "_a")
-             .join(names.select(F.col("product_id").alias("_b"), F.col("product_name").alias("product_b")), "_b")
-             .groupBy("product_a", "product_b")
-             .agg(F.sum("_c").cast("bigint").alias("times_bought_together")))
-    return top_k(named, k, F.desc("times_bought_together"), F.asc("product_a"), F.asc("product_b"))
+             .select("product_a", "product_b", (F.col("_na") * F.col("_nb")).alias("_c"))
+             .repartition(partitions, "product_a", "product_b")
+             .groupBy("product_a", "product_b").agg(F.sum("_c").cast("bigint").alias("times_bought_together")))
+    return top_k(pairs, k, F.desc("times_bought_together"), F.asc("product_a"), F.asc("product_b"))
 
 
 def running_revenue_by_region(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -67,3 +67,10 @@ def test_global_ranking_has_no_single_partition_window(spark, sf001):
     # Windows over customer rows are partitioned by value range; only the
     # per-range table (one row per range) is ranked without a partition.
     assert all("windowspecdefinition(_range" in args for args in row_windows)
+
+
+def test_pairs_of_products_have_tasks_of_their_own(spark, sf001):
+    """Orders are dealt out again before their products are paired, and the pairs before they are added up."""
+    text = plan_text(orders.bought_together(spark, sf001))
+    dealt = [line for line in text.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert any("(order_id" in line for line in dealt) and any("(product_a" in line for line in dealt)
