@@ -110,12 +110,13 @@ class ChunkEncoder:
         for i, chunk in enumerate(chunks):
             word = chunk[1:] if chunk[:1] == b" " else chunk
             if word.isalpha():
-                words.append((i, chunk))
+                words.append((i, word if self.folds else chunk))
                 continue
             text = chunk.decode("utf-8", "replace")
             shown = text.lower() if self.folds else text
-            if shown.removeprefix(" ").isalpha() and max(text) <= LAST_LATIN:
-                words.append((i, shown.encode()))
+            bare = shown.removeprefix(" ")
+            if bare.isalpha() and max(text) <= LAST_LATIN:
+                words.append((i, (bare if self.folds else shown).encode()))
             else:
                 whole.append((i, text))
         if whole:

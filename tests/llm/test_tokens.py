@@ -51,6 +51,7 @@ def test_byte_bpe_equals_the_library(codec, texts):
 @settings(max_examples=300, deadline=None)
 @given(TEXTS)
 @example(["İ.", "aİ!b İ İ1 .İ"])
+@example(["  B", "a  b", "  é"])
 def test_word_bpe_equals_the_library(word_encoder, texts):
     ids, first = word_encoder(pa.array(texts))
     for i, text in enumerate(texts):
