@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.profile import duplicate_keys
+from ordermill.operators.relational import same_text
 
 
 def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -52,10 +55,14 @@ def apply_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 
 def _broken(rules: Mapping[str, Column]) -> Column:
-    flags = [F.when(~F.coalesce(cond, F.lit(True)), F.lit(name)) for name, cond in rules.items()]
-    if not flags:
-        return F.array().cast("array<string>")
-    return F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull()))
+    none = F.array().cast("array<string>")
+    if not rules:
+        return none
+    holds = {name: F.coalesce(cond, F.lit(True)) for name, cond in rules.items()}
+    flags = [F.when(~held, F.lit(name)) for name, held in holds.items()]
+    # Spark interprets functions over arrays row by row; rows that keep all rules are spared them.
+    return F.when(reduce(and_, holds.values()), none) \
+        .otherwise(F.array_sort(F.filter(F.array(*flags), lambda x: x.isNotNull())))
 
 
 @dataclass
@@ -91,7 +98,9 @@ def flag_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
         marker = f"_fk{i}"
         parent_keys = (fk.parent.select(F.col(fk.parent_column).alias(f"_pk{i}")).distinct()
                        .withColumn(marker, F.lit(True)))
-        out = out.join(parent_keys, out[fk.column] == parent_keys[f"_pk{i}"], "left").drop(f"_pk{i}")
+        child, parent = out[fk.column], parent_keys[f"_pk{i}"]
+        text = dict(out.dtypes)[fk.column] == dict(parent_keys.dtypes)[f"_pk{i}"] == "string"
+        out = out.join(parent_keys, same_text(child, parent) if text else child == parent, "left").drop(f"_pk{i}")
         rules[f"foreign_key:{fk.column}"] = F.col(fk.column).isNull() | F.col(marker).isNotNull()
     out = out.withColumn("broken_rules", _broken(rules))
     out = out.drop(*[f"_fk{i}" for i in range(len(spec.foreign_keys))])

@@ -36,6 +36,15 @@ def period_condition(col: str | Column, start: dt.date | str, end: dt.date | str
     return (c >= start_ts) & (c < F.to_timestamp(upper))
 
 
+def same_text(a: Column, b: Column) -> Column:
+    """``a = b`` as a join condition for large text ids.
+
+    Ids often begin alike, and then Spark must compare them byte by byte to
+    sort both sides. With their hashes as the first key it hardly ever does.
+    """
+    return (F.xxhash64(a) == F.xxhash64(b)) & (a == b)
+
+
 def rename_columns(df: DataFrame, mapping: Mapping[str, str], drop: Sequence[str] = ()) -> DataFrame:
     """Rename columns and drop others."""
     return df.withColumnsRenamed(dict(mapping)).drop(*drop)

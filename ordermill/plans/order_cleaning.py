@@ -83,6 +83,10 @@ class CleanOrderTables:
     ``missing`` do not exist and are None.
     """
 
+    #: Revenue per order and per product, where a job stores them for several reports.
+    order_values: DataFrame | None = None
+    product_values: DataFrame | None = None
+
     def __init__(self, customers: DataFrame | None = None, products: DataFrame | None = None,
                  orders: DataFrame | None = None, lines: DataFrame | None = None,
                  raw: "RawOrderTables | None" = None, missing: Collection[str] = ()):

@@ -59,8 +59,10 @@ def quality_report(raw: RawOrderTables) -> DataFrame:
                               _issue("orders", "null_customer", F.col("null_customer")))))
     negative = raw.lines.agg(F.count_if(F.col("quantity") < 0).alias("neg")) \
         .select(F.inline(F.array(_issue("order_items", "negative_quantity", F.col("neg")))))
-    orphans = raw.lines.select("order_id").join(raw.orders.select("order_id"), "order_id", "left_anti") \
-        .agg(F.count(F.lit(1)).alias("orph")) \
+    # Lines are counted per order first, which leaves fewer rows to sort for the join.
+    orphans = raw.lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")) \
+        .join(raw.orders.select("order_id"), "order_id", "left_anti") \
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orph")) \
         .select(F.inline(F.array(_issue("order_items", "orphan_item", F.col("orph")))))
     return customers.unionByName(products).unionByName(orders).unionByName(negative).unionByName(orphans)
 

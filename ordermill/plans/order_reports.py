@@ -34,6 +34,24 @@ def revenue_per_order(lines: DataFrame) -> DataFrame:
                                                        F.count(F.lit(1)).alias("_lines"))
 
 
+def order_values(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders that have lines, with their customer, date, region and ``revenue_per_order``.
+
+    Instead of lines, the reports that need no more than this also take such a
+    table, so that several of them can share a stored one.
+    """
+    if "_rev" in lines.columns:
+        return lines
+    return revenue_per_order(lines).join(orders.select("order_id", "customer_id", "order_date", "region_code"), "order_id")
+
+
+def revenue_per_product(lines: DataFrame) -> DataFrame:
+    """One row per product id with its exact revenue; such a table is returned as it is, like ``order_values``."""
+    if "_rev" in lines.columns:
+        return lines
+    return with_revenue(lines).groupBy("product_id").agg(F.sum("_rev").alias("_rev"))
+
+
 def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines joined to their order's customer, date and region (inner)."""
     return with_revenue(lines).join(orders.select("order_id", "customer_id", "order_date", "region_code",
@@ -42,8 +60,7 @@ def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def revenue_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Net revenue per product category, largest first; lines of unknown products drop out."""
-    per_product = with_revenue(lines).groupBy("product_id").agg(F.sum("_rev").alias("_rev"))
-    return (per_product.join(products.select("product_id", "category"), "product_id")
+    return (revenue_per_product(lines).join(products.select("product_id", "category"), "product_id")
             .groupBy("category").agg(F.sum("_rev").alias("_rev"))
             .select("category", money("_rev").alias("total_revenue"))
             .orderBy(F.desc("total_revenue")))
@@ -51,9 +68,7 @@ def revenue_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_customers(lines: DataFrame, orders: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` known customers with the largest net spend; GUEST and unknown ids drop out."""
-    spend = (revenue_per_order(lines).join(orders.select("order_id", "customer_id"), "order_id")
-             .groupBy("customer_id").agg(F.sum("_rev").alias("_rev")))
-    named = spend.join(customers.select("customer_id", "customer_name", "customer_type"), "customer_id")
+    named = revenue_per_customer(lines, orders).join(customers.select("customer_id", "customer_name", "customer_type"), "customer_id")
     ranked = named.select("customer_id", "customer_name", "customer_type", money("_rev").alias("total_spend"))
     return top_k(ranked.filter(F.col("total_spend").isNotNull()), k,
                  F.desc("total_spend"), F.asc("customer_id"))
@@ -106,7 +121,7 @@ def return_rate_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _monthly_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    return (revenue_per_order(lines).join(orders.select("order_id", "order_date"), "order_id")
+    return (order_values(lines, orders)
             .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
             .agg(F.sum("_rev").alias("_rev")))
 
@@ -140,8 +155,7 @@ def category_shift(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
 
 def revenue_per_customer(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Exact revenue per order customer id (GUEST included); NULL when no line had a price."""
-    return (revenue_per_order(lines).join(orders.select("order_id", "customer_id"), "order_id")
-            .groupBy("customer_id").agg(F.sum("_rev").alias("_rev")))
+    return order_values(lines, orders).groupBy("customer_id").agg(F.sum("_rev").alias("_rev"))
 
 
 def revenue_pareto(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -221,7 +235,7 @@ def running_revenue_by_region(lines: DataFrame, orders: DataFrame) -> DataFrame:
     Revenue is aggregated to one row per (region, day) before the window, so
     the window input grows with the number of days, not with the lines.
     """
-    daily = (revenue_per_order(lines).join(orders.select("order_id", "region_code", "order_date"), "order_id")
+    daily = (order_values(lines, orders)
              .groupBy("region_code", F.to_date("order_date").alias("order_day"))
              .agg(F.sum("_rev").alias("_rev")))
     w = Window.partitionBy("region_code").orderBy("order_day").rowsBetween(Window.unboundedPreceding, 0)
@@ -232,8 +246,7 @@ def running_revenue_by_region(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def rank_products_in_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Dense rank of product revenue within its category (NULL revenue last)."""
-    per_product = with_revenue(lines).groupBy("product_id").agg(F.sum("_rev").alias("_rev"))
-    detail = per_product.join(products.select("product_id", "product_name", "category"), "product_id")
+    detail = revenue_per_product(lines).join(products.select("product_id", "product_name", "category"), "product_id")
     w = Window.partitionBy("category").orderBy(F.col("_rev").desc_nulls_last())
     return detail.select("category", "product_id", "product_name", money("_rev").alias("revenue"),
                          F.dense_rank().over(w).cast("int").alias("category_rank"))
@@ -278,7 +291,7 @@ def order_gaps_risk(orders: DataFrame, risk_days: int = 30) -> DataFrame:
 
 def spend_segments(lines: DataFrame, orders: DataFrame, lo: float = 5000, hi: float = 10000) -> DataFrame:
     """Customer-months per month and monthly spend tier (High, Medium, Low)."""
-    monthly = (revenue_per_order(lines).join(orders.select("order_id", "customer_id", "order_date"), "order_id")
+    monthly = (order_values(lines, orders)
                .groupBy("customer_id", date_bucket("order_date", "year_month").alias("order_month"))
                .agg(F.sum("_rev").alias("_spend")))
     return (monthly.groupBy("order_month", spend_tier("_spend", lo, hi).alias("spend_tier"))
@@ -314,9 +327,7 @@ def period_kpis(lines: DataFrame, orders: DataFrame, start: dt.date | str = "202
     prev_end = start_d - dt.timedelta(days=1)
     in_cur = period_condition("order_date", start_d, end_d)
     in_prev = period_condition("order_date", prev_start, prev_end)
-    per_order = (revenue_per_order(lines)
-                 .join(orders.select("order_id", "customer_id", "order_date")
-                       .filter(period_condition("order_date", prev_start, end_d)), "order_id"))
+    per_order = order_values(lines, orders).filter(period_condition("order_date", prev_start, end_d))
     agg = per_order.agg(
         F.count_distinct(F.when(in_cur, F.col("order_id"))).cast("double").alias("o_c"),
         F.count_distinct(F.when(in_prev, F.col("order_id"))).cast("double").alias("o_p"),

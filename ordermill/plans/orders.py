@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.changes import adjust_stock, cascade_delete
 from ordermill.operators.constraints import ForeignKey, TableSpec, flag_violations
 from ordermill.operators.profile import describe_table, summary_stats
+from ordermill.operators.relational import same_text
 from ordermill.plans import order_quality, order_reports
 from ordermill.plans.order_cleaning import (CleanOrderTables, clean_lines_frame, clean_orders_frame,
                                             clean_products_frame, clean_shoppers_frame, dedupe_lines_frame,
@@ -79,9 +80,9 @@ def write_clean_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     stored_orders = spark.read.parquet(f"{out_dir}/orders")
     deduped = Observation("deduped_items")
     lines = dedupe_lines_frame(frames["order_items"]).observe(deduped, F.count(F.lit(1)).alias("rows"))
+    known = stored_orders.select(F.col("order_id").alias("_known"))
     written["order_items"] = count_written(
-        lines.join(stored_orders.select("order_id"), "order_id", "left_semi").select(*lines.columns),
-        f"{out_dir}/order_items")
+        lines.join(known, same_text(lines["order_id"], known["_known"]), "left_semi"), f"{out_dir}/order_items")
     report = {}
     for name in written:
         read = int(observed[name].get["rows"])
@@ -406,23 +407,23 @@ def order_lines_by_month_export(spark: SparkSession, data_dir: str, out_dir: str
 
 # Reports run by the nightly job, in order, with their parameters.
 NIGHTLY_REPORTS = {
-    "revenue_by_category": lambda t: order_reports.revenue_by_category(t.lines, t.products),
-    "top_customers": lambda t: order_reports.top_customers(t.lines, t.orders, t.customers, 10),
+    "revenue_by_category": lambda t: order_reports.revenue_by_category(t.product_values, t.products),
+    "top_customers": lambda t: order_reports.top_customers(t.order_values, t.orders, t.customers, 10),
     "recent_monthly_orders": lambda t: order_reports.recent_monthly_orders(t.orders, "2026-01-01", 12),
     "never_delivered_customers": lambda t: order_reports.never_delivered_customers(t.orders, t.customers),
     "net_returned_products": lambda t: order_reports.net_returned_products(t.lines, t.products),
     "return_rate_by_category": lambda t: order_reports.return_rate_by_category(t.lines, t.products),
-    "year_over_year_revenue": lambda t: order_reports.year_over_year_revenue(t.lines, t.orders),
+    "year_over_year_revenue": lambda t: order_reports.year_over_year_revenue(t.order_values, t.orders),
     "category_shift": lambda t: order_reports.category_shift(t.lines, t.orders, t.products),
-    "revenue_pareto": lambda t: order_reports.revenue_pareto(t.lines, t.orders),
+    "revenue_pareto": lambda t: order_reports.revenue_pareto(t.order_values, t.orders),
     "cohort_retention": lambda t: order_reports.cohort_retention(t.orders, 3),
     "bought_together": lambda t: order_reports.bought_together(t.lines, t.products, 10),
-    "running_revenue_by_region": lambda t: order_reports.running_revenue_by_region(t.lines, t.orders),
-    "rank_products_in_category": lambda t: order_reports.rank_products_in_category(t.lines, t.products),
+    "running_revenue_by_region": lambda t: order_reports.running_revenue_by_region(t.order_values, t.orders),
+    "rank_products_in_category": lambda t: order_reports.rank_products_in_category(t.product_values, t.products),
     "order_gaps_risk": lambda t: order_reports.order_gaps_risk(t.orders, 30),
-    "spend_segments": lambda t: order_reports.spend_segments(t.lines, t.orders, 5000, 10000),
-    "value_quartiles": lambda t: order_reports.value_quartiles(t.lines, t.orders),
-    "period_kpis": lambda t: order_reports.period_kpis(t.lines, t.orders, "2025-01-01", "2025-06-30"),
+    "spend_segments": lambda t: order_reports.spend_segments(t.order_values, t.orders, 5000, 10000),
+    "value_quartiles": lambda t: order_reports.value_quartiles(t.order_values, t.orders),
+    "period_kpis": lambda t: order_reports.period_kpis(t.order_values, t.orders, "2025-01-01", "2025-06-30"),
     "top_products_in_period": lambda t: order_reports.top_products_in_period(
         t.lines, t.orders, t.products, "2025-01-01", "2025-06-30", 3),
 }
@@ -432,7 +433,8 @@ def nightly_run(spark: SparkSession, data_dir: str, out_dir: str, report_threads
     """Clean, check and load the order extracts, then write every report to its own folder.
 
     ``out_dir`` receives ``clean/``, ``quality_report/``, ``loaded/``,
-    ``rejected/`` and ``reports/<name>/``; a rerun replaces earlier outputs of
+    ``rejected/``, ``values/`` (revenue per order and per product) and
+    ``reports/<name>/``; a rerun replaces earlier outputs of
     the same folder. Returns one row per step run with the rows it produced.
     """
     counts: dict[str, int] = {}
@@ -447,10 +449,16 @@ def nightly_run(spark: SparkSession, data_dir: str, out_dir: str, report_threads
     loaded = validate_and_load(spark, stored, f"{out_dir}/loaded", f"{out_dir}/rejected", f"{out_dir}/validation",
                                mode="overwrite")
     counts["order_validate_load"] = loaded["verdicts"]
+    # Nine reports need the lines only added up, which is done once for all of them.
+    count_written(order_reports.order_values(stored.lines, stored.orders), f"{out_dir}/values/orders")
+    count_written(order_reports.revenue_per_product(stored.lines), f"{out_dir}/values/products")
+    stored.order_values = spark.read.parquet(f"{out_dir}/values/orders")
+    stored.product_values = spark.read.parquet(f"{out_dir}/values/products")
     # Reports are independent reads of the stored clean tables; submitting
     # them from a few threads lets Spark overlap their (mostly small) stages.
     with ThreadPoolExecutor(max_workers=report_threads) as pool:
-        futures = {name: pool.submit(count_written, build(stored), f"{out_dir}/reports/{name}")
+        # Some reports run Spark jobs while they are built, so that happens in the threads too.
+        futures = {name: pool.submit(lambda name=name, build=build: count_written(build(stored), f"{out_dir}/reports/{name}"))
                    for name, build in NIGHTLY_REPORTS.items()}
         for name, future in futures.items():
             counts[name] = future.result()

@@ -7,7 +7,9 @@ import os
 
 
 from conftest import data_root
-from ordermill.plans import ledger, orders
+from ordermill.operators.constraints import ForeignKey, TableSpec, flag_violations
+from ordermill.plans import ledger, order_reports, orders
+from ordermill.plans.order_cleaning import CleanOrderTables
 from ordermill.plans.order_reports import order_gaps_risk
 
 
@@ -49,6 +51,40 @@ def test_nightly_run_counts_match_queries(spark, scratch):
         assert spark.read.parquet(os.path.join(out, "rejected", table)).count() == rejected
 
 
+def test_reports_share_order_and_product_values(spark):
+    t = dt.datetime
+    lines = spark.createDataFrame(
+        [("i1", "o1", "p1", 2, 10.0, 0.0), ("i2", "o1", "p2", 1, 5.5, 10.0), ("i3", "o2", "p1", -1, 10.0, 0.0),
+         ("i4", "o3", "p3", 3, None, 0.0), ("i5", "o4", "p2", 4, 2000.0, 5.0), ("i6", "o9", "p9", 1, 1.0, 0.0)],
+        "item_id string, order_id string, product_id string, quantity int, unit_price double, discount_percent double")
+    order_rows = spark.createDataFrame(
+        [("o1", "c1", t(2024, 12, 30), "DELIVERED", "r1"), ("o2", "c1", t(2025, 1, 2), "RETURNED", "r1"),
+         ("o3", "c2", None, "PLACED", "r2"), ("o4", "GUEST", t(2025, 6, 30, 23), "PLACED", "r2"),
+         ("o5", "c2", t(2025, 2, 1), "PLACED", "r1")],
+        "order_id string, customer_id string, order_date timestamp, status string, region_code string")
+    customers = spark.createDataFrame([("c1", "Ann", "VIP"), ("c2", "Bo", "REGULAR")],
+                                      "customer_id string, customer_name string, customer_type string")
+    products = spark.createDataFrame([("p1", "Cup", "Home"), ("p2", "Desk", "Home"), ("p3", "Pen", "Office")],
+                                     "product_id string, product_name string, category string")
+    from_lines = CleanOrderTables(customers, products, order_rows, lines)
+    from_lines.order_values = from_lines.product_values = lines
+    # Without lines and orders, a report can only use what was added up before.
+    shared = CleanOrderTables(customers, products, missing=("orders", "lines"))
+    shared.order_values = order_reports.order_values(lines, order_rows)
+    shared.product_values = order_reports.revenue_per_product(lines)
+    for name in ("revenue_by_category", "top_customers", "year_over_year_revenue", "revenue_pareto",
+                 "running_revenue_by_region", "rank_products_in_category", "spend_segments", "value_quartiles", "period_kpis"):
+        rows = [sorted(map(str, orders.NIGHTLY_REPORTS[name](x).collect())) for x in (from_lines, shared)]
+        assert rows[0] and rows[0] == rows[1], name
+
+
+def test_foreign_keys_of_other_number_types(spark):
+    parent = spark.createDataFrame([(1,), (2,)], "id long")
+    child = spark.createDataFrame([(1,), (3,), (None,)], "parent int")
+    found = flag_violations(child, TableSpec("parent", foreign_keys=[ForeignKey("parent", parent, "id")])).collect()
+    assert {r.parent: r.broken_rules for r in found} == {1: [], 3: ["foreign_key:parent"], None: []}
+
+
 def test_order_gaps_edge_cases(spark):
     t = dt.datetime
     rows = [("c1", "o1", t(2024, 1, 1, 23)), ("c1", "o2", t(2024, 1, 2, 1)),      # across midnight: 0 days
