@@ -55,14 +55,22 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 @in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its runs of five words."""
-    return per_text(docs, lambda own: one_row_per_id(without(own, near_duplicates(own).filter("not kept"))))
+    def single(own: DataFrame) -> DataFrame:
+        copies = stored(near_duplicates(own).filter("not kept").select("doc_id"), "copies")
+        return one_row_per_id(without(own, copies))
+
+    return per_text(docs, single)
 
 
 @in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, exactly or edited."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return per_text(docs, lambda own: without(own, contaminated(own, benchmark)))
+
+    def clean(own: DataFrame) -> DataFrame:
+        return without(own, stored(contaminated(own, benchmark).select("doc_id").distinct(), "leaks"))
+
+    return per_text(docs, clean)
 
 
 @in_small_batches

@@ -78,6 +78,8 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     """One row of each ``doc_id``; rows with a NULL id all stay. Only rows with a repeated id are moved."""
     repeated = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
     repeated = stored(repeated.select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
     again = among(docs, repeated).dropDuplicates(["doc_id"])
     return without(docs, repeated).unionByName(again)
 
@@ -85,12 +87,16 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 def per_text(docs: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``keep(docs)``, where texts without a ``doc_id`` of their own are told apart by other ids.
 
-    These are different texts that share an id, and texts without one.
+    These are different texts that share an id, and texts without one. They are
+    stored, as ``keep`` may read its documents many times; without any, ``keep``
+    reads ``docs`` itself.
     """
-    repeated = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
-    repeated = stored(repeated.select("doc_id"), "shared-ids")
+    shared = docs.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1 or doc_id is null")
+    shared = stored(shared.select("doc_id"), "shared-ids")
     given = unused(docs, "given_id")
-    unclear = among(docs, repeated).unionByName(docs.filter("doc_id is null")) \
-        .withColumn(given, F.col("doc_id")).withColumn("doc_id", F.xxhash64("doc_id", "text"))
-    single = without(docs.filter("doc_id is not null"), repeated).withColumn(given, F.col("doc_id"))
-    return keep(single.unionByName(unclear)).withColumn("doc_id", F.col(given)).drop(given)
+    own = docs.withColumn(given, F.col("doc_id"))
+    if not shared.isEmpty():
+        unclear = stored(among(own, shared).unionByName(own.filter("doc_id is null"))
+                         .withColumn("doc_id", F.xxhash64("doc_id", "text")), "unclear-ids")
+        own = without(own.filter("doc_id is not null"), shared).unionByName(unclear)
+    return keep(own).withColumn("doc_id", F.col(given)).drop(given)

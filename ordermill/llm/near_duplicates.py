@@ -221,7 +221,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: str = "
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = stored(_confirmed(stored(others, "other-pairs"), docs, shingle_words, asked), "other-links")
     # Repeated ids hold several sets; all of an id's representatives are one node already.
-    found = components_of(links.unionByName(more), "a", "b")
+    if not more.isEmpty():
+        more = more.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        found = components_of(found.unionByName(more), "node", "component")
 
     own = stored(equal.join(found, equal.doc_id == found.node, "left")
                  .select("set_key", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "set-classes")

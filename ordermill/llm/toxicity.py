@@ -37,6 +37,8 @@ LEAST_GAIN = 16.0
 #: Lengths in bytes of the word beginnings, which catch inflected forms.
 BEGINNINGS = (4, 5, 6)
 FOLDS = 4
+#: Bytes of training texts whose terms are held at once; these take about 25 times as much memory.
+PART_BYTES = 1 << 19
 #: Everything but ASCII letters and digits and non-ASCII characters separates words.
 SEPARATORS = np.array([b < 0x30 or 0x3A <= b <= 0x60 or 0x7B <= b <= 0x7F for b in range(256)])
 
@@ -110,14 +112,17 @@ class ToxicityChain:
 
 def _choose_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """The terms whose presence tells most about the label, by log-likelihood ratio."""
-    hashes, text = _terms(texts)
-    order = np.lexsort([text, hashes])
-    hashes, text = hashes[order], text[order]
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-    terms, where = np.unique(hashes[new], return_inverse=True)
-    of_toxic = np.bincount(where, toxic[text[new]], minlength=len(terms))
-    of_rest = np.bincount(where, 1 - toxic[text[new]], minlength=len(terms))
+    terms, of_toxic, of_rest = np.zeros(0, np.uint64), np.zeros(0), np.zeros(0)
+    for at, part in W.slices(texts, PART_BYTES):
+        hashes, text = _terms(part)
+        order = np.lexsort([text, hashes])
+        hashes, text = hashes[order], text[order]
+        new = np.ones(len(hashes), dtype=bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+        label = toxic[at + text[new]]
+        terms, where = np.unique(np.concatenate([terms, hashes[new]]), return_inverse=True)
+        of_toxic = np.bincount(where, np.concatenate([of_toxic, label]), minlength=len(terms))
+        of_rest = np.bincount(where, np.concatenate([of_rest, 1 - label]), minlength=len(terms))
     share = (of_toxic + of_rest) / len(toxic)
     gain = 2 * (of_toxic * np.log(np.maximum(of_toxic, 1e-9) / (toxic.sum() * share))
                 + of_rest * np.log(np.maximum(of_rest, 1e-9) / ((1 - toxic).sum() * share)))
@@ -125,6 +130,13 @@ def _choose_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return terms[best[gain[best] > LEAST_GAIN]]
 
 
+def _presence(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``vocabulary.presence`` of many texts, part by part."""
+    found = [(at + text, term) for at, part in W.slices(texts, PART_BYTES) for text, term in [vocabulary.presence(part)]]
+    text, term = map(np.concatenate, zip(*found, strict=True))
+    return text, term
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityChain:
     """Train on at most ``per_class`` documents of each ``labels.toxic``; without labels nothing is toxic."""
     rows = labelled_sample(docs, labels, "toxic", per_class).toArrow().sort_by("doc_id")
@@ -136,15 +148,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_P
     # Milder weights than the classes' true shares: a missed toxic document costs more than a doubtful one.
     importance = np.sqrt(rows["weight"].to_numpy())
     vocabulary = Vocabulary(_choose_terms(texts, label))
-    text, term = vocabulary.presence(texts)
+    text, term = _presence(vocabulary, texts)
     n, n_terms, fold = len(label), len(vocabulary.terms), np.arange(len(label)) % FOLDS
     earlier, weights = np.zeros((n, 0)), []
     for category in CATEGORIES:
         wanted = label
         if category in SEEDS:
             seeds = W.words_of(pa.array(SEEDS[category]), SEPARATORS).hashes
-            hashes, of = _terms(texts)
-            wanted = label * (np.bincount(of[np.isin(hashes, seeds)], minlength=n) > 0)
+            held, _ = _presence(Vocabulary(np.unique(seeds)), texts)
+            wanted = label * (np.bincount(held, minlength=n) > 0)
         unseen = np.zeros(n)
         for f in range(FOLDS):
             out, own = fold == f, np.flatnonzero(fold != f)

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import data_root
 from odd_documents import no_docs, odd_docs  # fixtures
 from ordermill.llm import queries
 from ordermill.llm.quality import score_quality, train_quality
-from ordermill.llm.toxicity import score_toxicity, train_toxicity
+from ordermill.llm.toxicity import _choose_terms, score_toxicity, train_toxicity
 
 
 @pytest.mark.parametrize("query,label,least", [
@@ -35,3 +38,16 @@ def test_odd_rows(spark, odd_docs, no_docs):
             assert len(rows) == odd_docs.count()
             assert all(0 <= r.score <= 1 for r in rows)
         assert score(no_docs, train(no_docs, labels)).count() == 0
+
+
+def test_choosing_terms_takes_little_memory():
+    """The driver trains beside all else that it holds."""
+    words = np.array([f"word{i}" for i in range(5000)] + ["telling"])
+    picked = np.random.default_rng(1).integers(0, 5000, (1000, 1000))
+    picked[::2, 500] = 5000
+    texts = pa.array([" ".join(row) for row in words[picked]])
+    tracemalloc.start()
+    terms = _choose_terms(texts, np.arange(1000) % 2 == 0)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(terms) and peak < 8 * texts.nbytes

@@ -30,6 +30,18 @@ def test_leaks_and_copies_without_an_id_go(spark, scratch):
     assert sorted(((r.doc_id, r.text) for r in single if r.text), key=str) == sorted(rows[:4], key=str)
 
 
+def test_filters_are_planned_once(spark, scratch):
+    """What a stage drops is worked out before its last step, so that step's plan, which the driver holds, stays small."""
+    texts = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcd"]
+    spark.createDataFrame([(1, texts[0])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([*enumerate(texts), (9, texts[3])], "doc_id long, text string")
+    for stage, ids in ((pipeline.drop_near_duplicates, [0, 1, 2, 3]), (pipeline.drop_benchmark_leaks, [1, 2, 3, 9])):
+        left = stage(spark, docs, scratch)
+        assert sorted(r.doc_id for r in left.collect()) == ids
+        # The documents, and the dropped ids with their filter, for rows that may be among them and for the others.
+        assert left._jdf.queryExecution().optimizedPlan().collectLeaves().size() <= 5
+
+
 @pytest.mark.parametrize("some", [True, False], ids=["odd", "empty"])
 def test_all_stages(spark, odd, some):
     if "TOKENIZER_DIR" not in os.environ:
