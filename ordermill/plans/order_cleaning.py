@@ -92,6 +92,12 @@ class CleanOrderTables:
                  raw: "RawOrderTables | None" = None, missing: Collection[str] = ()):
         self._raw, self._missing = raw, missing
         self._frames = {"customers": customers, "products": products, "orders": orders, "lines": lines}
+        #: ``order_values`` added up further, by what they are added up by.
+        self.summed_values: dict[str, DataFrame] = {}
+
+    def order_values_by(self, key: str) -> DataFrame | None:
+        """``order_values`` added up by ``key`` if a job stored them so, else as they are."""
+        return self.summed_values.get(key, self.order_values)
 
     def _get(self, name: str, build):
         if self._frames[name] is None and name not in self._missing:

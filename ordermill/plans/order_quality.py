@@ -31,8 +31,8 @@ def _issue(dataset: str, issue: str, count: Column) -> Column:
 def quality_report(raw: RawOrderTables) -> DataFrame:
     """The nine known issues of the raw extracts with the rows each affects.
 
-    One aggregate pass per table plus one anti join for orphan lines; zero
-    counts still appear.
+    One aggregate pass per table, and one over the order ids alone for orphan
+    lines; zero counts still appear.
     """
     c = raw.customers.agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct(strip_ws("customer_id")).alias("ids"),
@@ -57,14 +57,17 @@ def quality_report(raw: RawOrderTables) -> DataFrame:
     ).select(F.inline(F.array(_issue("orders", "invalid_date", F.col("invalid")),
                               _issue("orders", "other_date_format", F.col("other")),
                               _issue("orders", "null_customer", F.col("null_customer")))))
-    negative = raw.lines.agg(F.count_if(F.col("quantity") < 0).alias("neg")) \
-        .select(F.inline(F.array(_issue("order_items", "negative_quantity", F.col("neg")))))
-    # Lines are counted per order first, which leaves fewer rows to sort for the join.
-    orphans = raw.lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n")) \
-        .join(raw.orders.select("order_id"), "order_id", "left_anti") \
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orph")) \
-        .select(F.inline(F.array(_issue("order_items", "orphan_item", F.col("orph")))))
-    return customers.unionByName(products).unionByName(orders).unionByName(negative).unionByName(orphans)
+    # Lines and known ids are counted per order id together, so nothing is sorted for a join.
+    known = raw.orders.select("order_id", F.col("order_id").isNotNull().alias("known"))
+    items = raw.lines.select("order_id", F.lit(1).alias("line"), (F.col("quantity") < 0).alias("negative")) \
+        .unionByName(known, allowMissingColumns=True) \
+        .groupBy("order_id").agg(F.count("line").alias("n"), F.count_if("negative").alias("neg"),
+                                 F.max("known").alias("known")) \
+        .agg(F.coalesce(F.sum("neg"), F.lit(0)).alias("neg"),
+             F.coalesce(F.sum(F.when(~F.coalesce("known", F.lit(False)), F.col("n"))), F.lit(0)).alias("orph")) \
+        .select(F.inline(F.array(_issue("order_items", "negative_quantity", F.col("neg")),
+                                 _issue("order_items", "orphan_item", F.col("orph")))))
+    return customers.unionByName(products).unionByName(orders).unionByName(items)
 
 
 def duplicate_key_report(raw: RawOrderTables) -> DataFrame:

@@ -46,10 +46,20 @@ def order_values(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def revenue_per_product(lines: DataFrame) -> DataFrame:
-    """One row per product id with its exact revenue; such a table is returned as it is, like ``order_values``."""
+    """One row per product id: exact revenue, units purchased and returned.
+
+    Such a table is returned as it is, like ``order_values``.
+    """
     if "_rev" in lines.columns:
         return lines
-    return with_revenue(lines).groupBy("product_id").agg(F.sum("_rev").alias("_rev"))
+    return with_revenue(lines).groupBy("product_id").agg(F.sum("_rev").alias("_rev"), *_unit_sums())
+
+
+def revenue_per_day(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Exact revenue per region and day; ``order_date`` holds the day."""
+    return (order_values(lines, orders)
+            .groupBy("region_code", F.to_date("order_date").alias("order_date"))
+            .agg(F.sum("_rev").alias("_rev")))
 
 
 def lines_with_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -92,11 +102,14 @@ def never_delivered_customers(orders: DataFrame, customers: DataFrame) -> DataFr
                                                                  "customer_id", "left_semi")
 
 
-def _unit_split(lines: DataFrame, key: str) -> DataFrame:
+def _unit_sums() -> list[Column]:
     q = F.col("quantity")
-    return lines.groupBy(key).agg(
-        F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("purchased_units"),
-        F.coalesce(F.sum(F.when(q < 0, -q)), F.lit(0)).cast("bigint").alias("returned_units"))
+    return [F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("purchased_units"),
+            F.coalesce(F.sum(F.when(q < 0, -q)), F.lit(0)).cast("bigint").alias("returned_units")]
+
+
+def _unit_split(lines: DataFrame, key: str) -> DataFrame:
+    return lines if "purchased_units" in lines.columns else lines.groupBy(key).agg(*_unit_sums())
 
 
 def net_returned_products(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -109,13 +122,9 @@ def net_returned_products(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def return_rate_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Returned over purchased units per category, 4 places, NULL when nothing was purchased."""
-    q = F.col("quantity")
-    per_product = lines.groupBy("product_id").agg(F.sum(F.when(q > 0, q)).alias("_p"),
-                                                  F.sum(F.when(q < 0, -q)).alias("_r"),
-                                                  F.count(F.lit(1)).alias("_n"))
-    per_cat = (per_product.join(products.select("product_id", "category"), "product_id")
-               .groupBy("category").agg(F.coalesce(F.sum("_p"), F.lit(0)).cast("bigint").alias("purchased_units"),
-                                        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("returned_units")))
+    per_cat = (_unit_split(lines, "product_id").join(products.select("product_id", "category"), "product_id")
+               .groupBy("category").agg(F.sum("purchased_units").alias("purchased_units"),
+                                        F.sum("returned_units").alias("returned_units")))
     return (per_cat.withColumn("return_rate", safe_ratio("returned_units", "purchased_units", 4))
             .orderBy(F.desc("return_rate")))
 
@@ -178,22 +187,22 @@ def cohort_retention(orders: DataFrame, horizon: int = 3) -> DataFrame:
     """Share of each first-order-month cohort ordering again 0 to ``horizon`` months later.
 
     Orders are first reduced to distinct (customer, month) pairs, so even the
-    GUEST customer contributes at most one row per month to the later joins.
+    GUEST customer contributes at most one row per month to the window. All
+    customers of a cohort are active at offset 0, which gives the cohort's size.
     """
-    active = orders.select("customer_id", month_index("order_date").alias("_m")).distinct()
-    first = active.groupBy("customer_id").agg(F.min("_m").alias("_cm"))
+    first_month = F.min("_m").over(Window.partitionBy("customer_id"))
+    counts = (orders.select("customer_id", month_index("order_date").alias("_m")).distinct()
+              .withColumn("_cm", first_month)
+              .withColumn("month_offset", (F.col("_m") - F.col("_cm")).cast("int"))
+              .filter(F.col("month_offset").between(0, horizon))
+              .groupBy("_cm", "month_offset")
+              .agg(F.count(F.lit(1)).alias("_n"), F.count("customer_id").alias("active_customers")))
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("_n"))).over(Window.partitionBy("_cm"))
     month = (F.col("_cm") - 1) % 12 + 1
-    first = first.withColumn("cohort_month", F.format_string("%04d-%02d", ((F.col("_cm") - month) / 12).cast("int"),
-                                                             month.cast("int")))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    offsets = (active.join(first, "customer_id")
-               .withColumn("month_offset", (F.col("_m") - F.col("_cm")).cast("int"))
-               .filter(F.col("month_offset").between(0, horizon))
-               .groupBy("cohort_month", "month_offset")
-               .agg(F.count_distinct("customer_id").alias("active_customers")))
-    return (offsets.join(sizes, "cohort_month")
-            .select("cohort_month", "month_offset", F.col("cohort_size").cast("bigint"),
-                    F.col("active_customers").cast("bigint"),
+    # A missing customer id counts in the size of its cohort, but is no active customer.
+    return (counts.withColumn("cohort_size", size).filter(F.col("active_customers") > 0)
+            .select(F.format_string("%04d-%02d", ((F.col("_cm") - month) / 12).cast("int"), month.cast("int"))
+                    .alias("cohort_month"), "month_offset", "cohort_size", "active_customers",
                     F.round(F.col("active_customers") / F.col("cohort_size") * 100, 2).alias("retention_pct"))
             .orderBy("cohort_month", "month_offset"))
 
@@ -235,9 +244,7 @@ def running_revenue_by_region(lines: DataFrame, orders: DataFrame) -> DataFrame:
     Revenue is aggregated to one row per (region, day) before the window, so
     the window input grows with the number of days, not with the lines.
     """
-    daily = (order_values(lines, orders)
-             .groupBy("region_code", F.to_date("order_date").alias("order_day"))
-             .agg(F.sum("_rev").alias("_rev")))
+    daily = revenue_per_day(lines, orders).withColumnRenamed("order_date", "order_day")
     w = Window.partitionBy("region_code").orderBy("order_day").rowsBetween(Window.unboundedPreceding, 0)
     return (daily.select("region_code", "order_day", money("_rev").alias("daily_revenue"),
                          money(F.sum("_rev").over(w)).alias("running_revenue"))

@@ -408,21 +408,21 @@ def order_lines_by_month_export(spark: SparkSession, data_dir: str, out_dir: str
 # Reports run by the nightly job, in order, with their parameters.
 NIGHTLY_REPORTS = {
     "revenue_by_category": lambda t: order_reports.revenue_by_category(t.product_values, t.products),
-    "top_customers": lambda t: order_reports.top_customers(t.order_values, t.orders, t.customers, 10),
+    "top_customers": lambda t: order_reports.top_customers(t.order_values_by("customer"), t.orders, t.customers, 10),
     "recent_monthly_orders": lambda t: order_reports.recent_monthly_orders(t.orders, "2026-01-01", 12),
     "never_delivered_customers": lambda t: order_reports.never_delivered_customers(t.orders, t.customers),
-    "net_returned_products": lambda t: order_reports.net_returned_products(t.lines, t.products),
-    "return_rate_by_category": lambda t: order_reports.return_rate_by_category(t.lines, t.products),
-    "year_over_year_revenue": lambda t: order_reports.year_over_year_revenue(t.order_values, t.orders),
+    "net_returned_products": lambda t: order_reports.net_returned_products(t.product_values, t.products),
+    "return_rate_by_category": lambda t: order_reports.return_rate_by_category(t.product_values, t.products),
+    "year_over_year_revenue": lambda t: order_reports.year_over_year_revenue(t.order_values_by("day"), t.orders),
     "category_shift": lambda t: order_reports.category_shift(t.lines, t.orders, t.products),
-    "revenue_pareto": lambda t: order_reports.revenue_pareto(t.order_values, t.orders),
+    "revenue_pareto": lambda t: order_reports.revenue_pareto(t.order_values_by("customer"), t.orders),
     "cohort_retention": lambda t: order_reports.cohort_retention(t.orders, 3),
     "bought_together": lambda t: order_reports.bought_together(t.lines, t.products, 10),
-    "running_revenue_by_region": lambda t: order_reports.running_revenue_by_region(t.order_values, t.orders),
+    "running_revenue_by_region": lambda t: order_reports.running_revenue_by_region(t.order_values_by("day"), t.orders),
     "rank_products_in_category": lambda t: order_reports.rank_products_in_category(t.product_values, t.products),
     "order_gaps_risk": lambda t: order_reports.order_gaps_risk(t.orders, 30),
     "spend_segments": lambda t: order_reports.spend_segments(t.order_values, t.orders, 5000, 10000),
-    "value_quartiles": lambda t: order_reports.value_quartiles(t.order_values, t.orders),
+    "value_quartiles": lambda t: order_reports.value_quartiles(t.order_values_by("customer"), t.orders),
     "period_kpis": lambda t: order_reports.period_kpis(t.order_values, t.orders, "2025-01-01", "2025-06-30"),
     "top_products_in_period": lambda t: order_reports.top_products_in_period(
         t.lines, t.orders, t.products, "2025-01-01", "2025-06-30", 3),
@@ -433,7 +433,7 @@ def nightly_run(spark: SparkSession, data_dir: str, out_dir: str, report_threads
     """Clean, check and load the order extracts, then write every report to its own folder.
 
     ``out_dir`` receives ``clean/``, ``quality_report/``, ``loaded/``,
-    ``rejected/``, ``values/`` (revenue per order and per product) and
+    ``rejected/``, ``values/`` (revenue per order, product, customer and day) and
     ``reports/<name>/``; a rerun replaces earlier outputs of
     the same folder. Returns one row per step run with the rows it produced.
     """
@@ -449,11 +449,16 @@ def nightly_run(spark: SparkSession, data_dir: str, out_dir: str, report_threads
     loaded = validate_and_load(spark, stored, f"{out_dir}/loaded", f"{out_dir}/rejected", f"{out_dir}/validation",
                                mode="overwrite")
     counts["order_validate_load"] = loaded["verdicts"]
-    # Nine reports need the lines only added up, which is done once for all of them.
-    count_written(order_reports.order_values(stored.lines, stored.orders), f"{out_dir}/values/orders")
-    count_written(order_reports.revenue_per_product(stored.lines), f"{out_dir}/values/products")
-    stored.order_values = spark.read.parquet(f"{out_dir}/values/orders")
-    stored.product_values = spark.read.parquet(f"{out_dir}/values/products")
+    # Eleven reports need the lines only added up, which is done once for all of them.
+    def stored_values(name: str, values: DataFrame) -> DataFrame:
+        count_written(values, f"{out_dir}/values/{name}")
+        return spark.read.parquet(f"{out_dir}/values/{name}")
+
+    stored.order_values = stored_values("orders", order_reports.order_values(stored.lines, stored.orders))
+    stored.product_values = stored_values("products", order_reports.revenue_per_product(stored.lines))
+    stored.summed_values = {
+        "customer": stored_values("customers", order_reports.revenue_per_customer(stored.order_values, stored.orders)),
+        "day": stored_values("days", order_reports.revenue_per_day(stored.order_values, stored.orders))}
     # Reports are independent reads of the stored clean tables; submitting
     # them from a few threads lets Spark overlap their (mostly small) stages.
     with ThreadPoolExecutor(max_workers=report_threads) as pool:

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from ordermill.operators.constraints import ForeignKey, TableSpec, flag_violations
-from ordermill.plans import ledger, order_reports, orders
-from ordermill.plans.order_cleaning import CleanOrderTables
+from ordermill.plans import ledger, order_quality, order_reports, orders
+from ordermill.plans.order_cleaning import CleanOrderTables, RawOrderTables, read_raw
 from ordermill.plans.order_reports import order_gaps_risk
 
 
@@ -78,6 +79,77 @@ def test_reports_share_order_and_product_values(spark):
         assert rows[0] and rows[0] == rows[1], name
 
 
+def _line_scans(df, column: str) -> int:
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return sum("Scan" in line and column in line for line in text.splitlines())
+
+
+def test_unit_reports_take_product_values(spark):
+    lines = spark.createDataFrame(
+        [("i1", "o1", "p1", 2, 10.0, 0.0), ("i2", "o1", "p2", -3, 5.5, 10.0), ("i3", "o2", "p1", -1, 10.0, 0.0),
+         ("i4", "o3", "p3", None, 1.0, 0.0), ("i5", "o4", None, 4, 2.0, 5.0), ("i6", "o9", "p9", -1, 1.0, 0.0)],
+        "item_id string, order_id string, product_id string, quantity int, unit_price double, discount_percent double")
+    products = spark.createDataFrame([("p1", "Cup", "Home"), ("p2", "Desk", "Home"), ("p3", "Pen", "Office"), (None, "Box", None)],
+                                     "product_id string, product_name string, category string")
+    values = order_reports.revenue_per_product(lines)
+    for source in (lines, values):
+        assert [tuple(r) for r in order_reports.net_returned_products(source, products).collect()] == [("p2", "Desk", 0, 3)]
+        assert {tuple(r) for r in order_reports.return_rate_by_category(source, products).collect()} \
+            == {("Home", 2, 4, 2.0), ("Office", 0, 0, None)}
+
+
+def test_revenue_added_up_by_customer_and_day_gives_the_same_reports(spark):
+    t = dt.datetime
+    values = spark.createDataFrame(
+        [("o1", "c1", t(2024, 1, 30, 5), "r1", 10.0), ("o2", "c1", t(2024, 1, 30, 9), "r1", -4.0), ("o3", "c2", None, "r2", 7.0),
+         ("o4", "c2", t(2025, 1, 2), None, None), ("o5", None, t(2025, 1, 2), "r2", 3.0)],
+        "order_id string, customer_id string, order_date timestamp, region_code string, _rev double") \
+        .withColumn("_rev", F.col("_rev").cast("decimal(38,12)"))
+    customers = spark.createDataFrame([("c1", "Ann", "VIP"), ("c2", "Bo", "REGULAR")],
+                                      "customer_id string, customer_name string, customer_type string")
+    plain, summed = (CleanOrderTables(customers, missing=("products", "orders", "lines")) for _ in range(2))
+    plain.order_values = summed.order_values = values
+    summed.summed_values = {"customer": order_reports.revenue_per_customer(values, None),
+                            "day": order_reports.revenue_per_day(values, None)}
+    for name in ("top_customers", "revenue_pareto", "value_quartiles", "year_over_year_revenue", "running_revenue_by_region"):
+        rows = [sorted(map(str, orders.NIGHTLY_REPORTS[name](x).collect())) for x in (plain, summed)]
+        assert rows[0] and rows[0] == rows[1], name
+
+
+def test_cohorts_read_orders_once(spark, sf001):
+    stored = orders.clean_order_headers(spark, sf001).localCheckpoint()
+    assert _line_scans(order_reports.cohort_retention(stored, 3), "customer_id") == 1
+    t = dt.datetime
+    rows = [("c1", t(2024, 1, 5)), ("c1", t(2024, 1, 9)), ("c1", t(2024, 3, 1)), ("c2", t(2024, 1, 7)), ("c2", None),
+            ("c3", None), (None, t(2024, 1, 1)), (None, t(2024, 2, 1)), (None, t(2023, 12, 1))]
+    df = spark.createDataFrame(rows, "customer_id string, order_date timestamp")
+    assert [tuple(r) for r in order_reports.cohort_retention(df, 3).collect()] \
+        == [("2024-01", 0, 2, 2, 100.0), ("2024-01", 2, 2, 1, 50.0)]
+    with_missing = df.filter("customer_id is not null or order_date >= '2024-01-01'")
+    assert [tuple(r) for r in order_reports.cohort_retention(with_missing, 3).collect()] \
+        == [("2024-01", 0, 3, 2, 66.67), ("2024-01", 2, 3, 1, 33.33)]
+
+
+def test_quality_report_reads_lines_once(spark, sf001):
+    report = order_quality.quality_report(read_raw(spark, sf001))
+    assert _line_scans(report, "order_lines") == 1
+
+
+def test_quality_report_counts_lines_without_an_order(spark):
+    raw = RawOrderTables(
+        spark.createDataFrame([("c1", None)], "customer_id string, email string"),
+        spark.createDataFrame([("Cup",)], "product_name string"),
+        spark.createDataFrame([("o1", "c1", "2024-01-01"), ("o1", "c1", "2024-01-01"), (None, None, "soon")],
+                              "order_id string, customer_id string, order_date string"),
+        spark.createDataFrame([("o1", -1), ("o1", 2), ("o2", -3), (None, 1), (None, -1), ("o2", None)],
+                              "order_id string, quantity int"))
+    found = {r.issue: r.rows_affected for r in order_quality.quality_report(raw).collect()}
+    assert found["negative_quantity"] == 3 and found["orphan_item"] == 4 and found["invalid_date"] == 1
+    none = RawOrderTables(raw.customers, raw.products, raw.orders, raw.lines.limit(0))
+    found = {r.issue: r.rows_affected for r in order_quality.quality_report(none).collect()}
+    assert found["negative_quantity"] == found["orphan_item"] == 0
+
+
 def test_foreign_keys_of_other_number_types(spark):
     parent = spark.createDataFrame([(1,), (2,)], "id long")
     child = spark.createDataFrame([(1,), (3,), (None,)], "parent int")
