@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -340,20 +341,27 @@ def validate_and_load(spark: SparkSession, clean: CleanOrderTables, target_dir:
                       reject_dir: str, verdict_dir: str | None = None, mode: str = "append") -> dict[str, int | None]:
     """Append valid rows to the four tables in ``target_dir`` (parents first).
 
-    Each table's rows are checked once and cached; the item foreign keys are
-    checked against the cached valid orders and products. Valid rows are
-    loaded in parent-first order while rejected rows (with their broken
-    rules) go to ``reject_dir`` and, with ``verdict_dir``, the per-row
-    verdicts of all tables are written. Returns rows loaded per table; a
-    missing input table is skipped and reported.
+    The cleaned parent tables and the checked items are cached; items are
+    cleaned and their foreign keys checked against the cached parents. Valid
+    rows are loaded in parent-first order, which fills the caches. Then
+    rejected rows (with their broken rules) go to ``reject_dir`` and, with
+    ``verdict_dir``, the per-row verdicts of all tables are written. Returns
+    rows loaded per table; a missing input table is skipped and reported.
     """
     specs = order_quality.table_specs(clean)
     frames = {"customers": clean.customers, "products": clean.products, "orders": clean.orders,
               "order_items": clean.lines}
     keys = dict(order_quality.TABLE_IDS)
     flagged: dict[str, DataFrame | None] = {}
+    cached = []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        if frame.storageLevel == StorageLevel.NONE:
+            cached.append(frame.cache())
+        return frame
+
     for name in ("customers", "products", "orders"):
-        flagged[name] = None if frames[name] is None else flag_violations(frames[name], specs[name]).cache()
+        flagged[name] = None if frames[name] is None else flag_violations(keep(frames[name]), specs[name])
     if frames["order_items"] is None:
         flagged["order_items"] = None
     else:
@@ -363,7 +371,7 @@ def validate_and_load(spark: SparkSession, clean: CleanOrderTables, target_dir:
                     if cached_parent.get(fk.column) is not None else fk for fk in parents)
         item_spec = TableSpec(specs["order_items"].key, specs["order_items"].not_null,
                               specs["order_items"].checks, fks)
-        flagged["order_items"] = flag_violations(frames["order_items"], item_spec).cache()
+        flagged["order_items"] = keep(flag_violations(frames["order_items"], item_spec))
     valid = {name: (None if f is None else f.filter("valid").drop("broken_rules", "valid"))
              for name, f in flagged.items()}
     verdicts = None
@@ -372,20 +380,20 @@ def validate_and_load(spark: SparkSession, clean: CleanOrderTables, target_dir:
             part = f.select(F.lit(name).alias("table_name"), F.col(keys[name]).alias("row_key"),
                             "broken_rules", "valid")
             verdicts = part if verdicts is None else verdicts.unionByName(part)
+    # Writes that start together would each compute the rows that are not cached yet, so the load goes first.
+    loaded = load_tables(valid, ["customers", "products", "orders", "order_items"], target_dir, mode=mode)
     with ThreadPoolExecutor(max_workers=3) as pool:
         side = [pool.submit(lambda f=f, n=name: f.filter(~F.col("valid")).drop("valid")
                             .write.mode("overwrite").parquet(f"{reject_dir}/{n}"))
                 for name, f in flagged.items() if f is not None]
         verdict_count = (pool.submit(count_written, verdicts, verdict_dir)
                          if verdict_dir is not None and verdicts is not None else None)
-        loaded = load_tables(valid, ["customers", "products", "orders", "order_items"], target_dir, mode=mode)
         for future in side:
             future.result()
         if verdict_count is not None:
             loaded["verdicts"] = verdict_count.result()
-    for f in flagged.values():
-        if f is not None:
-            f.unpersist()
+    for frame in cached:
+        frame.unpersist()
     return loaded
 
 

@@ -6,9 +6,13 @@ import os
 import shutil
 
 import pytest
+from pyspark import StorageLevel
+
 from conftest import data_root
 from ordermill.functions import line_revenue
 from ordermill.plans import catalog, ledger, orders, stored_jobs, streams, tickets
+from ordermill.plans.order_cleaning import CleanOrderTables, RawOrderTables, read_clean, read_raw
+from ordermill.sources import load_tables
 
 SAME = [(stored_jobs.clean_shoppers, orders.clean_shoppers), (stored_jobs.clean_products, orders.clean_products),
         (stored_jobs.clean_order_headers, orders.clean_order_headers),
@@ -55,6 +59,39 @@ def test_missing_table_is_skipped_and_reported(spark, small, scratch):
     assert {r.table_name for r in verdicts.select("table_name").distinct().collect()} == {"customers", "orders", "order_items"}
 
 
+def test_load_cleans_orders_once_and_comes_before_the_other_writes(spark, small, scratch, monkeypatch):
+    raw, seen = read_raw(spark, small), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def load(*args, **kwargs):
+        loaded = load_tables(*args, **kwargs)
+        assert not os.path.exists(f"{scratch}/rejected") and not os.path.exists(f"{scratch}/verdicts")
+        return loaded
+
+    monkeypatch.setattr(orders, "load_tables", load)
+    headers = raw.orders.mapInArrow(counted, raw.orders.schema)
+    clean = CleanOrderTables(raw=RawOrderTables(raw.customers, raw.products, headers, raw.lines))
+    loaded = orders.validate_and_load(spark, clean, f"{scratch}/loaded", f"{scratch}/rejected", f"{scratch}/verdicts")
+    # To keep the first row per id, the extract is read twice.
+    assert seen.value <= 2 * raw.orders.count()
+    assert rows(spark.read.parquet(f"{scratch}/verdicts")) == rows(orders.order_validate_load(spark, small))
+    assert loaded["verdicts"] == sum(spark.read.parquet(f"{scratch}/{part}/{name}").count() for part in ("loaded", "rejected")
+                                     for name in ("customers", "products", "orders", "order_items"))
+    assert clean.orders.storageLevel == StorageLevel.NONE
+
+
+def test_load_leaves_a_cached_table_cached(spark, small, scratch):
+    clean = read_clean(spark, small)
+    clean.products.cache()
+    orders.validate_and_load(spark, clean, f"{scratch}/loaded", f"{scratch}/rejected")
+    assert clean.products.storageLevel != StorageLevel.NONE
+    clean.products.unpersist()
+
+
 @pytest.mark.parametrize("job,table", [(streams.order_stream_dedupe, "order_headers"), (streams.ticket_stream_gold, "tickets"),
                                        (streams.ticket_daily_intake, "tickets")])
 def test_streams_read_tables_stored_as_folders(spark, small, scratch, job, table):
