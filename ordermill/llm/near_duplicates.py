op5_near_duplicates: let the JVM compile the comparison of candidate pairs

Symptom: Comparing the last candidate pairs took over a third of the JVM's CPU time.
Evidence: The 64 words of two fine sketches were compared in written-out code. That made the join's method 20,552 bytes long, and the JVM leaves methods above 8,000 bytes interpreted.
Fix: The words are compared in a loop, and only in the one band that a pair comes out of.
Effect: at 0.6 GB of input CPU 879 -> 536 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 3.32 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 15593 -> 3583 s, shuffle 15.19 -> 15.19 GB, spill 0.00 -> 0.00 GB, read 33.09 -> 33.09 GB, longest task 895 -> 61 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 0.6 GB of input CPU 12180 -> 1638 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 1512 -> 122 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -22,7 +22,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm import words as W
@@ -132,6 +132,17 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarit
         .filter(F.col("shared") * similarity.denominator >= either * similarity.numerator).select("a", "b")
 
 
+def _finely_alike(sketch_a: str, sketch_b: str, similarity: Fraction) -> Column:
+    """Whether two fine sketches differ in no more bits than a pair at ``similarity`` plausibly does.
+
+    The words are compared in a loop. Written out one by one, they make a join's
+    code longer than the JVM compiles, and every pair is then interpreted.
+    """
+    bits = F.zip_with(sketch_a, sketch_b, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n) \
+        <= most_differing_bits(float(similarity), FINE_BANDS * BAND_ROWS, FINE_LONGS)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: str = "0.8") -> DataFrame:
     """Group documents linked by near-equal sets of word shingles.
 
@@ -170,9 +181,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: str = "
 
     marks = reps.select("doc_id", "n_shingles", "sketch")
 
-    def alike(size_a, sketch_a, size_b, sketch_b, samples=bands * BAND_ROWS, longs=SKETCH_LONGS):
-        most = most_differing_bits(float(asked), samples, longs)
-        differing = sum((F.bit_count(sketch_a[i].bitwiseXOR(sketch_b[i])) for i in range(longs)), F.lit(0))
+    def alike(size_a, sketch_a, size_b, sketch_b):
+        most = most_differing_bits(float(asked), bands * BAND_ROWS)
+        differing = sum((F.bit_count(sketch_a[i].bitwiseXOR(sketch_b[i])) for i in range(SKETCH_LONGS)), F.lit(0))
         return (F.least(size_a, size_b) * asked.denominator >= F.greatest(size_a, size_b) * asked.numerator) \
             & (differing <= most)
 
@@ -212,12 +223,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: str = "
             .withColumn("band", F.col("place.band")) \
             .withColumn(f"out_{of}", F.col(f"c_{of}") != F.col("place.main")).drop("place")
 
-    # A pair that shares several bands is compared in each, but comes out of the lowest only, and once.
+    # A pair that shares several bands meets in each, but its fine sketches are compared in the lowest only.
     others = side("a").filter("out_a").join(side("b"), "band") \
         .filter((F.col("c_a") != F.col("c_b")) & (~F.col("out_b") | (F.col("a") < F.col("b")))
                 & alike(F.col("n_a"), F.col("s_a"), F.col("n_b"), F.col("s_b"))
-                & alike(F.col("n_a"), F.col("f_a"), F.col("n_b"), F.col("f_b"), FINE_BANDS * BAND_ROWS, FINE_LONGS)
-                & (F.col("band") == F.array_min(F.array_intersect("bands_a", "bands_b")))) \
+                & (F.col("band") == F.array_min(F.array_intersect("bands_a", "bands_b")))
+                & _finely_alike("f_a", "f_b", asked)) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = stored(_confirmed(stored(others, "other-pairs"), docs, shingle_words, asked), "other-links")
     # Repeated ids hold several sets; all of an id's representatives are one node already.

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
 from odd_documents import no_docs, odd_docs  # fixtures
 from ordermill.llm.filtering import among, without
-from ordermill.llm.near_duplicates import near_duplicates
+from ordermill.llm.near_duplicates import (BAND_ROWS, FINE_BANDS, FINE_LONGS, _finely_alike, most_differing_bits,
+                                           near_duplicates)
 
 
 def shingles(text, n):
@@ -73,3 +77,30 @@ def test_id_filter_keeps_exactly_the_listed_rows(spark):
     left = without(docs, listed).collect()
     assert len(left) == 2001 - len(inside) and None in {r.doc_id for r in left}
     assert without(docs, listed.limit(0)).count() == 2002 and among(docs, listed.limit(0)).count() == 0
+
+
+def test_fine_sketches_are_compared_by_compiled_code(spark):
+    rng, most = random.Random(5), most_differing_bits(0.8, FINE_BANDS * BAND_ROWS, FINE_LONGS)
+    base = [rng.getrandbits(64) - 2 ** 63 for _ in range(FINE_LONGS)]
+
+    def flipped(bits):
+        words = list(base)
+        for at in rng.sample(range(63 * FINE_LONGS), bits):
+            words[at // 63] ^= 1 << at % 63
+        return words
+
+    sketches = [(n, flipped(n)) for n in (0, 1, most, most + 1, 2 * most)] + [(-1, None)]
+    left = spark.createDataFrame([(1, base)], "band int, f_a array<long>")
+    right = spark.createDataFrame([(1, *row) for row in sketches], "band int, bits int, f_b array<long>")
+    pairs = left.hint("merge").join(right, "band").filter(_finely_alike("f_a", "f_b", Fraction("0.8"))).select("bits")
+    assert sorted(r.bits for r in pairs.collect()) == [0, 1, most]
+    adaptive, out = spark.conf.get("spark.sql.adaptive.enabled"), io.StringIO()
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        with contextlib.redirect_stdout(out):
+            pairs.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    # The JVM leaves methods of more than 8,000 bytes interpreted.
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+    assert sizes and max(sizes) < 8000
